@@ -10,3 +10,11 @@ The package is a set of plain functions from DataFrames to DataFrames:
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package used inside pandas UDFs travel with the task (pickled by value),
+# so executors need no separate copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
