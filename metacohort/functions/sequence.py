@@ -61,26 +61,28 @@ def is_valid_bases(seq: str | Column) -> Column:
     return F.upper(col(seq)).rlike("^[ACGTN]+$")
 
 
-def kmer_starts(length: str | Column, k: int) -> Column:
-    """1-based start positions of every k-long window (empty when the sequence is shorter than k)."""
-    n = col(length)
-    return F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).otherwise(
-        F.array().cast("array<int>")
-    )
+def windows(seq: str | Column, k: int) -> Column:
+    """ARRAY<STRING> of every k-long window, in order, from one regex pass (a lookahead capture).
+
+    ``substring`` at every offset would rescan the string from its start each time.
+    """
+    return F.regexp_extract_all(col(seq), F.lit("(?=(.{%d}))" % k), 1)
 
 
 def canonical_kmers(seq: str | Column, k: int) -> Column:
     """ARRAY<STRING> of canonical k-mers of an upper-case sequence, windows holding N skipped.
 
     The canonical form is the lesser (byte order) of the window and its reverse complement.
-    The reverse complement of the whole read is computed once, and each window's reverse
-    complement is read from it at the mirrored position.
+    Windows of the reverse complement of the whole read, reversed, line up with the forward
+    windows, so each read is reverse-complemented once.
     """
-    s = col(seq)
-    rc = revcomp(s)
-    n = F.length(s)
-    windows = F.transform(
-        kmer_starts(n, k),
-        lambda i: F.least(F.substring(s, i, k), F.substring(rc, n - i - k + 2, k)),
-    )
-    return F.filter(windows, lambda w: F.instr(w, "N") == 0)
+    fwd = windows(seq, k)
+    rev = F.reverse(windows(revcomp(seq), k))
+    both = F.zip_with(fwd, rev, lambda a, b: F.least(a, b))
+    return F.filter(both, lambda w: F.instr(w, "N") == 0)
+
+
+def codons(seq: str | Column, frame: str | Column | int) -> Column:
+    """ARRAY<STRING> of the complete codons of a reading frame (0, 1 or 2)."""
+    f = F.lit(frame) if isinstance(frame, int) else col(frame)
+    return F.regexp_extract_all(F.substring(col(seq), f + 1, 1 << 30), F.lit("(...)"), 1)
