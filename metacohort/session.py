@@ -12,7 +12,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "metacohort.output.dir"
+OUTPUT_CONF = "spark.metacohort.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -34,7 +34,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for tables written by the jobs: ``metacohort.output.dir`` or a child of the checkpoint folder."""
+    """Folder for tables written by the jobs: ``spark.metacohort.output.dir`` or a child of the checkpoint folder."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:
         return root.rstrip("/")
