@@ -58,7 +58,7 @@ def phred_sum(qual: str | Column) -> Column:
 
 def is_valid_bases(seq: str | Column) -> Column:
     """Non-empty and only A, C, G, T or N in any case."""
-    return F.upper(col(seq)).rlike("^[ACGTN]+$")
+    return F.upper(col(seq)).rlike("^[ACGTN]+\\z")
 
 
 def windows(seq: str | Column, k: int) -> Column:

@@ -113,3 +113,31 @@ def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.col("contigs"), F.lit(0)).cast("long").alias("contigs"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+CONTIGS_CTE = r"""
+parsed_contigs AS (
+  SELECT split_part(file_name, '/', 1) AS run_accession, regexp_extract(header, '^>?(\S+)', 1) AS contig_id,
+         TRY_CAST(regexp_extract(header, 'multi=(\S+)', 1) AS DOUBLE) AS coverage,
+         CAST(length(seq) AS INTEGER) AS length, upper(seq) AS seq
+  FROM (SELECT DISTINCT * FROM contigs))"""
+
+LOAD_CONTIGS_SQL = "WITH" + CONTIGS_CTE + """
+SELECT run_accession, contig_id, coverage, length, seq FROM parsed_contigs WHERE length >= 500"""
+
+ASSEMBLY_STATS_SQL = "WITH" + CONTIGS_CTE + """,
+base AS (
+  SELECT run_accession, count(*) AS contigs, CAST(sum(length) AS BIGINT) AS total_length, max(length) AS max_length,
+         count_if(length >= 500) AS contigs_500,
+         CAST(sum(length(seq) - length(replace(seq, 'N', ''))) AS DOUBLE) / NULLIF(sum(length), 0) AS n_share
+  FROM parsed_contigs GROUP BY run_accession),
+cum AS (
+  SELECT run_accession, length, sum(length) OVER (PARTITION BY run_accession ORDER BY length DESC
+                                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS held
+  FROM parsed_contigs),
+n50 AS (
+  SELECT c.run_accession, max(c.length) AS n50 FROM cum c JOIN base b USING (run_accession)
+  WHERE 2 * c.held >= b.total_length GROUP BY c.run_accession)
+SELECT run_accession, contigs, total_length, max_length, CAST(n50 AS INTEGER) AS n50, contigs_500, n_share
+FROM base LEFT JOIN n50 USING (run_accession)"""

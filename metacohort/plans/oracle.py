@@ -1,11 +1,19 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""Collects the reference SQL constants that sit beside the jobs.
 
-Each constant computes one job's result directly from the input tables, registered as views
-under their own names. The tests run them on DuckDB and compare with the Spark jobs.
+A constant ``<JOB>_SQL`` in a plans module is the DuckDB statement for job ``<job>``.
 """
 
 from __future__ import annotations
 
+from metacohort.plans import cohort, diversity, genes, profiles, reads, streams, variants
+
+MODULES = (cohort, profiles, diversity, reads, genes, variants, streams)
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    out: dict[str, str] = {}
+    for module in MODULES:
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and isinstance(value, str):
+                out[name[: -len("_SQL")].lower()] = value
+    return out

@@ -110,3 +110,98 @@ def species_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.species_group_report(
         abundance.species_group_means(table), stats.species_anova(table), terms
     )
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+MERGED_PROFILES_CTE = r"""
+parsed AS (
+  SELECT DISTINCT split_part(file_name, '_chunk_', 1) AS run_accession,
+         TRY_CAST(regexp_extract(file_name, '_chunk_([0-9]+)', 1) AS INTEGER) AS chunk_idx,
+         file_name, clade_name, ncbi_tax_id, TRY_CAST(trim(relative_abundance) AS DOUBLE) AS value
+  FROM chunk_profiles
+  WHERE clade_name IS NOT NULL AND NOT starts_with(clade_name, '#')
+    AND regexp_full_match(trim(relative_abundance), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')),
+merged AS (
+  SELECT run_accession, clade_name, max(ncbi_tax_id) AS ncbi_tax_id, avg(value) AS relative_abundance,
+         CAST(count(value) AS INTEGER) AS n_chunks
+  FROM parsed GROUP BY run_accession, clade_name)"""
+
+CURRENT_RUNS_CTE = r"""
+latest AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_accession ORDER BY last_updated DESC, fetched_at DESC) AS _rn
+    FROM runs) WHERE _rn = 1),
+titled AS (
+  SELECT * EXCLUDE (_t),
+         CASE WHEN regexp_full_match(_t, 'stool sample from (controls|advanced adenoma|carcinoma)')
+              THEN substr(_t, 19) END AS condition
+  FROM (SELECT *, lower(regexp_replace(regexp_replace(replace(sample_title, chr(160), ' '), ' {2,}', ' ', 'g'),
+                                       '^\s+|\s+$', '', 'g')) AS _t FROM latest))"""
+
+SPECIES_TABLE_CTE = r"""
+included AS (
+  SELECT run_accession, 'Stool sample from ' || condition AS sample_title FROM titled
+  WHERE condition IS NOT NULL AND run_accession IN (SELECT run_accession FROM merged)),
+run_totals AS (
+  SELECT run_accession, sum(relative_abundance) AS total FROM merged
+  WHERE run_accession IN (SELECT run_accession FROM included) GROUP BY run_accession),
+species_values AS (
+  SELECT m.run_accession, split_part(m.clade_name, '|', 7) AS species,
+         sum(m.relative_abundance / NULLIF(t.total, 0)) AS abundance
+  FROM merged m JOIN run_totals t USING (run_accession)
+  WHERE len(string_split(m.clade_name, '|')) = 7 AND starts_with(split_part(m.clade_name, '|', 7), 's__')
+  GROUP BY 1, 2),
+species_table AS (
+  SELECT i.run_accession, i.sample_title, s.species, coalesce(v.abundance, 0.0) AS abundance,
+         ln(1 + coalesce(v.abundance, 0.0)) AS log_abundance
+  FROM included i CROSS JOIN (SELECT DISTINCT species FROM species_values) s
+  LEFT JOIN species_values v ON v.run_accession = i.run_accession AND v.species = s.species)"""
+
+SPECIES_CTES = ",".join([MERGED_PROFILES_CTE, CURRENT_RUNS_CTE, SPECIES_TABLE_CTE])
+
+MERGE_CHUNK_PROFILES_SQL = "WITH" + MERGED_PROFILES_CTE + """
+SELECT run_accession, clade_name, ncbi_tax_id, relative_abundance, n_chunks FROM merged"""
+
+SPECIES_ABUNDANCE_TABLE_SQL = "WITH" + SPECIES_CTES + """
+SELECT run_accession, sample_title, species, abundance, log_abundance FROM species_table"""
+
+SPECIES_GROUP_MEANS_SQL = "WITH" + SPECIES_CTES + """
+SELECT species, sample_title, avg(abundance) AS mean_abundance,
+       CASE WHEN count(*) > 1 THEN stddev_samp(abundance) END AS sd_abundance, count(*) AS n_runs
+FROM species_table GROUP BY species, sample_title"""
+
+SPECIES_PREVALENCE_SQL = "WITH" + SPECIES_CTES + """
+SELECT species, sample_title, count(*) AS runs, count_if(abundance > 0) AS detected,
+       count_if(abundance > 0) / count(*) AS prevalence
+FROM species_table GROUP BY species, sample_title"""
+
+HEATMAP_TABLE_SQL = "WITH" + SPECIES_CTES + """,
+run_order AS (
+  SELECT run_accession, CAST(row_number() OVER (ORDER BY sample_title, run_accession) AS INTEGER) AS column_order
+  FROM (SELECT DISTINCT run_accession, sample_title FROM species_table))
+SELECT species, run_accession, sample_title, column_order, abundance,
+       least(greatest(abundance, 0.003), 0.05) AS colour_value
+FROM species_table JOIN run_order USING (run_accession)"""
+
+RANK_NORMALIZED_PROFILES_SQL = "WITH" + MERGED_PROFILES_CTE + """,
+known AS (SELECT *, CAST(len(string_split(clade_name, '|')) AS INTEGER) AS depth FROM merged WHERE clade_name <> 'UNKNOWN')
+SELECT run_accession, clade_name, depth,
+       relative_abundance / NULLIF(sum(relative_abundance) OVER (PARTITION BY run_accession, depth), 0) AS share
+FROM known"""
+
+SPLIT_LINEAGE_SQL = """
+WITH c AS (SELECT DISTINCT clade_name FROM chunk_profiles WHERE clade_name IS NOT NULL AND NOT starts_with(clade_name, '#')),
+p AS (SELECT clade_name, string_split(clade_name, '|') AS parts FROM c)
+SELECT clade_name, CAST(len(parts) AS INTEGER) AS depth, parts[1] AS domain, parts[2] AS phylum, parts[3] AS class_rank,
+       parts[4] AS order_rank, parts[5] AS family, parts[6] AS genus, parts[7] AS species
+FROM p"""
+
+MERGE_SAMPLE_PROFILES_SQL = "WITH" + MERGED_PROFILES_CTE + """
+SELECT r.run_accession, c.clade_name, coalesce(m.relative_abundance, 0.0) AS relative_abundance
+FROM (SELECT DISTINCT run_accession FROM merged) r CROSS JOIN (SELECT DISTINCT clade_name FROM merged) c
+LEFT JOIN merged m ON m.run_accession = r.run_accession AND m.clade_name = c.clade_name"""
+
+MELT_ABUNDANCE_SQL = "WITH" + MERGED_PROFILES_CTE + """
+SELECT c.clade_name, r.run_accession, coalesce(m.relative_abundance, 0.0) AS value
+FROM (SELECT DISTINCT run_accession FROM merged) r CROSS JOIN (SELECT DISTINCT clade_name FROM merged) c
+LEFT JOIN merged m ON m.run_accession = r.run_accession AND m.clade_name = c.clade_name"""

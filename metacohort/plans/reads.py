@@ -121,3 +121,136 @@ def runs_without_contigs(spark: SparkSession, data_dir: str) -> DataFrame:
     from metacohort.operators.genes import load_contigs
 
     return ops.runs_without_contigs(clean_reads(spark, data_dir), load_contigs(read_table(spark, data_dir, "contigs")))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+VALID_READS_CTE = r"""
+distinct_reads AS (SELECT DISTINCT * FROM reads),
+valid_reads AS (
+  SELECT run_accession, read_idx, header, upper(seq) AS seq, qual, CAST(length(seq) AS INTEGER) AS length
+  FROM distinct_reads
+  WHERE seq IS NOT NULL AND regexp_full_match(upper(seq), '[ACGTN]+') AND qual IS NOT NULL
+    AND length(qual) = length(seq)),
+clean_reads AS (SELECT * FROM valid_reads WHERE header IS NOT NULL AND starts_with(header, '@'))"""
+
+
+def _phred_count(expr: str, test: str) -> str:
+    return f"len(list_filter(string_split({expr}, ''), lambda x: ascii(x) - 33 {test}))"
+
+
+def _count_of(expr: str, letters: str) -> str:
+    stripped = expr
+    for ch in letters:
+        stripped = f"replace({stripped}, '{ch}', '')"
+    return f"(length({expr}) - length({stripped}))"
+
+
+def _qc_sql(source: str, full: bool) -> str:
+    cols = [
+        "count(*) AS reads", "CAST(sum(length) AS BIGINT) AS bases",
+    ]
+    if full:
+        cols += ["min(length) AS min_length", "max(length) AS max_length"]
+    cols += ["CAST(sum(gc) AS DOUBLE) / NULLIF(sum(acgt), 0) AS gc_share"]
+    if full:
+        cols += ["CAST(sum(n) AS DOUBLE) / NULLIF(sum(length), 0) AS n_share",
+                 "CAST(sum(q20) AS DOUBLE) / NULLIF(sum(length), 0) AS q20_share"]
+    cols += ["CAST(sum(q30) AS DOUBLE) / NULLIF(sum(length), 0) AS q30_share"]
+    if full:
+        cols += ["1 - count(DISTINCT seq) / count(*) AS duplicate_share",
+                 "count_if(length >= 15 AND n <= 5 AND low <= 0.4 * length) AS passing_reads"]
+    return "WITH" + VALID_READS_CTE + f""",
+per_read AS (
+  SELECT run_accession, seq, length, {_count_of('seq', 'GC')} AS gc, {_count_of('seq', 'ACGT')} AS acgt,
+         {_count_of('seq', 'N')} AS n, {_phred_count('qual', '>= 20')} AS q20,
+         {_phred_count('qual', '>= 30')} AS q30, {_phred_count('qual', '< 15')} AS low
+  FROM {source})
+SELECT run_accession, {', '.join(cols)} FROM per_read GROUP BY run_accession"""
+
+
+READ_QC_REPORT_SQL = _qc_sql("valid_reads", full=True)
+STREAM_READ_QC_SQL = _qc_sql("clean_reads", full=False)
+
+INGEST_READS_SQL = "WITH" + VALID_READS_CTE + r"""
+SELECT run_accession, read_idx, regexp_extract(header, '^@?(\S*)', 1) AS read_id, seq, qual, length
+FROM clean_reads"""
+
+TRIM_AND_FILTER_READS_SQL = "WITH" + VALID_READS_CTE + f""",
+cut AS (
+  SELECT run_accession, read_idx, seq, qual,
+         CASE WHEN instr(seq, 'AGATCGGAAGAGC') > 0 THEN instr(seq, 'AGATCGGAAGAGC') - 1 ELSE length(seq) END AS keep_len
+  FROM valid_reads),
+tail AS (
+  SELECT run_accession, read_idx, left(seq, keep_len) AS s1,
+         regexp_replace(left(qual, keep_len), '[\\x00-/]+$', '') AS q2
+  FROM cut),
+trimmed AS (SELECT run_accession, read_idx, left(s1, length(q2)) AS seq, q2 AS qual, CAST(length(q2) AS INTEGER) AS length FROM tail)
+SELECT run_accession, read_idx, seq, qual, length FROM trimmed
+WHERE length >= 15 AND {_count_of('seq', 'N')} <= 5 AND {_phred_count('qual', '< 15')} <= 0.4 * length"""
+
+CHUNK_READS_SQL = "WITH" + VALID_READS_CTE + """
+SELECT run_accession, read_idx,
+       CAST((row_number() OVER (PARTITION BY run_accession ORDER BY read_idx) - 1) // 1000000 AS INTEGER) AS chunk_idx
+FROM valid_reads"""
+
+POSITION_QC_SQL = "WITH" + VALID_READS_CTE + """,
+bases AS (
+  SELECT run_accession, p AS position, substr(seq, p, 1) AS base, ascii(substr(qual, p, 1)) - 33 AS phred
+  FROM (SELECT run_accession, seq, qual, unnest(range(1, length(seq) + 1)) AS p FROM clean_reads)),
+hist AS (SELECT run_accession, position, phred, count(*) AS c FROM bases GROUP BY ALL),
+cum AS (
+  SELECT *, sum(c) OVER (PARTITION BY run_accession, position ORDER BY phred) AS cum,
+         sum(c) OVER (PARTITION BY run_accession, position) AS tot
+  FROM hist),
+quart AS (
+  SELECT run_accession, position, min(phred) FILTER (WHERE cum >= 0.25 * tot) AS q1,
+         min(phred) FILTER (WHERE cum >= 0.5 * tot) AS median, min(phred) FILTER (WHERE cum >= 0.75 * tot) AS q3
+  FROM cum GROUP BY ALL),
+comp AS (
+  SELECT run_accession, CAST(position AS INTEGER) AS position, count(*) AS n_bases, avg(phred) AS mean_quality,
+         count_if(base = 'A') / count(*) AS a_share, count_if(base = 'C') / count(*) AS c_share,
+         count_if(base = 'G') / count(*) AS g_share, count_if(base = 'T') / count(*) AS t_share,
+         count_if(base = 'N') / count(*) AS n_share
+  FROM bases GROUP BY ALL)
+SELECT comp.run_accession, comp.position, n_bases, mean_quality, CAST(q1 AS INTEGER) AS q1,
+       CAST(median AS INTEGER) AS median, CAST(q3 AS INTEGER) AS q3, a_share, c_share, g_share, t_share, n_share
+FROM comp JOIN quart ON comp.run_accession = quart.run_accession AND comp.position = quart.position"""
+
+READ_DISTRIBUTIONS_SQL = "WITH" + VALID_READS_CTE + f""",
+per_read AS (
+  SELECT run_accession, length, {_count_of('seq', 'GC')} AS gc, {_count_of('seq', 'ACGT')} AS acgt,
+         list_sum(list_transform(string_split(qual, ''), lambda x: ascii(x) - 33)) AS qsum
+  FROM clean_reads),
+bins AS (
+  SELECT run_accession, 'length' AS metric, length AS bin FROM per_read
+  UNION ALL SELECT run_accession, 'gc_percent', CAST(floor(100 * gc / acgt) AS INTEGER) FROM per_read WHERE acgt > 0
+  UNION ALL SELECT run_accession, 'mean_quality', CAST(floor(qsum / length) AS INTEGER) FROM per_read)
+SELECT run_accession, metric, CAST(bin AS INTEGER) AS bin, count(*) AS reads FROM bins GROUP BY ALL"""
+
+_SEQ_COUNTS_CTE = """,
+counts AS (SELECT run_accession, seq, count(*) AS count FROM clean_reads GROUP BY ALL),
+totals AS (SELECT run_accession, count(*) AS run_reads FROM clean_reads GROUP BY ALL)"""
+
+OVERREPRESENTED_SEQUENCES_SQL = "WITH" + VALID_READS_CTE + _SEQ_COUNTS_CTE + """
+SELECT run_accession, seq, count, count / run_reads AS share, instr(seq, 'AGATCGGAAGAGC') > 0 AS has_adapter
+FROM counts JOIN totals USING (run_accession)
+WHERE count >= 2 AND count / run_reads > 0.001"""
+
+APPROX_OVERREPRESENTED_SQL = "WITH" + VALID_READS_CTE + _SEQ_COUNTS_CTE + """
+SELECT run_accession, seq, count AS count_estimate
+FROM counts JOIN totals USING (run_accession) WHERE count > run_reads * 0.001"""
+
+KMER_SPECTRUM_SQL = "WITH" + VALID_READS_CTE + """,
+windows AS (
+  SELECT run_accession, substr(seq, i, 21) AS w
+  FROM (SELECT run_accession, seq, unnest(range(1, length(seq) - 19)) AS i FROM clean_reads WHERE length(seq) >= 21)),
+canon AS (
+  SELECT run_accession, least(w, reverse(translate(w, 'ACGT', 'TGCA'))) AS kmer FROM windows WHERE instr(w, 'N') = 0)
+SELECT run_accession, kmer, count(*) AS count FROM canon GROUP BY ALL HAVING count(*) >= 2"""
+
+RUNS_WITHOUT_CONTIGS_SQL = "WITH" + VALID_READS_CTE + r""",
+with_contigs AS (
+  SELECT DISTINCT split_part(file_name, '/', 1) AS run_accession FROM (SELECT DISTINCT * FROM contigs)
+  WHERE length(seq) >= 500)
+SELECT run_accession, count(*) AS reads FROM clean_reads
+WHERE run_accession NOT IN (SELECT run_accession FROM with_contigs) GROUP BY run_accession"""

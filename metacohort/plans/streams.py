@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metacohort.plans.profiles import MERGED_PROFILES_CTE
+from metacohort.plans.reads import STREAM_READ_QC_SQL  # the stream ends at the batch report
 from metacohort.session import job_path
 from metacohort.sources import versioned
 from metacohort.sources.tables import CHUNK_PROFILES, READS, RUNS
@@ -55,3 +57,19 @@ def upsert_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_path(spark, "upsert_run_manifest", data_dir, "table")
     table = versioned.upsert(spark, root, read_table(spark, data_dir, "runs"), merge_snapshots)
     return table.select(*RUN_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+_LATEST_RUNS = """
+WITH latest AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_accession ORDER BY last_updated DESC, fetched_at DESC) AS _rn
+    FROM runs) WHERE _rn = 1)"""
+
+UPSERT_RUN_MANIFEST_SQL = _LATEST_RUNS + "\nSELECT * FROM latest"
+
+STREAM_MANIFEST_UPSERT_SQL = _LATEST_RUNS + """
+SELECT run_accession, sample_title, read_count, fastq_ftp, last_updated, fetched_at FROM latest"""
+
+STREAM_CHUNK_PROFILES_SQL = "WITH" + MERGED_PROFILES_CTE + """
+SELECT run_accession, clade_name, relative_abundance, n_chunks FROM merged"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metacohort.operators import classify, variants
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources import versioned
-from metacohort.sources.tables import read_table
+from metacohort.sources.tables import VARIANTS, read_table
 
 INGEST_COLUMNS = [
     "AlleleID", "Assembly", "VariationID", "Type", "GeneID", "ClinicalSignificance", "OriginSimple", "Chromosome",
@@ -187,3 +187,129 @@ def tree_count_sweep(spark: SparkSession, data_dir: str, grid: list[int] | None
     folds = classify.stratified_folds(train)
     weighted = cut_lineage(classify.with_weights(folds, classify.class_weights(train)))
     return classify.tree_count_sweep(spark, weighted, FEATURE_SETS[1], grid or TREE_GRID, seed=123)
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+_ALL_VARIANT_COLUMNS = [f.name for f in VARIANTS]
+_SUBSET_COLUMNS = [c for c in _ALL_VARIANT_COLUMNS if c not in ("ReferenceAllele", "AlternateAllele")]
+
+MODELLING_ROWS_CTE = """
+modelling AS (
+  SELECT * EXCLUDE (ReferenceAllele, AlternateAllele) FROM variants
+  WHERE ClinicalSignificance IN ('Benign', 'Pathogenic')
+    AND OriginSimple IN ('germline', 'germline/somatic', 'not applicable')
+    AND Type = 'single nucleotide variant')"""
+
+SUBSET_CTE = MODELLING_ROWS_CTE + """,
+heads AS (
+  SELECT *, CASE WHEN ClinicalSignificance = 'Pathogenic' THEN 0 ELSE 1 END AS _cls,
+         row_number() OVER (PARTITION BY ClinicalSignificance = 'Pathogenic' ORDER BY AlleleID, Assembly) AS _rn
+  FROM modelling),
+subset AS (
+  SELECT CAST(row_number() OVER (ORDER BY _cls, _rn) - 1 AS BIGINT) AS row_id, * EXCLUDE (_cls, _rn)
+  FROM heads WHERE _rn <= 1000)"""
+
+FEATURES_CTE = MODELLING_ROWS_CTE + """,
+once AS (SELECT DISTINCT * FROM modelling),
+features AS (
+  SELECT AlleleID, Assembly, CAST(ClinicalSignificance = 'Pathogenic' AS INTEGER) AS label,
+         CAST(AlternateAlleleVCF = 'A' AS INTEGER) AS alt_a, CAST(AlternateAlleleVCF = 'T' AS INTEGER) AS alt_t,
+         CAST(AlternateAlleleVCF = 'G' AS INTEGER) AS alt_g, CAST(AlternateAlleleVCF = 'C' AS INTEGER) AS alt_c,
+         CAST(ReferenceAlleleVCF = 'A' AS INTEGER) AS ref_a, CAST(ReferenceAlleleVCF = 'T' AS INTEGER) AS ref_t,
+         CAST(ReferenceAlleleVCF = 'G' AS INTEGER) AS ref_g, CAST(ReferenceAlleleVCF = 'C' AS INTEGER) AS ref_c,
+         CAST(coalesce(PhenotypeList = 'Kabuki syndrome', false) AS INTEGER) AS phenotype_flag,
+         CAST(CASE WHEN regexp_full_match(Chromosome, '[0-9]+') THEN TRY_CAST(Chromosome AS INTEGER)
+                   WHEN Chromosome = 'X' THEN 23 WHEN Chromosome = 'Y' THEN 24 WHEN Chromosome = 'MT' THEN 25 END
+              AS INTEGER) AS chromosome_code,
+         PositionVCF AS position,
+         CAST(CASE Oncogenicity WHEN 'Oncogenic' THEN 2 WHEN 'Likely oncogenic' THEN 1 ELSE 0 END AS INTEGER)
+              AS oncogenicity_code
+  FROM once)"""
+
+STAND_IN_CTE = FEATURES_CTE + """,
+scored AS (
+  SELECT label, floor(position / 1000000) / 250.0 AS score FROM features
+  WHERE chromosome_code IS NOT NULL AND position > 0)"""
+
+INGEST_VARIANTS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM variants)
+SELECT AlleleID, Assembly, VariationID, Type, GeneID, ClinicalSignificance, OriginSimple, Chromosome, PositionVCF,
+       ReferenceAlleleVCF, AlternateAlleleVCF, PhenotypeList, Oncogenicity,
+       CAST(try_strptime(LastEvaluated, '%b %d, %Y') AS DATE) AS last_evaluated
+FROM once
+WHERE AlleleID > 0 AND Assembly IS NOT NULL AND ClinicalSignificance IS NOT NULL
+  AND Chromosome IN (""" + ", ".join(f"'{c}'" for c in variants.CHROMOSOMES) + ")"
+
+VARIANT_SUBSET_SQL = "WITH" + SUBSET_CTE + "\nSELECT * FROM subset"
+
+PREVIEW_VARIANTS_SQL = "WITH" + SUBSET_CTE + "\nSELECT * FROM subset WHERE row_id < 5"
+
+VARIANT_COLUMN_PROFILE_SQL = "WITH" + SUBSET_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT CAST(\"{c}\" AS VARCHAR)) + max(CAST(\"{c}\" IS NULL AS INTEGER)) "
+    f"AS distinct_values, count_if(CAST(\"{c}\" AS VARCHAR) = 'na') AS na_count FROM subset"
+    for c in ["row_id", *_SUBSET_COLUMNS]
+)
+
+VARIANT_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if(\"{c}\" IS NULL) AS nulls FROM variants" for c in _ALL_VARIANT_COLUMNS
+)
+
+VARIANT_VALUE_COUNTS_SQL = """
+WITH cells AS (
+  SELECT 'ClinicalSignificance' AS column_name, ClinicalSignificance AS value FROM variants
+  UNION ALL SELECT 'Type', Type FROM variants
+  UNION ALL SELECT 'OriginSimple', OriginSimple FROM variants
+  UNION ALL SELECT 'Oncogenicity', Oncogenicity FROM variants),
+counts AS (SELECT column_name, value, count(*) AS rows FROM cells WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS INTEGER) AS rank
+FROM counts"""
+
+VARIANT_ROW_COUNTS_SQL = """
+SELECT AlleleID, Assembly, count(*) AS rows FROM variants
+WHERE ClinicalSignificance = 'Benign' AND """ + " AND ".join(f"\"{c}\" IS NOT NULL" for c in _ALL_VARIANT_COLUMNS) + """
+GROUP BY ALL"""
+
+VARIANT_TABLE_SUMMARY_SQL = """
+SELECT count(*) AS rows, 38 AS columns, count_if(ClinicalSignificance = 'Pathogenic') AS pathogenic_rows,
+       count_if(ClinicalSignificance = 'Benign') AS benign_rows
+FROM variants"""
+
+VARIANT_FEATURES_SQL = "WITH" + FEATURES_CTE + "\nSELECT * FROM features"
+
+VARIANT_CLASS_BY_CHROMOSOME_SQL = "WITH" + FEATURES_CTE + """
+SELECT chromosome_code, count(*) AS rows, CAST(sum(label) AS BIGINT) AS pathogenic, sum(label) / count(*) AS share
+FROM features GROUP BY chromosome_code"""
+
+CLASSIFICATION_REPORT_SQL = "WITH" + STAND_IN_CTE + """,
+c AS (
+  SELECT count_if(label = 1 AND score >= 0.5) AS tp, count_if(label = 0 AND score >= 0.5) AS fp,
+         count_if(label = 0 AND score < 0.5) AS tn, count_if(label = 1 AND score < 0.5) AS fn FROM scored),
+m AS (
+  SELECT *, tp + fn AS s1, tn + fp AS s0, tp + tn + fp + fn AS n,
+         coalesce(tp / NULLIF(tp + fp, 0), 0) AS p1, coalesce(tp / NULLIF(tp + fn, 0), 0) AS r1,
+         coalesce(tn / NULLIF(tn + fn, 0), 0) AS p0, coalesce(tn / NULLIF(tn + fp, 0), 0) AS r0 FROM c),
+f AS (
+  SELECT *, coalesce(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0) AS f0, coalesce(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0) AS f1,
+         coalesce((tp + tn) / NULLIF(n, 0), 0) AS acc FROM m)
+SELECT '0' AS class_name, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', acc, acc, acc, n FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / NULLIF(n, 0), 0), coalesce((r0 * s0 + r1 * s1) / NULLIF(n, 0), 0),
+                 coalesce((f0 * s0 + f1 * s1) / NULLIF(n, 0), 0), n FROM f"""
+
+ROC_CURVE_SQL = "WITH" + STAND_IN_CTE + """,
+g AS (SELECT score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM scored GROUP BY score),
+t AS (SELECT sum(pos) AS p, sum(neg) AS n FROM g),
+c AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) AS cp, sum(neg) OVER (ORDER BY score DESC) AS cn FROM g)
+SELECT CAST(NULL AS DOUBLE) AS threshold, CASE WHEN n > 0 THEN 0.0 END AS fpr, CASE WHEN p > 0 THEN 0.0 END AS tpr FROM t
+UNION ALL
+SELECT score, cn / NULLIF(n, 0), cp / NULLIF(p, 0) FROM c, t"""
+
+ROC_AUC_SQL = "WITH" + STAND_IN_CTE + """,
+g AS (SELECT score, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM scored GROUP BY score),
+c AS (SELECT *, sum(pos) OVER (ORDER BY score DESC) AS cp FROM g)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(neg * (cp - pos / 2.0)) / (sum(pos) * sum(neg)) END AS auc,
+       CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives, CAST(coalesce(sum(neg), 0) AS BIGINT) AS negatives
+FROM c"""
