@@ -82,6 +82,11 @@ def canonical_kmers(seq: str | Column, k: int) -> Column:
     return F.filter(both, lambda w: F.instr(w, "N") == 0)
 
 
+def canonical(window: str | Column) -> Column:
+    """Lesser (byte order) of a window and its reverse complement."""
+    return F.least(col(window), revcomp(window))
+
+
 def codons(seq: str | Column, frame: str | Column | int) -> Column:
     """ARRAY<STRING> of the complete codons of a reading frame (0, 1 or 2)."""
     f = F.lit(frame) if isinstance(frame, int) else col(frame)

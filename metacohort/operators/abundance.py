@@ -17,7 +17,7 @@ def species_abundance_table(merged: DataFrame, runs: DataFrame) -> DataFrame:
     Each merged value is divided by its run's total over all ranks (UNKNOWN included), so the
     species of a run sum to well below 1. Runs are those with merged values whose current
     manifest snapshot passes the title rule; every included run gets every species seen in
-    any included run.
+    any included run. ``merged`` is read several times; pass a materialized table.
     """
     runs_in = included_runs(runs, merged)
     kept = merged.join(runs_in.select("run_accession"), "run_accession", "left_semi")

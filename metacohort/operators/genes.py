@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import codons, count_of, revcomp
+from metacohort.session import spread
 
 # Standard genetic code (NCBI table 1): amino acids for codons in TCAG order, '*' = stop.
 _BASES = "TCAG"
@@ -75,7 +76,8 @@ def find_orfs(contigs: DataFrame, min_nt: int = 90) -> DataFrame:
         F.struct(F.lit("+").alias("strand"), F.col("seq").alias("s")),
         F.struct(F.lit("-").alias("strand"), revcomp("seq").alias("s")),
     ))
-    frames = contigs.select("run_accession", "contig_id", "length", strands.alias("st")).select(
+    frames = spread(contigs, "run_accession", "contig_id").select(
+        "run_accession", "contig_id", "length", strands.alias("st")).select(
         "run_accession", "contig_id", "length", "st.strand", "st.s", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("frame")
     )
     prot = F.array_join(F.transform(codons("s", "frame"), lambda c: F.coalesce(F.element_at(cmap, c), F.lit("X"))), "")
@@ -126,8 +128,8 @@ def annotate_proteins(proteins: DataFrame, orthologs: DataFrame, k: int = 5) ->
     Score = distinct shared k-mers; best = highest score, ties to the smaller ``seed_id``.
     Proteins without any shared k-mer keep NULL annotation.
     """
-    pk = proteins.select("run_accession", "protein_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
-    sk = orthologs.select("seed_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
+    pk = spread(proteins, "run_accession", "protein_id").select("run_accession", "protein_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
+    sk = spread(orthologs, "seed_id").select("seed_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
     scores = pk.join(sk, "kmer").groupBy("run_accession", "protein_id", "seed_id").agg(F.count(F.lit(1)).alias("score"))
     best = scores.groupBy("run_accession", "protein_id").agg(
         F.min(F.struct((-F.col("score")).alias("neg_score"), F.col("seed_id").alias("seed_id"))).alias("b")

@@ -177,24 +177,22 @@ def melt_abundance(wide: DataFrame, suffix: str = "_profile") -> DataFrame:
     )
 
 
-def dense_index(keys: DataFrame, column: str, broadcast_limit: int = 2_000_000) -> tuple[DataFrame, int]:
-    """Distinct values of ``column`` numbered 0..m-1 (in byte order) and their count m."""
+def dense_index(keys: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``column`` numbered 0..m-1 in byte order (the key dimension is small)."""
     distinct = keys.select(column).distinct()
-    idx = distinct.withColumn("_ci", (F.row_number().over(Window.orderBy(column)) - 1).cast("int"))
-    m = distinct.count()
-    return (F.broadcast(idx) if m <= broadcast_limit else idx), m
+    return distinct.withColumn("_ci", (F.row_number().over(Window.orderBy(column)) - 1).cast("int"))
 
 
 def zero_fill(values: DataFrame, rows: DataFrame, row_key: str, col_keys: DataFrame, col_key: str,
               value_col: str) -> DataFrame:
     """Every (row, column) cell, with ``value_col`` 0 where ``values`` has no entry.
 
-    The grid is generated by exploding the column index for each row and equi-joining the
-    column names back, then left-joining the sparse values. Its size is the product the
-    caller asked for: rows x distinct columns.
+    The grid is generated by exploding the column index for each row (its size comes from a
+    scalar subquery, so no separate job runs) and equi-joining the column names back, then
+    left-joining the sparse values. Its size is the product the caller asked for:
+    rows x distinct columns.
     """
-    idx, m = dense_index(col_keys, col_key)
-    if m == 0:
-        return rows.join(values.select(row_key, col_key, value_col), row_key, "inner")
-    grid = rows.withColumn("_ci", F.explode(F.sequence(F.lit(0), F.lit(m - 1)))).join(idx, "_ci").drop("_ci")
+    idx = dense_index(col_keys, col_key)
+    top = idx.agg(F.max("_ci")).scalar()
+    grid = rows.withColumn("_ci", F.explode(F.sequence(F.lit(0), top))).join(idx, "_ci").drop("_ci")
     return grid.join(values.select(row_key, col_key, value_col), [row_key, col_key], "left").fillna(0.0, [value_col])

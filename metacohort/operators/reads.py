@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import (
-    ADAPTER, canonical_kmers, count_of, is_valid_bases, phred_at_least, phred_below, phred_sum,
-    phred_values, strip_low_quality_tail,
+    ADAPTER, canonical, count_of, is_valid_bases, phred_at_least, phred_below, phred_sum,
+    phred_values, strip_low_quality_tail, windows,
 )
 from metacohort.operators.ranking import rank_in_groups
 
@@ -274,9 +274,19 @@ def frequent_sequences(reads: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
+def explode_kmers(df: DataFrame, seq: str, k: int, keep: list[str]) -> DataFrame:
+    """One row per canonical k-mer window (windows holding N skipped): ``keep`` columns + ``kmer``.
+
+    Windows are exploded first and canonicalized row by row, which keeps the per-window work
+    in generated code.
+    """
+    w = df.select(*keep, F.explode(windows(seq, k)).alias("_w")).filter(F.instr("_w", "N") == 0)
+    return w.select(*keep, canonical("_w").alias("kmer"))
+
+
 def kmers(reads: DataFrame, k: int = 21) -> DataFrame:
     """One row per canonical k-mer window of every read: ``run_accession, kmer``."""
-    return reads.select("run_accession", F.explode(canonical_kmers("seq", k)).alias("kmer"))
+    return explode_kmers(reads, "seq", k, ["run_accession"])
 
 
 def kmer_spectrum(reads: DataFrame, k: int = 21, min_count: int = 2) -> DataFrame:
@@ -286,9 +296,13 @@ def kmer_spectrum(reads: DataFrame, k: int = 21, min_count: int = 2) -> DataFram
 
 
 def kmer_cardinality(reads: DataFrame, k: int = 21, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct canonical k-mers per run, and the exact window count."""
-    w = reads.select("run_accession", F.explode_outer(canonical_kmers("seq", k)).alias("kmer"))
-    return w.groupBy("run_accession").agg(
+    """HyperLogLog++ estimate of distinct canonical k-mers per run, and the exact window count.
+
+    Runs whose reads hold no N-free window keep a row with zeros (outer explode, NULL k-mers).
+    """
+    w = reads.select("run_accession", F.explode_outer(windows("seq", k)).alias("_w"))
+    kmer = F.when(F.instr("_w", "N") == 0, canonical("_w"))
+    return w.select("run_accession", kmer.alias("kmer")).groupBy("run_accession").agg(
         F.approx_count_distinct("kmer", rsd).cast("long").alias("distinct_kmers_estimate"),
         F.count("kmer").alias("total_windows"),
     )

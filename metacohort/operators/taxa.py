@@ -11,12 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metacohort.functions.sequence import canonical_kmers
+from metacohort.operators.reads import explode_kmers
+from metacohort.session import spread
 
 
 def informative_kmers(markers: DataFrame, k: int = 21) -> DataFrame:
-    """``kmer, clade_name`` for k-mers found in the markers of exactly one species."""
-    km = markers.select("clade_name", F.explode(canonical_kmers(F.upper("seq"), k)).alias("kmer"))
+    """``kmer, clade_name`` for k-mers found in the markers of exactly one species.
+
+    The marker table is spread over tasks by ``marker_id`` before its k-mers are exploded (a
+    reference database often arrives as a few large files).
+    """
+    upper = spread(markers, "marker_id").select("clade_name", F.upper("seq").alias("seq"))
+    km = explode_kmers(upper, "seq", k, ["clade_name"])
     return km.groupBy("kmer").agg(
         F.min("clade_name").alias("clade_name"), F.max("clade_name").alias("_other")
     ).filter(F.col("clade_name") == F.col("_other")).drop("_other")
@@ -29,7 +35,7 @@ def marker_lengths(markers: DataFrame) -> DataFrame:
 def assign_reads(reads: DataFrame, informative: DataFrame, k: int = 21,
                  keys: tuple[str, ...] = ("run_accession", "chunk_idx", "read_idx")) -> DataFrame:
     """Best species per read: most informative k-mer positions, ties to the smaller clade name."""
-    hits = reads.select(*keys, F.explode(canonical_kmers("seq", k)).alias("kmer")).join(informative, "kmer")
+    hits = explode_kmers(reads, "seq", k, list(keys)).join(informative, "kmer")
     per_species = hits.groupBy(*keys, "clade_name").agg(F.count(F.lit(1)).alias("hits"))
     best = per_species.groupBy(*keys).agg(F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("clade_name").alias("clade_name"))).alias("b"))
     return best.select(*keys, F.col("b.clade_name").alias("clade_name"))

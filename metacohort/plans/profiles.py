@@ -24,7 +24,8 @@ def merge_chunk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete species table, checkpointed: every statistic branches from it."""
     runs = read_table(spark, data_dir, "runs")
-    return cut_lineage(abundance.species_abundance_table(_merged(spark, data_dir), runs))
+    merged = cut_lineage(_merged(spark, data_dir))
+    return cut_lineage(abundance.species_abundance_table(merged, runs))
 
 
 def species_abundance_table(spark: SparkSession, data_dir: str) -> DataFrame:

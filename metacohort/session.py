@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +48,25 @@ def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     return "/".join([output_root(spark), job, digest, *parts])
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition a small input over all cores before a step that multiplies its rows.
+
+    Adaptive execution sizes partitions by input bytes, so a 1 MB table of sequences would
+    otherwise be expanded into millions of k-mers or codons by a single task. An explicit
+    partition count is kept as is.
+    """
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 8)
+    return df.repartition(n, *cols)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame reliably in the shared checkpoint folder and drop its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a DataFrame once as parquet in the shared checkpoint folder and read it back.
+
+    The plan runs a single time (``DataFrame.checkpoint`` would run it twice unless persisted),
+    the copy survives lost executors, and later stages start from a short plan with real
+    statistics.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/metacohort-tables/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
