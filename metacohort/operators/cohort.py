@@ -57,7 +57,8 @@ def sample_per_group(runs: DataFrame, group_col: str, n: int, seed: int, key: st
 
 def build_sample_sheet(runs: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     """Choose up to ``n`` eligible single-end runs per disease group from the manifest snapshots."""
-    current = with_condition(latest_snapshots(runs))
+    needed = ["run_accession", "sample_title", "fastq_ftp", "submitted_ftp", "last_updated", "fetched_at"]
+    current = with_condition(latest_snapshots(runs.select(*needed)))
     eligible = single_end(current).filter(F.col("fastq_ftp").isNotNull() & F.col("condition").isNotNull())
     chosen = sample_per_group(eligible, "condition", n, seed)
     return chosen.select(

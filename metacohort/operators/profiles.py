@@ -44,21 +44,30 @@ def parse_chunk_profiles(raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_chunk_profiles(raw: DataFrame) -> DataFrame:
-    """Mean relative abundance of each clade over the chunks of its run that report it.
+def merge_chunk_profiles(raw: DataFrame, missing: str = "skip") -> DataFrame:
+    """Mean relative abundance of each clade over the chunks of its run.
 
-    Rows repeated within a file count once. The data is hash-partitioned once on
-    (run, clade); both the de-duplication and the mean then run without another shuffle.
+    ``missing="skip"`` averages over the chunks that report the clade; ``missing="zero"``
+    counts a chunk without the clade as 0 (mean over all the run's chunks). Rows repeated
+    within a file count once. The data is hash-partitioned once on (run, clade); both the
+    de-duplication and the mean then run without another shuffle.
     """
     parsed = parse_chunk_profiles(raw).repartition("run_accession", "clade_name")
     once = parsed.groupBy("run_accession", "clade_name", "file_name", "chunk_idx").agg(
         F.max("value").alias("value"), F.max("ncbi_tax_id").alias("ncbi_tax_id")
     )
-    return once.groupBy("run_accession", "clade_name").agg(
+    merged = once.groupBy("run_accession", "clade_name").agg(
         F.max("ncbi_tax_id").alias("ncbi_tax_id"),
         F.avg("value").alias("relative_abundance"),
+        F.sum("value").alias("_sum"),
         F.count("value").cast("int").alias("n_chunks"),
     )
+    if missing == "zero":
+        chunks = parse_chunk_profiles(raw).groupBy("run_accession").agg(F.count_distinct("chunk_idx").alias("_chunks"))
+        merged = merged.join(chunks, "run_accession").withColumn("relative_abundance", F.col("_sum") / F.col("_chunks")).drop("_chunks")
+    elif missing != "skip":
+        raise ValueError("missing must be 'skip' or 'zero'")
+    return merged.drop("_sum")
 
 
 def profile_chunk_counts(raw: DataFrame) -> DataFrame:

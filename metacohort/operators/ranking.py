@@ -61,7 +61,8 @@ def running_totals_desc(
     """Add ``cum_<c>`` = sum of ``c`` over rows with ``order_col`` >= this row's value.
 
     ``df`` must have one row per distinct ``order_col`` (group first). ``bucket`` must be
-    non-increasing as ``order_col`` grows (e.g. ``-floor(score * 4096)``).
+    non-increasing as ``order_col`` grows (e.g. ``-floor(score * 4096)``). The offsets table has
+    one row per bucket; adaptive execution broadcasts it when it is small.
     """
     b = "_run_bucket"
     keyed = df.withColumn(b, bucket)
@@ -76,7 +77,7 @@ def running_totals_desc(
     for c in sum_cols:
         offsets = offsets.withColumn(f"_off_{c}", F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)))
     offsets = offsets.select(b, *[f"_off_{c}" for c in sum_cols])
-    out = local.join(F.broadcast(offsets), on=b)
+    out = local.join(offsets, on=b)
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_loc_{c}"))
     return out.drop(b, *[f"_loc_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metacohort.operators import abundance, cohort, profiles, stats
 from metacohort.session import cut_lineage, job_path
+from metacohort.sources.files import read_abundance_table
 from metacohort.sources.tables import read_table
 
 
@@ -78,8 +79,7 @@ def melt_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, dense = _merged_dense(spark, data_dir)
     path = job_path(spark, "melt_abundance", data_dir, "wide")
     profiles.write_abundance_table(_wide_table(merged, dense), path)
-    wide = spark.read.option("sep", "\t").option("header", True).csv(path)
-    return profiles.melt_abundance(wide)
+    return profiles.melt_abundance(read_abundance_table(spark, path))
 
 
 def pivot_species_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

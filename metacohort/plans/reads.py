@@ -26,17 +26,27 @@ def clean_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, quarantine, de-duplicate and write the clean read table partitioned by run.
 
-    The classified records are checkpointed once; the clean table, the quarantine and the
-    counts are all written from that copy. Writes overwrite the job's folder, so re-running
-    after a stop gives the same table.
+    Every distinct record is written once, into ``status=clean/run_accession=<run>`` or
+    ``status=quarantine``, with its reason; the counts are computed from the written table.
+    Writes overwrite the job's folder, so re-running after a stop gives the same table.
     """
     raw = _raw(spark, data_dir)
-    classified = cut_lineage(ops.classify_records(raw, require_header=True))
-    clean = ops.clean_reads(classified).select(*INGEST_COLUMNS)
-    clean.write.mode("overwrite").partitionBy("run_accession").parquet(job_path(spark, "ingest_reads", data_dir, "clean"))
-    ops.quarantine(classified).write.mode("overwrite").parquet(job_path(spark, "ingest_reads", data_dir, "quarantine"))
-    ops.ingest_counts(raw, classified).write.mode("overwrite").parquet(job_path(spark, "ingest_reads", data_dir, "counts"))
-    return spark.read.parquet(job_path(spark, "ingest_reads", data_dir, "clean")).select(*INGEST_COLUMNS)
+    classified = ops.classify_records(raw, require_header=True)
+    clean = ops.clean_reads(classified).select(*INGEST_COLUMNS, F.lit("clean").alias("status"), F.lit(None).cast("string").alias("reason"))
+    bad = ops.quarantine(classified).select(
+        "run_accession", "read_idx", F.lit(None).cast("string").alias("read_id"), "seq", "qual",
+        F.length("seq").alias("length"), F.lit("quarantine").alias("status"), "reason")
+    path = job_path(spark, "ingest_reads", data_dir, "records")
+    clean.unionByName(bad).write.mode("overwrite").partitionBy("status", "run_accession").parquet(path)
+    written = spark.read.parquet(path)
+    counts = written.groupBy("run_accession").agg(
+        F.count_if(F.col("status") == "clean").alias("valid"), F.count_if(F.col("status") == "quarantine").alias("invalid"),
+        F.count(F.lit(1)).alias("distinct_records"))
+    totals = raw.groupBy("run_accession").agg(F.count(F.lit(1)).alias("records"))
+    counts.join(totals, "run_accession").select(
+        "run_accession", "valid", "invalid", (F.col("records") - F.col("distinct_records")).alias("repeated")
+    ).write.mode("overwrite").parquet(job_path(spark, "ingest_reads", data_dir, "counts"))
+    return written.filter(F.col("status") == "clean").select(*INGEST_COLUMNS)
 
 
 def read_qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +57,17 @@ def read_qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_and_filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    trimmed = cut_lineage(ops.trim_reads(ops.valid_reads(_raw(spark, data_dir), require_header=False)))
-    kept = trimmed.filter("keep").select("run_accession", "read_idx", "seq", "qual", "length")
-    kept.write.mode("overwrite").partitionBy("run_accession").parquet(job_path(spark, "trim_and_filter_reads", data_dir, "reads"))
-    ops.trim_counts(trimmed).write.mode("overwrite").parquet(job_path(spark, "trim_and_filter_reads", data_dir, "counts"))
-    return kept
+    """Trim and filter valid reads; kept and dropped reads are written once, under ``status``."""
+    trimmed = ops.trim_reads(ops.valid_reads(_raw(spark, data_dir), require_header=False))
+    status = F.when(F.col("keep"), "kept").otherwise("dropped").alias("status")
+    path = job_path(spark, "trim_and_filter_reads", data_dir, "reads")
+    trimmed.select("run_accession", "read_idx", "seq", "qual", "length", status).write.mode("overwrite").partitionBy(
+        "status", "run_accession").parquet(path)
+    written = spark.read.parquet(path)
+    written.groupBy("run_accession").agg(
+        F.count_if(F.col("status") == "kept").alias("kept"), F.count_if(F.col("status") == "dropped").alias("dropped")
+    ).write.mode("overwrite").parquet(job_path(spark, "trim_and_filter_reads", data_dir, "counts"))
+    return written.filter(F.col("status") == "kept").select("run_accession", "read_idx", "seq", "qual", "length")
 
 
 def chunk_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_000_000) -> DataFrame:

@@ -109,3 +109,12 @@ def test_melt_inverts_pivot(spark, sf001):
     a = sorted((r["clade_name"], r["run_accession"], r["value"]) for r in long.collect())
     b = sorted((r["clade_name"], r["run_accession"], r["relative_abundance"]) for r in dense.collect())
     assert a == b
+
+
+def test_missing_chunks_counted_as_zero(spark):
+    rows = [("S_chunk_0_profile.txt", "k__A", "1", "30", None), ("S_chunk_1_profile.txt", "k__B", "2", "50", None)]
+    df = spark.createDataFrame(rows, PROFILE)
+    skip = {r["clade_name"]: r["relative_abundance"] for r in profiles.merge_chunk_profiles(df).collect()}
+    zero = {r["clade_name"]: r["relative_abundance"] for r in profiles.merge_chunk_profiles(df, "zero").collect()}
+    assert skip == {"k__A": 30.0, "k__B": 50.0}
+    assert zero == {"k__A": 15.0, "k__B": 25.0}
