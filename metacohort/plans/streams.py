@@ -16,9 +16,15 @@ from metacohort.streaming import jobs
 from metacohort.streaming.common import run_to_table, table_stream, use_rocksdb_state
 
 
+# Bumped whenever a stream's stateful plan changes, so an old checkpoint is never resumed by a
+# plan it cannot serve.
+STATE_LAYOUT = "state-v1"
+
+
 def _run(spark: SparkSession, job: str, data_dir: str, stream: DataFrame, mode: str, merge) -> DataFrame:
-    root = job_path(spark, job, data_dir, "table")
-    run_to_table(stream, root, job_path(spark, job, data_dir, "checkpoint"), mode, merge).awaitTermination()
+    root = job_path(spark, job, data_dir, STATE_LAYOUT, "table")
+    checkpoint = job_path(spark, job, data_dir, STATE_LAYOUT, "checkpoint")
+    run_to_table(stream, root, checkpoint, mode, merge).awaitTermination()
     table = versioned.read_current(spark, root)
     if table is None:
         raise RuntimeError(f"{job}: the stream committed no batch")
