@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from metacohort.operators import abundance, cohort, profiles, stats
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources.files import read_abundance_table
-from metacohort.sources.tables import read_table
+from metacohort.sources import versioned
+from metacohort.sources.tables import read_table, table_path
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +23,25 @@ def merge_chunk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("run_accession", "clade_name", "ncbi_tax_id", "relative_abundance", "n_chunks")
 
 
+def species_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Fingerprint of the inputs of the species table (profiles and manifest)."""
+    return versioned.input_fingerprint(spark, [table_path(data_dir, "chunk_profiles"), table_path(data_dir, "runs")])
+
+
 def species_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete species table, checkpointed: every statistic branches from it."""
-    runs = read_table(spark, data_dir, "runs")
-    merged = cut_lineage(_merged(spark, data_dir))
-    return cut_lineage(abundance.species_abundance_table(merged, runs))
+    """The complete species table, persisted once per state of its inputs.
+
+    Every statistic branches from it, so it is written under a folder named by the inputs'
+    fingerprint and read back by later jobs; changed input files lead to a new table.
+    """
+    fingerprint = species_fingerprint(spark, data_dir)
+
+    def build() -> DataFrame:
+        runs = read_table(spark, data_dir, "runs")
+        merged = cut_lineage(_merged(spark, data_dir))
+        return abundance.species_abundance_table(merged, runs)
+
+    return versioned.reuse_or_build(spark, job_path(spark, "species_abundance_table", data_dir, fingerprint), build)
 
 
 def species_abundance_table(spark: SparkSession, data_dir: str) -> DataFrame:

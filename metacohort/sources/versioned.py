@@ -77,3 +77,30 @@ def replace_by_key(key: list[str]) -> Callable[[DataFrame | None, DataFrame], Da
             return updates
         return current.join(updates.select(*key), key, "left_anti").unionByName(updates)
     return merge
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the inputs' sizes, file counts and modification times (metadata only)."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        summary = fs.getContentSummary(p)
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def reuse_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table at ``path`` if a completed write exists, else build, write and read it.
+
+    ``path`` should identify the inputs (see :func:`input_fingerprint`), so a changed input
+    leads to a new table rather than a stale one.
+    """
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
