@@ -24,6 +24,16 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(READ_KEY)
 
 
+def clustered_by_run(raw: DataFrame) -> DataFrame:
+    """Range-partition records on (run, index) before de-duplicating and writing by run.
+
+    The de-duplication reuses this partitioning (no second exchange), every task then holds a
+    contiguous slice of few runs, so a table partitioned by run gets few files per run, and a
+    run holding a large share of the reads is spread over many tasks.
+    """
+    return raw.repartitionByRange("run_accession", "read_idx")
+
+
 def invalid_reason(require_header: bool = True):
     seq, qual, header = F.col("seq"), F.col("qual"), F.col("header")
     reason = F.when(seq.isNull() | ~is_valid_bases(seq), "empty or bad sequence").when(

@@ -24,7 +24,7 @@ def _contigs(spark: SparkSession, data_dir: str, min_length: int = 500) -> DataF
 
 def load_contigs(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_path(spark, "load_contigs", data_dir, "contigs")
-    _contigs(spark, data_dir).write.mode("overwrite").partitionBy("run_accession").parquet(path)
+    _contigs(spark, data_dir).repartitionByRange("run_accession", "contig_id").write.mode("overwrite").partitionBy("run_accession").parquet(path)
     return spark.read.parquet(path).select("run_accession", "contig_id", "coverage", "length", "seq")
 
 
@@ -59,7 +59,7 @@ def _annotations(spark: SparkSession, data_dir: str, write: bool) -> DataFrame:
         contigs.write.mode("overwrite").partitionBy("run_accession").parquet(job_path(spark, "annotate_assemblies", data_dir, "contigs"))
         genes.write_fasta(proteins, "protein_id", "protein", job_path(spark, "annotate_assemblies", data_dir, "faa"))
         path = job_path(spark, "annotate_assemblies", data_dir, "annotations")
-        out.write.mode("overwrite").partitionBy("run_accession").parquet(path)
+        out.repartitionByRange("run_accession", "protein_id").write.mode("overwrite").partitionBy("run_accession").parquet(path)
         missing = read_ops.runs_without_contigs(read_ops.valid_reads(read_table(spark, data_dir, "reads")), contigs)
         missing.write.mode("overwrite").parquet(job_path(spark, "annotate_assemblies", data_dir, "runs_without_contigs"))
         return spark.read.parquet(path).select(*ANNOTATION_COLUMNS)

@@ -31,7 +31,7 @@ def ingest_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes overwrite the job's folder, so re-running after a stop gives the same table.
     """
     raw = _raw(spark, data_dir)
-    classified = ops.classify_records(raw, require_header=True)
+    classified = ops.classify_records(ops.clustered_by_run(raw), require_header=True)
     clean = ops.clean_reads(classified).select(*INGEST_COLUMNS, F.lit("clean").alias("status"), F.lit(None).cast("string").alias("reason"))
     bad = ops.quarantine(classified).select(
         "run_accession", "read_idx", F.lit(None).cast("string").alias("read_id"), "seq", "qual",
@@ -58,7 +58,7 @@ def read_qc_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_and_filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim and filter valid reads; kept and dropped reads are written once, under ``status``."""
-    trimmed = ops.trim_reads(ops.valid_reads(_raw(spark, data_dir), require_header=False))
+    trimmed = ops.trim_reads(ops.valid_reads(ops.clustered_by_run(_raw(spark, data_dir)), require_header=False))
     status = F.when(F.col("keep"), "kept").otherwise("dropped").alias("status")
     path = job_path(spark, "trim_and_filter_reads", data_dir, "reads")
     trimmed.select("run_accession", "read_idx", "seq", "qual", "length", status).write.mode("overwrite").partitionBy(
