@@ -122,14 +122,21 @@ def peptide_kmers(protein: str, k: int = 5):
     return F.array_distinct(F.filter(w, lambda x: F.instr(x, "X") == 0))
 
 
-def annotate_proteins(proteins: DataFrame, orthologs: DataFrame, k: int = 5) -> DataFrame:
+def reference_kmers(orthologs: DataFrame, k: int = 5) -> DataFrame:
+    """``seed_id, kmer``: distinct peptide k-mers of each reference protein."""
+    return spread(orthologs, "seed_id").select("seed_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
+
+
+def annotate_proteins(proteins: DataFrame, orthologs: DataFrame, k: int = 5,
+                      index: DataFrame | None = None) -> DataFrame:
     """Best reference protein per predicted protein by shared distinct peptide k-mers.
 
     Score = distinct shared k-mers; best = highest score, ties to the smaller ``seed_id``.
-    Proteins without any shared k-mer keep NULL annotation.
+    Proteins without any shared k-mer keep NULL annotation. ``index`` is a prebuilt
+    :func:`reference_kmers` table (possibly marked for broadcast) if given.
     """
     pk = spread(proteins, "run_accession", "protein_id").select("run_accession", "protein_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
-    sk = spread(orthologs, "seed_id").select("seed_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
+    sk = index if index is not None else reference_kmers(orthologs, k)
     scores = pk.join(sk, "kmer").groupBy("run_accession", "protein_id", "seed_id").agg(F.count(F.lit(1)).alias("score"))
     best = scores.groupBy("run_accession", "protein_id").agg(
         F.min(F.struct((-F.col("score")).alias("neg_score"), F.col("seed_id").alias("seed_id"))).alias("b")

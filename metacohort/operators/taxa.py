@@ -61,6 +61,9 @@ def chunk_profiles(assigned: DataFrame, lengths: DataFrame) -> DataFrame:
     )
 
 
-def profile_taxa(reads_with_chunks: DataFrame, markers: DataFrame, k: int = 21) -> DataFrame:
-    assigned = assign_reads(reads_with_chunks, informative_kmers(markers, k), k)
+def profile_taxa(reads_with_chunks: DataFrame, markers: DataFrame, k: int = 21,
+                 index: DataFrame | None = None) -> DataFrame:
+    """Per-chunk clade profile; ``index`` is a prebuilt :func:`informative_kmers` table if given."""
+    informative = index if index is not None else informative_kmers(markers, k)
+    assigned = assign_reads(reads_with_chunks, informative, k)
     return chunk_profiles(assigned, marker_lengths(markers))

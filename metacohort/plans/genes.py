@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metacohort.functions.titles import group_title as _group_title
 from metacohort.operators import cohort, genes
 from metacohort.operators import reads as read_ops
+from metacohort.operators.joins import broadcast_if_small
 from metacohort.operators.profiles import profile_chunk_counts
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources.tables import read_table
@@ -53,7 +54,9 @@ def annotate_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
 def _annotations(spark: SparkSession, data_dir: str, write: bool) -> DataFrame:
     contigs = cut_lineage(_contigs(spark, data_dir))
     proteins = cut_lineage(genes.translate_orfs(genes.find_orfs(contigs)))
-    annotated = genes.annotate_proteins(proteins, read_table(spark, data_dir, "orthologs"))
+    orthologs = read_table(spark, data_dir, "orthologs")
+    index = broadcast_if_small(cut_lineage(genes.reference_kmers(orthologs)))
+    annotated = genes.annotate_proteins(proteins, orthologs, index=index)
     out = proteins.join(annotated, ["run_accession", "protein_id"]).select(*ANNOTATION_COLUMNS)
     if write:
         contigs.write.mode("overwrite").partitionBy("run_accession").parquet(job_path(spark, "annotate_assemblies", data_dir, "contigs"))

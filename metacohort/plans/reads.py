@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metacohort.operators import profiles as profile_ops
 from metacohort.operators import reads as ops
 from metacohort.operators import taxa
+from metacohort.operators.joins import broadcast_if_small
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources.tables import read_table
 
@@ -111,7 +112,12 @@ def profile_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     chunks = ops.assign_chunks(ops.valid_reads(raw, require_header=False)).select("run_accession", "read_idx", "chunk_idx")
     reads = ops.valid_reads(raw, require_header=True).join(chunks, ["run_accession", "read_idx"])
-    return taxa.profile_taxa(reads, read_table(spark, data_dir, "markers"))
+    return taxa.profile_taxa(reads, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir))
+
+
+def _marker_index(spark: SparkSession, data_dir: str):
+    """Informative marker k-mers, written once per job run and broadcast when small enough."""
+    return broadcast_if_small(cut_lineage(taxa.informative_kmers(read_table(spark, data_dir, "markers"))))
 
 
 def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_000_000) -> DataFrame:
@@ -123,7 +129,7 @@ def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_0
     kept = cut_lineage(ops.assign_chunks(trimmed.filter("keep").drop("keep"), reads_per_chunk))
     kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").write.mode("overwrite").partitionBy(
         "run_accession").parquet(job_path(spark, "profile_reads", data_dir, "clean_reads"))
-    per_chunk = cut_lineage(taxa.profile_taxa(kept, read_table(spark, data_dir, "markers")))
+    per_chunk = cut_lineage(taxa.profile_taxa(kept, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir)))
     per_chunk.write.mode("overwrite").parquet(job_path(spark, "profile_reads", data_dir, "chunk_profiles"))
     merged = per_chunk.groupBy("run_accession", "clade_name").agg(F.avg("relative_abundance").alias("relative_abundance"))
     totals = merged.groupBy("run_accession").agg(F.sum("relative_abundance").alias("_total"))
