@@ -9,7 +9,7 @@ from metacohort.operators import profiles as profile_ops
 from metacohort.operators import reads as ops
 from metacohort.operators import taxa
 from metacohort.operators.joins import broadcast_if_small
-from metacohort.session import cut_lineage, job_path
+from metacohort.session import cut_lineage, ensure_parallel, job_path
 from metacohort.sources.tables import read_table
 
 INGEST_COLUMNS = ["run_accession", "read_idx", "read_id", "seq", "qual", "length"]
@@ -108,10 +108,14 @@ def approx_quality_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marker k-mer profile per run and chunk; chunks numbered over all valid records."""
-    raw = _raw(spark, data_dir)
-    chunks = ops.assign_chunks(ops.valid_reads(raw, require_header=False)).select("run_accession", "read_idx", "chunk_idx")
-    reads = ops.valid_reads(raw, require_header=True).join(chunks, ["run_accession", "read_idx"])
+    """Marker k-mer profile per run and chunk; chunks numbered over all valid records.
+
+    One de-duplication serves both rules: chunks are numbered over valid records, and the
+    records that also pass the ingestion header rule are profiled.
+    """
+    chunked = ops.assign_chunks(ops.valid_reads(_raw(spark, data_dir), require_header=False))
+    reads = ensure_parallel(cut_lineage(
+        chunked.filter(F.col("header").startswith("@")).select("run_accession", "chunk_idx", "read_idx", "seq")))
     return taxa.profile_taxa(reads, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir))
 
 
@@ -126,7 +130,7 @@ def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_0
     Writes the cleaned reads, the per-chunk profiles and the per-run profiles.
     """
     trimmed = ops.trim_reads(ops.valid_reads(_raw(spark, data_dir), require_header=False))
-    kept = cut_lineage(ops.assign_chunks(trimmed.filter("keep").drop("keep"), reads_per_chunk))
+    kept = ensure_parallel(cut_lineage(ops.assign_chunks(trimmed.filter("keep").drop("keep"), reads_per_chunk)))
     kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").write.mode("overwrite").partitionBy(
         "run_accession").parquet(job_path(spark, "profile_reads", data_dir, "clean_reads"))
     per_chunk = cut_lineage(taxa.profile_taxa(kept, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir)))

@@ -59,6 +59,21 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(n, *cols)
 
 
+def ensure_parallel(table: DataFrame) -> DataFrame:
+    """Re-spread a materialized table that reads back as fewer splits than the cluster has cores.
+
+    Small files are packed into few read splits; before a step that multiplies rows (k-mers,
+    codons) that would leave most cores idle. A large table already has enough splits and is
+    returned unchanged, so no shuffle is added at scale. Call it on file-backed tables
+    (e.g. the result of :func:`cut_lineage`), whose partition count is known without running
+    a job.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() < cores:
+        return table.repartition(2 * cores)
+    return table
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write a DataFrame once as parquet in the shared checkpoint folder and read it back.
 
