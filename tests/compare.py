@@ -8,12 +8,12 @@ import math
 
 def _key(v):
     if v is None:
-        return (0, "")
+        return (0, 0.0, "")
     if isinstance(v, bool):
-        return (1, str(int(v)))
+        return (1, float(v), "")
     if isinstance(v, (int, float)):
-        return (1, f"{float(v):+.6e}")
-    return (1, str(v))
+        return (1, float(f"{float(v):.12g}"), "")
+    return (2, 0.0, str(v))
 
 
 def normalize(rows):
