@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metacohort.operators import classify, variants
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources import versioned
-from metacohort.sources.tables import VARIANTS, read_table
+from metacohort.sources.tables import VARIANTS, read_table, table_path
 
 INGEST_COLUMNS = [
     "AlleleID", "Assembly", "VariationID", "Type", "GeneID", "ClinicalSignificance", "OriginSimple", "Chromosome",
@@ -109,12 +109,20 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, data_dir: str, feature_set: int = 1, trees: int = 500, seed: int = 42):
-    """Split, weight and fit one forest; the model is saved under the job folder."""
+    """Split, weight and fit one forest, or load it if this input and these parameters were fitted.
+
+    Models are saved under a folder named by the variant table's fingerprint, the feature set
+    and the forest parameters, so a changed input or setting never reuses an old model.
+    """
     split = split_rows(spark, data_dir, feature_set)
+    fingerprint = versioned.input_fingerprint(spark, [table_path(data_dir, "variants")])
+    path = job_path(spark, "train_variant_forest", data_dir, fingerprint, f"set{feature_set}-trees{trees}-seed{seed}")
+    fs, p, jvm = versioned.hadoop_path(spark, path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "metadata/_SUCCESS")):
+        return PipelineModel.load(path), split, path
     train = _train(split)
     weighted = classify.with_weights(train, classify.class_weights(train))
     model = classify.forest(FEATURE_SETS[feature_set], trees=trees, seed=seed).fit(weighted)
-    path = job_path(spark, "train_variant_forest", data_dir, f"model_set{feature_set}")
     model.write().overwrite().save(path)
     return model, split, path
 
@@ -128,7 +136,7 @@ def train_variant_forest(spark: SparkSession, data_dir: str, feature_set: int =
 def score_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature row with a saved four-feature forest; write scores by chromosome."""
     _, _, path = fit_forest(spark, data_dir, feature_set=4)
-    model = PipelineModel.load(path)
+    model = PipelineModel.load(path)  # the saved model, as a separate scoring job would use it
     rows = _set_rows(features(spark, data_dir), 4)
     scored = classify.predict(model, rows, ["AlleleID", "Assembly", "label", "chromosome_code"])
     out = job_path(spark, "score_variants", data_dir, "scores")

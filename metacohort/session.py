@@ -17,12 +17,20 @@ OUTPUT_CONF = "spark.metacohort.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only for local sessions."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Spark's own RDD checkpoints go to a per-session child of it; this function returns the
+    configured folder itself, which stays the same across sessions. Only a local session
+    without the setting gets a private folder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(

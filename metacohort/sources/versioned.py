@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(FileSystem, Path, jvm)`` for a path on any Hadoop-compatible store."""
+    return _fs(spark, path)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
