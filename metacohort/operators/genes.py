@@ -66,8 +66,8 @@ def find_orfs(contigs: DataFrame, min_nt: int = 90) -> DataFrame:
 
     Each of the six frames is translated in one pass (codons split by a regex, looked up in a
     64-entry map, unknown codons -> 'X'). Splitting the translation at stops gives the
-    segments; a segment with an 'M' and a closing stop is an ORF. Segment offsets come from
-    prefix sums of segment lengths inside the row, so no window or shuffle is needed.
+    segments; a segment with an 'M' and a closing stop is an ORF. Segment offsets are running
+    sums of segment lengths within the contig's frame.
     Returns forward-strand 1-based coordinates and the protein (stop omitted).
     """
     cmap = codon_map()
@@ -82,15 +82,17 @@ def find_orfs(contigs: DataFrame, min_nt: int = 90) -> DataFrame:
     )
     prot = F.array_join(F.transform(codons("s", "frame"), lambda c: F.coalesce(F.element_at(cmap, c), F.lit("X"))), "")
     segs = frames.select("run_accession", "contig_id", "length", "strand", "frame", F.split(prot, "[*]", -1).alias("segs"))
-    lens = F.transform(F.col("segs"), lambda x: F.length(x) + 1)
-    offsets = F.transform(
-        F.sequence(F.lit(1), F.size("segs")),
-        lambda i: F.aggregate(F.slice(lens, 1, i - 1), F.lit(0), lambda a, x: a + x),
-    )
     exploded = segs.select(
         "run_accession", "contig_id", "length", "strand", "frame", F.size("segs").alias("n_segs"),
-        F.posexplode(F.arrays_zip(F.col("segs").alias("seg"), offsets.alias("off"))).alias("j", "z"),
-    ).filter((F.col("j") < F.col("n_segs") - 1) & (F.instr("z.seg", "M") > 0))
+        F.posexplode("segs").alias("j", "seg"),
+    )
+    # Codon offset of each segment: the lengths (plus one stop) of the segments before it. The
+    # contigs are hash-partitioned by (run, contig), so this window adds no shuffle.
+    before = Window.partitionBy("run_accession", "contig_id", "strand", "frame").orderBy("j").rowsBetween(
+        Window.unboundedPreceding, -1)
+    exploded = exploded.withColumn("off", F.coalesce(F.sum(F.length("seg") + 1).over(before), F.lit(0)))
+    exploded = exploded.filter((F.col("j") < F.col("n_segs") - 1) & (F.instr("seg", "M") > 0)).select(
+        "run_accession", "contig_id", "length", "strand", "frame", F.struct("seg", "off").alias("z"))
     m = F.instr("z.seg", "M")
     start_codon = F.col("z.off") + m - 1
     stop_codon = F.col("z.off") + F.length("z.seg")
