@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.operators import abundance, cohort, profiles, stats
+from metacohort.operators import abundance, profiles, stats
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources.files import read_abundance_table
 from metacohort.sources import versioned

@@ -171,7 +171,8 @@ def _count_of(expr: str, letters: str) -> str:
     return f"(length({expr}) - length({stripped}))"
 
 
-def _qc_sql(source: str, full: bool) -> str:
+def read_qc_sql(source: str, full: bool) -> str:
+    """Per-run QC report over ``valid_reads`` or ``clean_reads`` (``full`` adds all report columns)."""
     cols = [
         "count(*) AS reads", "CAST(sum(length) AS BIGINT) AS bases",
     ]
@@ -194,8 +195,7 @@ per_read AS (
 SELECT run_accession, {', '.join(cols)} FROM per_read GROUP BY run_accession"""
 
 
-READ_QC_REPORT_SQL = _qc_sql("valid_reads", full=True)
-STREAM_READ_QC_SQL = _qc_sql("clean_reads", full=False)
+READ_QC_REPORT_SQL = read_qc_sql("valid_reads", full=True)
 
 INGEST_READS_SQL = "WITH" + VALID_READS_CTE + r"""
 SELECT run_accession, read_idx, regexp_extract(header, '^@?(\S*)', 1) AS read_id, seq, qual, length

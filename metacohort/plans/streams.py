@@ -5,10 +5,9 @@ checkpoint, so only new files are processed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metacohort.plans.profiles import MERGED_PROFILES_CTE
-from metacohort.plans.reads import STREAM_READ_QC_SQL  # the stream ends at the batch report
+from metacohort.plans.reads import read_qc_sql
 from metacohort.session import job_path
 from metacohort.sources import versioned
 from metacohort.sources.tables import CHUNK_PROFILES, READS, RUNS
@@ -77,5 +76,8 @@ UPSERT_RUN_MANIFEST_SQL = _LATEST_RUNS + "\nSELECT * FROM latest"
 STREAM_MANIFEST_UPSERT_SQL = _LATEST_RUNS + """
 SELECT run_accession, sample_title, read_count, fastq_ftp, last_updated, fetched_at FROM latest"""
 
+# The stream's final table equals the batch report over the same (ingestion-valid) records.
+STREAM_READ_QC_SQL = read_qc_sql("clean_reads", full=False)
+
 STREAM_CHUNK_PROFILES_SQL = "WITH" + MERGED_PROFILES_CTE + """
 SELECT run_accession, clade_name, relative_abundance, n_chunks FROM merged"""
