@@ -194,33 +194,39 @@ def _bases(reads: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_from_histogram(hist: DataFrame, keys: list[str], value: str, count: str, probs: dict[str, float]) -> DataFrame:
-    """Smallest value whose cumulative share of the group's count reaches each probability."""
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum(count).over(w)).withColumn("_tot", F.sum(count).over(Window.partitionBy(*keys)))
+def _summarize_histogram(hist: DataFrame, keys: list[str], value: str, count: str, probs: dict[str, float],
+                         extra: list | None = None) -> DataFrame:
+    """Per group: total count and the smallest value whose cumulative share reaches each probability.
+
+    ``hist`` has one row per (group, value); running and total counts are windows over the
+    group, and one aggregation reads them, so the histogram is consumed once.
+    """
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("_cum", F.sum(count).over(running)).withColumn("_tot", F.sum(count).over(Window.partitionBy(*keys)))
     return cum.groupBy(*keys).agg(
-        *[F.min(F.when(F.col("_cum") >= F.col("_tot") * p, F.col(value))).alias(name) for name, p in probs.items()]
+        F.sum(count).alias("_total"),
+        *[F.min(F.when(F.col("_cum") >= F.col("_tot") * p, F.col(value))).alias(name) for name, p in probs.items()],
+        *(extra or []),
     )
 
 
 def position_qc(reads: DataFrame) -> DataFrame:
-    """Per run and position: base count, mean Phred, quartiles and base composition."""
-    cells = _bases(reads).groupBy("run_accession", "position", "base", "phred").agg(F.count(F.lit(1)).alias("c")).cache()
-    hist = cells.groupBy("run_accession", "position", "phred").agg(F.sum("c").alias("c"))
-    quart = _quantile_from_histogram(hist, ["run_accession", "position"], "phred", "c", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-
-    def share(b):
-        return (F.sum(F.when(F.col("base") == b, F.col("c")).otherwise(0)) / F.sum("c")).alias(f"{b.lower()}_share")
-
-    comp = cells.groupBy("run_accession", "position").agg(
-        F.sum("c").alias("n_bases"),
-        (F.sum(F.col("phred") * F.col("c")) / F.sum("c")).alias("mean_quality"),
-        *[share(b) for b in "ACGTN"],
+    """Per run and position: base count, mean Phred, quartiles and base composition.
+
+    Bases are counted per (run, position, Phred) with one conditional count per base letter;
+    a single pass over that histogram gives everything else.
+    """
+    cells = _bases(reads).groupBy("run_accession", "position", "phred").agg(
+        F.count(F.lit(1)).alias("c"), *[F.count_if(F.col("base") == b).alias(f"_base_{b}") for b in "ACGTN"]
     )
-    return comp.join(quart, ["run_accession", "position"]).select(
-        "run_accession", "position", F.col("n_bases").cast("long"), "mean_quality",
+    extra = [F.sum(F.col("phred") * F.col("c")).alias("_qsum")] + [F.sum(f"_base_{b}").alias(f"_base_{b}") for b in "ACGTN"]
+    out = _summarize_histogram(cells, ["run_accession", "position"], "phred", "c",
+                               {"q1": 0.25, "median": 0.5, "q3": 0.75}, extra)
+    return out.select(
+        "run_accession", "position", F.col("_total").cast("long").alias("n_bases"),
+        (F.col("_qsum") / F.col("_total")).alias("mean_quality"),
         F.col("q1").cast("int"), F.col("median").cast("int"), F.col("q3").cast("int"),
-        "a_share", "c_share", "g_share", "t_share", "n_share",
+        *[(F.col(f"_base_{b}") / F.col("_total")).alias(f"{b.lower()}_share") for b in "ACGTN"],
     )
 
 
@@ -229,11 +235,8 @@ def quality_quantiles(reads: DataFrame, probs: dict[str, float] | None = None) -
     probs = probs or {"q10": 0.1, "q50": 0.5, "q90": 0.9}
     hist = reads.select("run_accession", F.explode(phred_values("qual")).alias("phred")).groupBy(
         "run_accession", "phred").agg(F.count(F.lit(1)).alias("c"))
-    q = _quantile_from_histogram(hist, ["run_accession"], "phred", "c", probs)
-    bases = hist.groupBy("run_accession").agg(F.sum("c").alias("bases"))
-    return bases.join(q, "run_accession").select(
-        "run_accession", F.col("bases").cast("long"), *[F.col(k).cast("int") for k in probs]
-    )
+    out = _summarize_histogram(hist, ["run_accession"], "phred", "c", probs)
+    return out.select("run_accession", F.col("_total").cast("long").alias("bases"), *[F.col(k).cast("int") for k in probs])
 
 
 def read_distributions(reads: DataFrame) -> DataFrame:
