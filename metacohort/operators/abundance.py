@@ -69,3 +69,19 @@ def heatmap_table(table: DataFrame, vmin: float = 0.003, vmax: float = 0.05) ->
         "species", "run_accession", "sample_title", "column_order", "abundance",
         F.least(F.greatest(F.col("abundance"), F.lit(vmin)), F.lit(vmax)).alias("colour_value"),
     )
+
+
+def rank_group_means(shares: DataFrame, runs_in: DataFrame, depth: int = 2) -> DataFrame:
+    """Mean and sample standard deviation of each clade's within-rank share per disease group.
+
+    ``shares`` holds ``run_accession, clade_name, depth, share`` (rank-normalized profiles);
+    ``runs_in`` holds the included ``run_accession, sample_title``. Runs lacking a clade count 0.
+    """
+    level = shares.filter(F.col("depth") == depth).join(runs_in.select("run_accession"), "run_accession", "left_semi")
+    level = level.select("run_accession", "clade_name", F.coalesce(F.col("share"), F.lit(0.0)).alias("share"))
+    dense = zero_fill(level, runs_in, "run_accession", level, "clade_name", "share")
+    return dense.groupBy("clade_name", "sample_title").agg(
+        F.avg("share").alias("mean_share"),
+        F.stddev_samp("share").alias("sd_share"),
+        F.count(F.lit(1)).alias("n_runs"),
+    ).withColumn("sd_share", F.when(F.col("n_runs") > 1, F.col("sd_share")))

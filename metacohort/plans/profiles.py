@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.operators import abundance, profiles, stats
+from metacohort.operators.cohort import included_runs
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources.files import read_abundance_table
 from metacohort.sources import versioned
@@ -64,6 +65,14 @@ def rank_normalized_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rank_normalized_profiles(_merged(spark, data_dir))
 
 
+def phylum_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean share of each phylum among a run's phyla, per disease group (absent phyla count 0)."""
+    merged = cut_lineage(_merged(spark, data_dir))
+    runs_in = included_runs(read_table(spark, data_dir, "runs"), merged)
+    out = abundance.rank_group_means(profiles.rank_normalized_profiles(merged), runs_in, depth=2)
+    return out.select(F.col("clade_name").alias("phylum"), "sample_title", "mean_share", "sd_share", "n_runs")
+
+
 def split_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.split_lineage(read_table(spark, data_dir, "chunk_profiles"))
 
@@ -212,6 +221,21 @@ SELECT clade_name, CAST(len(parts) AS INTEGER) AS depth, parts[1] AS domain, par
        parts[4] AS order_rank, parts[5] AS family, parts[6] AS genus, parts[7] AS species
 FROM p"""
 
+PHYLUM_GROUP_MEANS_SQL = "WITH" + SPECIES_CTES + """,
+phyla AS (
+  SELECT m.run_accession, m.clade_name AS phylum,
+         coalesce(m.relative_abundance / NULLIF(sum(m.relative_abundance) OVER (PARTITION BY m.run_accession), 0), 0.0) AS share
+  FROM merged m
+  WHERE m.clade_name <> 'UNKNOWN' AND len(string_split(m.clade_name, '|')) = 2
+    AND m.run_accession IN (SELECT run_accession FROM included)),
+grid AS (
+  SELECT i.run_accession, i.sample_title, p.phylum, coalesce(v.share, 0.0) AS share
+  FROM included i CROSS JOIN (SELECT DISTINCT phylum FROM phyla) p
+  LEFT JOIN phyla v ON v.run_accession = i.run_accession AND v.phylum = p.phylum)
+SELECT phylum, sample_title, avg(share) AS mean_share,
+       CASE WHEN count(*) > 1 THEN stddev_samp(share) END AS sd_share, count(*) AS n_runs
+FROM grid GROUP BY phylum, sample_title"""
+
 MERGE_SAMPLE_PROFILES_SQL = "WITH" + MERGED_PROFILES_CTE + """
 SELECT r.run_accession, c.clade_name, coalesce(m.relative_abundance, 0.0) AS relative_abundance
 FROM (SELECT DISTINCT run_accession FROM merged) r CROSS JOIN (SELECT DISTINCT clade_name FROM merged) c
