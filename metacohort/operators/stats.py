@@ -59,20 +59,23 @@ def fit_additive_model(table: DataFrame, response: str = "log_abundance") -> Mod
         F.count(F.lit(1)).alias("S"),
         F.sum(F.col("c_s")).alias("N"),
         F.sum(F.col("c_s") * F.col("v_s")).alias("ssw"),
+        (F.sum(F.col("c_s") * F.col("m_s")) / F.sum("c_s")).alias("m"),
         F.min("species").alias("s0"),
+        F.min_by("m_s", "species").alias("m_s0"),
     ).first()
     n = sum(r["n_g"] for r in groups)
     S, N = int(s["S"] or 0), int(s["N"] or 0)
     if N != n * S:
         raise ValueError("the species table is not complete (every run needs every species)")
-    m = sum(r["n_g"] * S * r["m_g"] for r in groups) / N
+    m = float(s["m"])
     between_species = species.agg(F.sum((F.col("m_s") - F.lit(m)) ** 2)).first()[0] or 0.0
+    species.unpersist()
     ssg = S * sum(r["n_g"] * (r["m_g"] - m) ** 2 for r in groups)
     ssw = float(s["ssw"] or 0.0)
     tss = ssw + n * between_species
     rss = max(ssw - ssg, 0.0)
     p = 1 + (len(groups) - 1) + (S - 1)
-    m_s0 = species.filter(F.col("species") == s["s0"]).first()["m_s"]
+    m_s0 = s["m_s0"]
     return ModelFit(n, S, N, m, tss, rss, N - p, p,
                     [(r["sample_title"], int(r["n_g"]), float(r["m_g"])) for r in groups],
                     s["s0"], float(m_s0), species)
