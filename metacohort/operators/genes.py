@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import codons, count_of, revcomp
 from metacohort.session import spread
+from metacohort.sources.layout import name_partition_files
 
 # Standard genetic code (NCBI table 1): amino acids for codons in TCAG order, '*' = stop.
 _BASES = "TCAG"
@@ -152,8 +153,13 @@ def annotate_proteins(proteins: DataFrame, orthologs: DataFrame, k: int = 5,
     )
 
 
-def write_fasta(df: DataFrame, id_col: str, seq_col: str, path: str, partition_col: str = "run_accession") -> None:
-    """Write ``>id`` + sequence records, one folder per ``partition_col`` value."""
+def write_fasta(df: DataFrame, id_col: str, seq_col: str, path: str, partition_col: str = "run_accession",
+                suffix: str | None = None) -> None:
+    """Write ``>id`` + sequence records, one file per ``partition_col`` value.
+
+    With ``suffix`` (e.g. ``"_proteins.faa"``) files are named ``<path>/<value><suffix>``;
+    otherwise they stay in ``<partition_col>=<value>/`` folders.
+    """
     (
         df.select(partition_col, F.concat(F.lit(">"), F.col(id_col), F.lit("\n"), F.col(seq_col)).alias("value"), id_col)
         .repartition(partition_col)
@@ -163,3 +169,5 @@ def write_fasta(df: DataFrame, id_col: str, seq_col: str, path: str, partition_c
         .partitionBy(partition_col)
         .text(path)
     )
+    if suffix:
+        name_partition_files(df.sparkSession, path, lambda v: f"{v[partition_col]}{suffix}")

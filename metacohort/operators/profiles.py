@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metacohort.sources.layout import name_partition_files
+
 # A decimal number, plain or scientific; anything else ("", "NA", "nan", "1.5d") is missing.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 RANKS = ["domain", "phylum", "class_rank", "order_rank", "family", "genus", "species"]
@@ -108,11 +110,12 @@ def species_rows(merged: DataFrame) -> DataFrame:
     )
 
 
-def write_sample_profiles(merged: DataFrame, path: str) -> None:
+def write_sample_profiles(merged: DataFrame, path: str, flat_names: bool = True) -> None:
     """Write one text profile per run: four comment lines, then ``clade, 0, abundance`` rows.
 
-    Files land in ``<path>/run_accession=<run>/``. Each run's lines are sorted by a key so the
-    comment lines come first; the repartition on run keeps a run's lines in one file.
+    Files are named ``<path>/<run>_profile.txt`` (or stay in ``run_accession=<run>/`` folders
+    with ``flat_names=False``). Each run's lines are sorted by a key so the comment lines come
+    first; the repartition on run keeps a run's lines in one file.
     """
     header_lines = [
         "#merged taxonomic profile",
@@ -151,6 +154,8 @@ def write_sample_profiles(merged: DataFrame, path: str) -> None:
         .partitionBy("run_accession")
         .text(path)
     )
+    if flat_names:
+        name_partition_files(merged.sparkSession, path, lambda v: f"{v['run_accession']}_profile.txt")
 
 
 def run_values(df: DataFrame, column: str = "run_accession", limit: int = 10_000) -> list[str]:

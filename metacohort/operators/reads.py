@@ -15,6 +15,7 @@ from metacohort.functions.sequence import (
     phred_values, strip_low_quality_tail, windows,
 )
 from metacohort.operators.ranking import rank_in_groups
+from metacohort.sources.layout import name_partition_files
 
 READ_KEY = ["run_accession", "read_idx"]
 
@@ -166,11 +167,12 @@ def assign_chunks(reads: DataFrame, reads_per_chunk: int = 1_000_000) -> DataFra
     return ranked.withColumn("chunk_idx", ((F.col("_rank") - 1) / reads_per_chunk).cast("int")).drop("_rank")
 
 
-def write_fastq_chunks(chunked: DataFrame, path: str) -> None:
+def write_fastq_chunks(chunked: DataFrame, path: str, flat_names: bool = True) -> None:
     """One gzip FASTQ file per run and chunk, records in ``read_idx`` order.
 
-    Files land in ``<path>/run_accession=<run>/chunk_idx=<i>/``. A chunk holds at most
-    ``reads_per_chunk`` records, which bounds each writing task.
+    Each (run, chunk) is written by one task (a chunk holds at most ``reads_per_chunk``
+    records, which bounds the task); the files are then named ``<path>/<run>_chunk_<i>.fastq.gz``
+    (with ``flat_names=False`` they stay in ``run_accession=<run>/chunk_idx=<i>/`` folders).
     """
     header = F.when(F.col("header").startswith("@"), F.col("header")).otherwise(F.concat(F.lit("@"), F.col("header")))
     (
@@ -184,6 +186,9 @@ def write_fastq_chunks(chunked: DataFrame, path: str) -> None:
         .option("compression", "gzip")
         .text(path)
     )
+    if flat_names:
+        name_partition_files(chunked.sparkSession, path,
+                             lambda v: f"{v['run_accession']}_chunk_{v['chunk_idx']}.fastq.gz")
 
 
 def _bases(reads: DataFrame) -> DataFrame:

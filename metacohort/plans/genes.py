@@ -43,7 +43,7 @@ def _proteins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_orfs(spark: SparkSession, data_dir: str) -> DataFrame:
     proteins = cut_lineage(_proteins(spark, data_dir))
-    genes.write_fasta(proteins, "protein_id", "protein", job_path(spark, "translate_orfs", data_dir, "faa"))
+    genes.write_fasta(proteins, "protein_id", "protein", job_path(spark, "translate_orfs", data_dir, "faa"), suffix="_proteins.faa")
     return proteins
 
 
@@ -60,7 +60,7 @@ def _annotations(spark: SparkSession, data_dir: str, write: bool) -> DataFrame:
     out = proteins.join(annotated, ["run_accession", "protein_id"]).select(*ANNOTATION_COLUMNS)
     if write:
         contigs.write.mode("overwrite").partitionBy("run_accession").parquet(job_path(spark, "annotate_assemblies", data_dir, "contigs"))
-        genes.write_fasta(proteins, "protein_id", "protein", job_path(spark, "annotate_assemblies", data_dir, "faa"))
+        genes.write_fasta(proteins, "protein_id", "protein", job_path(spark, "annotate_assemblies", data_dir, "faa"), suffix="_proteins.faa")
         path = job_path(spark, "annotate_assemblies", data_dir, "annotations")
         out.repartitionByRange("run_accession", "protein_id").write.mode("overwrite").partitionBy("run_accession").parquet(path)
         missing = read_ops.runs_without_contigs(read_ops.valid_reads(read_table(spark, data_dir, "reads")), contigs)

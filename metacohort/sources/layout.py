@@ -1,0 +1,49 @@
+"""Give partitioned Spark output the file names downstream tools expect.
+
+Spark writes ``<root>/k1=v1/k2=v2/part-*``. When each partition holds exactly one part file
+(the writers repartition by the partition columns), the file can be renamed to a name built
+from the partition values, e.g. ``<run>_chunk_<i>.fastq.gz``. Renames are metadata operations
+on the driver, one per output file; the emptied partition folders, made by the same write, are
+removed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from metacohort.sources.versioned import hadoop_path
+
+
+def name_partition_files(spark: SparkSession, root: str, name: Callable[[dict[str, str]], str]) -> list[str]:
+    """Rename every ``part-*`` file under ``root`` to ``root/name(partition values)``."""
+    fs, base, jvm = hadoop_path(spark, root)
+    base_uri = fs.makeQualified(base).toString().rstrip("/")
+    files = fs.listFiles(base, True)
+    moves = []
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath()
+        if not path.getName().startswith("part-"):
+            continue
+        rel = path.toString()[len(base_uri) + 1:]
+        values = dict(seg.split("=", 1) for seg in rel.split("/")[:-1] if "=" in seg)
+        moves.append((path, values))
+    targets = [name(values) for _, values in moves]
+    if len(set(targets)) != len(targets):
+        raise ValueError("several part files map to one name; repartition by the partition columns first")
+    out = []
+    emptied = set()
+    for (path, _), target in zip(moves, targets):
+        dst = jvm.org.apache.hadoop.fs.Path(base, target)
+        fs.rename(path, dst)
+        out.append(dst.toString())
+        emptied.add(path.getParent())
+    for folder in sorted(emptied, key=lambda p: -len(p.toString())):
+        while folder is not None and folder.toString().rstrip("/") != base_uri:
+            if fs.listStatus(folder):
+                break
+            fs.delete(folder, False)
+            folder = folder.getParent()
+    return out
