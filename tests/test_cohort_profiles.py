@@ -118,3 +118,15 @@ def test_missing_chunks_counted_as_zero(spark):
     zero = {r["clade_name"]: r["relative_abundance"] for r in profiles.merge_chunk_profiles(df, "zero").collect()}
     assert skip == {"k__A": 30.0, "k__B": 50.0}
     assert zero == {"k__A": 15.0, "k__B": 25.0}
+
+
+def test_sample_profile_files(spark):
+    merged = spark.createDataFrame(
+        [("ERR1", "k__A", "2", 60.0, 1), ("ERR1", "k__A|p__B", "2|5", 40.0, 1), ("ERR2", "k__C", "7", 100.0, 2)],
+        "run_accession string, clade_name string, ncbi_tax_id string, relative_abundance double, n_chunks int")
+    path = tempfile.mkdtemp(prefix="sample-profiles-") + "/out"
+    profiles.write_sample_profiles(merged, path)
+    assert sorted(f for f in os.listdir(path) if not f.startswith((".", "_"))) == ["ERR1_profile.txt", "ERR2_profile.txt"]
+    lines = open(os.path.join(path, "ERR1_profile.txt")).read().splitlines()
+    assert all(line.startswith("#") for line in lines[:4]) and lines[2] == "#SampleID\tERR1"
+    assert lines[4:] == ["k__A\t0\t60.0", "k__A|p__B\t0\t40.0"]
