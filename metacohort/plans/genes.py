@@ -10,7 +10,7 @@ from metacohort.operators import cohort, genes
 from metacohort.operators import reads as read_ops
 from metacohort.operators.joins import broadcast_if_small
 from metacohort.operators.profiles import profile_chunk_counts
-from metacohort.session import cut_lineage, job_path
+from metacohort.session import cut_lineage, job_path, write_partitioned
 from metacohort.sources.tables import read_table
 
 ANNOTATION_COLUMNS = [
@@ -25,8 +25,8 @@ def _contigs(spark: SparkSession, data_dir: str, min_length: int = 500) -> DataF
 
 def load_contigs(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_path(spark, "load_contigs", data_dir, "contigs")
-    _contigs(spark, data_dir).repartitionByRange("run_accession", "contig_id").write.mode("overwrite").partitionBy("run_accession").parquet(path)
-    return spark.read.parquet(path).select("run_accession", "contig_id", "coverage", "length", "seq")
+    contigs = _contigs(spark, data_dir).repartitionByRange("run_accession", "contig_id")
+    return write_partitioned(contigs, path, "run_accession").select("run_accession", "contig_id", "coverage", "length", "seq")
 
 
 def assembly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,10 @@ def _annotations(spark: SparkSession, data_dir: str, write: bool) -> DataFrame:
         contigs.write.mode("overwrite").partitionBy("run_accession").parquet(job_path(spark, "annotate_assemblies", data_dir, "contigs"))
         genes.write_fasta(proteins, "protein_id", "protein", job_path(spark, "annotate_assemblies", data_dir, "faa"), suffix="_proteins.faa")
         path = job_path(spark, "annotate_assemblies", data_dir, "annotations")
-        out.repartitionByRange("run_accession", "protein_id").write.mode("overwrite").partitionBy("run_accession").parquet(path)
+        written = write_partitioned(out.repartitionByRange("run_accession", "protein_id"), path, "run_accession")
         missing = read_ops.runs_without_contigs(read_ops.valid_reads(read_table(spark, data_dir, "reads")), contigs)
         missing.write.mode("overwrite").parquet(job_path(spark, "annotate_assemblies", data_dir, "runs_without_contigs"))
-        return spark.read.parquet(path).select(*ANNOTATION_COLUMNS)
+        return written.select(*ANNOTATION_COLUMNS)
     return out
 
 

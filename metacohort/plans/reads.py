@@ -9,7 +9,7 @@ from metacohort.operators import profiles as profile_ops
 from metacohort.operators import reads as ops
 from metacohort.operators import taxa
 from metacohort.operators.joins import broadcast_if_small
-from metacohort.session import cut_lineage, ensure_parallel, job_path
+from metacohort.session import cut_lineage, ensure_parallel, job_path, write_partitioned
 from metacohort.sources.tables import read_table
 
 INGEST_COLUMNS = ["run_accession", "read_idx", "read_id", "seq", "qual", "length"]
@@ -38,8 +38,7 @@ def ingest_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_accession", "read_idx", F.lit(None).cast("string").alias("read_id"), "seq", "qual",
         F.length("seq").alias("length"), F.lit("quarantine").alias("status"), "reason")
     path = job_path(spark, "ingest_reads", data_dir, "records")
-    clean.unionByName(bad).write.mode("overwrite").partitionBy("status", "run_accession").parquet(path)
-    written = spark.read.parquet(path)
+    written = write_partitioned(clean.unionByName(bad), path, "status", "run_accession")
     counts = written.groupBy("run_accession").agg(
         F.count_if(F.col("status") == "clean").alias("valid"), F.count_if(F.col("status") == "quarantine").alias("invalid"),
         F.count(F.lit(1)).alias("distinct_records"))
@@ -62,9 +61,8 @@ def trim_and_filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed = ops.trim_reads(ops.valid_reads(ops.clustered_by_run(_raw(spark, data_dir)), require_header=False))
     status = F.when(F.col("keep"), "kept").otherwise("dropped").alias("status")
     path = job_path(spark, "trim_and_filter_reads", data_dir, "reads")
-    trimmed.select("run_accession", "read_idx", "seq", "qual", "length", status).write.mode("overwrite").partitionBy(
-        "status", "run_accession").parquet(path)
-    written = spark.read.parquet(path)
+    written = write_partitioned(trimmed.select("run_accession", "read_idx", "seq", "qual", "length", status), path,
+                                "status", "run_accession")
     written.groupBy("run_accession").agg(
         F.count_if(F.col("status") == "kept").alias("kept"), F.count_if(F.col("status") == "dropped").alias("dropped")
     ).write.mode("overwrite").parquet(job_path(spark, "trim_and_filter_reads", data_dir, "counts"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.operators import classify, variants
-from metacohort.session import cut_lineage, job_path
+from metacohort.session import cut_lineage, job_path, write_partitioned
 from metacohort.sources import versioned
 from metacohort.sources.tables import VARIANTS, read_table, table_path
 
@@ -140,8 +140,8 @@ def score_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _set_rows(features(spark, data_dir), 4)
     scored = classify.predict(model, rows, ["AlleleID", "Assembly", "label", "chromosome_code"])
     out = job_path(spark, "score_variants", data_dir, "scores")
-    scored.write.mode("overwrite").partitionBy("chromosome_code").parquet(out)
-    return spark.read.parquet(out).select("AlleleID", "Assembly", "label", "probability", "prediction")
+    written = write_partitioned(scored, out, "chromosome_code")
+    return written.select("AlleleID", "Assembly", "label", "probability", "prediction")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,16 @@ def job_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     return "/".join([output_root(spark), job, digest, *parts])
 
 
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
+    """Write ``df`` as parquet partitioned by ``partition_cols`` and read it back with its own schema.
+
+    Reading with the written schema keeps partition values as written (a run id that looks
+    numeric stays text).
+    """
+    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition a small input over all cores before a step that multiplies its rows.
 
