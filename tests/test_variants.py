@@ -13,6 +13,7 @@ from metacohort.sources.tables import read_table
 def test_feature_encoding(spark, sf001):
     raw = read_table(spark, sf001, "variants").limit(5)
     base = raw.first().asDict()
+    # Variant rows made up for the test from one real row with the encoded fields replaced.
     cases = [("7", "A", "na", "Kabuki syndrome", "Oncogenic"), ("X", "C", "G", "Kabuki syndrome 1", "Likely oncogenic"),
              ("Y", "na", "T", None, "-"), ("MT", "T", "A", "x", "-"), ("na", "G", "C", "x", "-")]
     rows = []
