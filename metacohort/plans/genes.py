@@ -132,7 +132,7 @@ SELECT run_accession, contig_id, coverage, length, seq FROM parsed_contigs WHERE
 ASSEMBLY_STATS_SQL = "WITH" + CONTIGS_CTE + """,
 base AS (
   SELECT run_accession, count(*) AS contigs, CAST(sum(length) AS BIGINT) AS total_length, max(length) AS max_length,
-         count_if(length >= 500) AS contigs_500,
+         CAST(count_if(length >= 500) AS BIGINT) AS contigs_500,
          CAST(sum(length(seq) - length(replace(seq, 'N', ''))) AS DOUBLE) / NULLIF(sum(length), 0) AS n_share
   FROM parsed_contigs GROUP BY run_accession),
 cum AS (

@@ -196,7 +196,7 @@ SELECT species, sample_title, avg(abundance) AS mean_abundance,
 FROM species_table GROUP BY species, sample_title"""
 
 SPECIES_PREVALENCE_SQL = "WITH" + SPECIES_CTES + """
-SELECT species, sample_title, count(*) AS runs, count_if(abundance > 0) AS detected,
+SELECT species, sample_title, count(*) AS runs, CAST(count_if(abundance > 0) AS BIGINT) AS detected,
        count_if(abundance > 0) / count(*) AS prevalence
 FROM species_table GROUP BY species, sample_title"""
 

@@ -183,7 +183,7 @@ def read_qc_sql(source: str, full: bool) -> str:
     cols += ["CAST(sum(q30) AS DOUBLE) / NULLIF(sum(length), 0) AS q30_share"]
     if full:
         cols += ["1 - count(DISTINCT seq) / count(*) AS duplicate_share",
-                 "count_if(length >= 15 AND n <= 5 AND low <= 0.4 * length) AS passing_reads"]
+                 "CAST(count_if(length >= 15 AND n <= 5 AND low <= 0.4 * length) AS BIGINT) AS passing_reads"]
     return "WITH" + VALID_READS_CTE + f""",
 per_read AS (
   SELECT run_accession, seq, length, {_count_of('seq', 'GC')} AS gc, {_count_of('seq', 'ACGT')} AS acgt,

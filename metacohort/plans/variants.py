@@ -254,12 +254,12 @@ PREVIEW_VARIANTS_SQL = "WITH" + SUBSET_CTE + "\nSELECT * FROM subset WHERE row_i
 
 VARIANT_COLUMN_PROFILE_SQL = "WITH" + SUBSET_CTE + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT CAST(\"{c}\" AS VARCHAR)) + max(CAST(\"{c}\" IS NULL AS INTEGER)) "
-    f"AS distinct_values, count_if(CAST(\"{c}\" AS VARCHAR) = 'na') AS na_count FROM subset"
+    f"AS distinct_values, CAST(count_if(CAST(\"{c}\" AS VARCHAR) = 'na') AS BIGINT) AS na_count FROM subset"
     for c in ["row_id", *_SUBSET_COLUMNS]
 )
 
 VARIANT_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, count_if(\"{c}\" IS NULL) AS nulls FROM variants" for c in _ALL_VARIANT_COLUMNS
+    f"SELECT '{c}' AS column_name, CAST(count_if(\"{c}\" IS NULL) AS BIGINT) AS nulls FROM variants" for c in _ALL_VARIANT_COLUMNS
 )
 
 VARIANT_VALUE_COUNTS_SQL = """
@@ -279,8 +279,8 @@ WHERE ClinicalSignificance = 'Benign' AND """ + " AND ".join(f"\"{c}\" IS NOT NU
 GROUP BY ALL"""
 
 VARIANT_TABLE_SUMMARY_SQL = """
-SELECT count(*) AS rows, 38 AS columns, count_if(ClinicalSignificance = 'Pathogenic') AS pathogenic_rows,
-       count_if(ClinicalSignificance = 'Benign') AS benign_rows
+SELECT count(*) AS rows, 38 AS columns, CAST(count_if(ClinicalSignificance = 'Pathogenic') AS BIGINT) AS pathogenic_rows,
+       CAST(count_if(ClinicalSignificance = 'Benign') AS BIGINT) AS benign_rows
 FROM variants"""
 
 VARIANT_FEATURES_SQL = "WITH" + FEATURES_CTE + "\nSELECT * FROM features"
@@ -291,8 +291,8 @@ FROM features GROUP BY chromosome_code"""
 
 CLASSIFICATION_REPORT_SQL = "WITH" + STAND_IN_CTE + """,
 c AS (
-  SELECT count_if(label = 1 AND score >= 0.5) AS tp, count_if(label = 0 AND score >= 0.5) AS fp,
-         count_if(label = 0 AND score < 0.5) AS tn, count_if(label = 1 AND score < 0.5) AS fn FROM scored),
+  SELECT CAST(count_if(label = 1 AND score >= 0.5) AS BIGINT) AS tp, CAST(count_if(label = 0 AND score >= 0.5) AS BIGINT) AS fp,
+         CAST(count_if(label = 0 AND score < 0.5) AS BIGINT) AS tn, CAST(count_if(label = 1 AND score < 0.5) AS BIGINT) AS fn FROM scored),
 m AS (
   SELECT *, tp + fn AS s1, tn + fp AS s0, tp + tn + fp + fn AS n,
          coalesce(tp / NULLIF(tp + fp, 0), 0) AS p1, coalesce(tp / NULLIF(tp + fn, 0), 0) AS r1,
