@@ -66,8 +66,12 @@ def variant_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.table_summary(_raw(spark, data_dir))
 
 
+PREVIEW_COLUMNS = ["row_id", "AlleleID", "ClinicalSignificance", "Chromosome", "PositionVCF"]
+
+
 def preview_variants(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return variants.variant_subset(_raw(spark, data_dir)).orderBy("row_id").limit(n)
+    """The first ``n`` rows of the modelling subset, shown by their identifying columns."""
+    return variants.variant_subset(_raw(spark, data_dir)).orderBy("row_id").limit(n).select(*PREVIEW_COLUMNS)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +254,8 @@ WHERE AlleleID > 0 AND Assembly IS NOT NULL AND ClinicalSignificance IS NOT NULL
 
 VARIANT_SUBSET_SQL = "WITH" + SUBSET_CTE + "\nSELECT * FROM subset"
 
-PREVIEW_VARIANTS_SQL = "WITH" + SUBSET_CTE + "\nSELECT * FROM subset WHERE row_id < 5"
+PREVIEW_VARIANTS_SQL = "WITH" + SUBSET_CTE + """
+SELECT row_id, AlleleID, ClinicalSignificance, Chromosome, PositionVCF FROM subset WHERE row_id < 5"""
 
 VARIANT_COLUMN_PROFILE_SQL = "WITH" + SUBSET_CTE + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT CAST(\"{c}\" AS VARCHAR)) + max(CAST(\"{c}\" IS NULL AS INTEGER)) "
