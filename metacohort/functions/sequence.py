@@ -69,19 +69,6 @@ def windows(seq: str | Column, k: int) -> Column:
     return F.regexp_extract_all(col(seq), F.lit("(?=(.{%d}))" % k), 1)
 
 
-def canonical_kmers(seq: str | Column, k: int) -> Column:
-    """ARRAY<STRING> of canonical k-mers of an upper-case sequence, windows holding N skipped.
-
-    The canonical form is the lesser (byte order) of the window and its reverse complement.
-    Windows of the reverse complement of the whole read, reversed, line up with the forward
-    windows, so each read is reverse-complemented once.
-    """
-    fwd = windows(seq, k)
-    rev = F.reverse(windows(revcomp(seq), k))
-    both = F.zip_with(fwd, rev, lambda a, b: F.least(a, b))
-    return F.filter(both, lambda w: F.instr(w, "N") == 0)
-
-
 def canonical(window: str | Column) -> Column:
     """Lesser (byte order) of a window and its reverse complement."""
     return F.least(col(window), revcomp(window))

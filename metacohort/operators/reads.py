@@ -70,19 +70,6 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull())
 
 
-def ingest_counts(raw: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per run: valid, invalid and repeated (dropped copy) record counts."""
-    per_run = classified.groupBy("run_accession").agg(
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        F.count_if(F.col("reason").isNotNull()).alias("invalid"),
-        F.count(F.lit(1)).alias("distinct_records"),
-    )
-    total = raw.groupBy("run_accession").agg(F.count(F.lit(1)).alias("records"))
-    return per_run.join(total, "run_accession").select(
-        "run_accession", "valid", "invalid", (F.col("records") - F.col("distinct_records")).alias("repeated")
-    )
-
-
 def _passing(length, n_count, low):
     return (length >= 15) & (n_count <= 5) & (low <= 0.4 * length)
 
@@ -151,12 +138,6 @@ def trim_reads(reads: DataFrame, adapter: str = ADAPTER, min_q: int = 15) -> Dat
     return trimmed.drop("_s1").withColumn("keep", keep)
 
 
-def trim_counts(trimmed: DataFrame) -> DataFrame:
-    return trimmed.groupBy("run_accession").agg(
-        F.count_if("keep").alias("kept"), F.count_if(~F.col("keep")).alias("dropped")
-    )
-
-
 def assign_chunks(reads: DataFrame, reads_per_chunk: int = 1_000_000) -> DataFrame:
     """``chunk_idx = (rank - 1) div reads_per_chunk`` with rank by ``read_idx`` within the run.
 

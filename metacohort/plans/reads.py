@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metacohort.operators import profiles as profile_ops
 from metacohort.operators import reads as ops
 from metacohort.operators import taxa
+from metacohort.operators import genes as gene_ops
 from metacohort.operators.joins import broadcast_if_small
 from metacohort.session import cut_lineage, ensure_parallel, job_path, write_partitioned
 from metacohort.sources.tables import read_table
@@ -142,9 +143,7 @@ def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_0
 
 
 def runs_without_contigs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from metacohort.operators.genes import load_contigs
-
-    return ops.runs_without_contigs(clean_reads(spark, data_dir), load_contigs(read_table(spark, data_dir, "contigs")))
+    return ops.runs_without_contigs(clean_reads(spark, data_dir), gene_ops.load_contigs(read_table(spark, data_dir, "contigs")))
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

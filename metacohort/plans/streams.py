@@ -6,11 +6,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metacohort.operators.cohort import RUN_COLUMNS, merge_snapshots
 from metacohort.plans.profiles import MERGED_PROFILES_CTE
 from metacohort.plans.reads import read_qc_sql
 from metacohort.session import job_path
 from metacohort.sources import versioned
-from metacohort.sources.tables import CHUNK_PROFILES, READS, RUNS
+from metacohort.sources.tables import CHUNK_PROFILES, READS, RUNS, read_table
 from metacohort.streaming import jobs
 from metacohort.streaming.common import run_to_table, table_stream, use_rocksdb_state
 
@@ -56,9 +57,6 @@ def stream_manifest_upsert(spark: SparkSession, data_dir: str, file_glob: str =
 
 def upsert_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch merge of all snapshots into the current run table (same rule as the stream)."""
-    from metacohort.operators.cohort import RUN_COLUMNS, merge_snapshots
-    from metacohort.sources.tables import read_table
-
     root = job_path(spark, "upsert_run_manifest", data_dir, "table")
     table = versioned.upsert(spark, root, read_table(spark, data_dir, "runs"), merge_snapshots)
     return table.select(*RUN_COLUMNS)
