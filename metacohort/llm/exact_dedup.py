@@ -70,8 +70,8 @@ def probe(rows: DataFrame, bitmaps: DataFrame, n_bitmaps: int) -> DataFrame:
     )
 
 
-def _groups(digests: DataFrame, bits_per_row: int, max_filter_mb: int) -> tuple[DataFrame, int, DataFrame]:
-    """The filter, its number of bitmaps, and one row per text that occurs more than once."""
+def repeated_groups(digests: DataFrame, bits_per_row: int = 16, max_filter_mb: int = 64) -> tuple[DataFrame, int, DataFrame]:
+    """The filter, its number of bitmaps, and one row per ``digest`` that occurs more than once (``keep_id``, ``group_size``)."""
     most = max(1, max_filter_mb * 2**23 // BITMAP_BITS)
     n_bitmaps = min(most, ceil(digests.count() * bits_per_row / BITMAP_BITS) or 1)
     bitmaps = cut_lineage(repeated_filter(digests, n_bitmaps))
@@ -93,7 +93,7 @@ def exact_copies(
     Columns: ``<id_col>``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
     """
     digests = cut_lineage(pick(docs, id=id_col, text=text_col).select("id", text_digest(text_or_empty()).alias("digest")))
-    bitmaps, n_bitmaps, groups = _groups(digests, bits_per_row, max_filter_mb)
+    bitmaps, n_bitmaps, groups = repeated_groups(digests, bits_per_row, max_filter_mb)
     rows = probe(digests, bitmaps, n_bitmaps)
     alone = rows.filter("not maybe_repeated").select("*", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     grouped = rows.filter("maybe_repeated").join(groups, "digest", "left").select(
@@ -119,7 +119,7 @@ def drop_exact_copies(
     id_, text = (names[docs.columns.index(c)] for c in (id_col, text_col))
     rows = docs.toDF(*names).withColumn("digest", text_digest(text_or_empty(text)))
     digests = cut_lineage(rows.select(F.col(id_).alias("id"), "digest"))
-    bitmaps, n_bitmaps, groups = _groups(digests, bits_per_row, max_filter_mb)
+    bitmaps, n_bitmaps, groups = repeated_groups(digests, bits_per_row, max_filter_mb)
     rows = probe(rows, bitmaps, n_bitmaps)
     alone = rows.filter("not maybe_repeated").select(*names)
     grouped = rows.filter("maybe_repeated").join(groups, "digest", "left")
