@@ -83,10 +83,9 @@ class Encoder(dict):
         raw = pre_token.encode()
         # A pre-token that is a token itself needs no merges.
         ids = [self.whole[raw]] if raw in self.whole else self.model.encode("".join(map(BYTE_TO_CHAR.get, raw)))
-        if len(self) >= CACHED_PRE_TOKENS:
-            self.clear()
         found = np.asarray(ids, "<i4").tobytes()
-        self[pre_token] = found
+        if len(self) < CACHED_PRE_TOKENS:  # frequent pre-tokens come early
+            self[pre_token] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.llm import byte_bpe, exact_dedup, language_id, quality_rules, source_mix, token_files, warc_archive
+from metacohort.llm import byte_bpe, exact_dedup, language_id, quality_rules, repeated_passages, source_mix, token_files, warc_archive
 from metacohort.llm.common import read
 
 
@@ -63,3 +63,9 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages")
     captures = warc_archive.capture_histories(warc_archive.write_archives(pages), warc_archive.range_bounds(pages))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier in the corpus."""
+    cut = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

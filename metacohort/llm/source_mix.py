@@ -33,7 +33,7 @@ from metacohort.session import cut_lineage
 BLOCK = 128  # words in a block
 SHARD_SLOTS = 65536  # slots in an output shard, more if there would be over MOST_SHARDS
 MOST_SHARDS = 10000
-PACK_ROWS = 20000  # documents joined by one task
+PACK_ROWS = 2000  # documents joined by one task
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST = 2

@@ -94,15 +94,17 @@ class Words(dict):
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), kind
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         if word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2] != "İ":  # İ lower-cases to a letter and a mark
             found = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and (lower := word.lower()) != word and "Σ" not in word:
             found = self[lower]
+        elif word.isascii() and word.isalpha():
+            # One pre-token in its final form: only the merges are left to do.
+            found = np.array([token.id for token in self.tokenizer.model.tokenize(word)], self.kind).tobytes()
         else:
             found = np.asarray(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        self[word] = found
+        if len(self) < CACHED_WORDS:  # frequent words come early
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
