@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.llm import byte_bpe, exact_dedup, language_id, quality_rules, repeated_passages, source_mix, token_files, warc_archive
+from metacohort.llm import byte_bpe, exact_dedup, language_id, near_dedup, quality_rules, repeated_passages, source_mix, token_files, warc_archive
 from metacohort.llm.common import read
 
 
@@ -69,3 +69,8 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that stand earlier in the corpus."""
     cut = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of near-duplicate documents, and which document of each stays."""
+    return near_dedup.near_duplicates(read(spark, data_dir, "documents"))
