@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,3 +126,25 @@ def language_guesser(languages: dict[str, np.ndarray]):
         return {"lang_pred": names[best], "score": score}
 
     return guess
+
+
+def keep_known_languages(
+    docs: DataFrame, languages: dict[str, np.ndarray], least_score: float = 0.05, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """Drop documents of no known language and set the others' language to the prediction.
+
+    Dropped are texts without a letter and those whose cosine is at chance level with every language.
+    """
+    guess = language_guesser(languages)
+    text, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
+    rows = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                part = batch.slice(start, 64)
+                found = guess(part.column(text).to_pylist())
+                part = part.set_column(lang, part.schema.field(lang), pa.array(found["lang_pred"], pa.string()))
+                yield part.filter(pa.array((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least_score)))
+
+    return rows.mapInArrow(keep, rows.schema).toDF(*docs.columns)

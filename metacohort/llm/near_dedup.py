@@ -238,3 +238,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         )
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with one left of every component, all columns unchanged."""
+    names = [f"_{i}" for i in range(len(docs.columns))]
+    dropped = near_duplicates(docs, id_col, text_col).filter("not kept").select(F.col(id_col).alias("id")).distinct()
+    rows = docs.toDF(*names)
+    return rows.join(cut_lineage(dropped), rows[names[docs.columns.index(id_col)]] == F.col("id"), "left_anti").toDF(*docs.columns)
