@@ -55,10 +55,10 @@ def _mix(x: np.ndarray, k: int) -> np.ndarray:
 def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, start and length in bytes of every stretch of the joined documents.
 
-    Last comes whether the anchor stands twice in the stretch, which can then repeat a string itself.
+    Last come the hashes at every place.
     """
     none = np.zeros(0, np.int64)
-    nothing = none.astype(np.uint64), none.astype(np.uint64), none, none, none.astype(bool)
+    nothing = none.astype(np.uint64), none.astype(np.uint64), none, none, none.astype(np.uint64)
     if len(data) < LENGTH:
         return nothing
     grams, width = _BYTES[data], 1
@@ -89,11 +89,17 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     content = size.astype(np.uint64)
     for k in range(-(-(STRETCH + LENGTH - 1) // GRAM)):
         content = _mix(content, 9) + grams[begin + np.minimum(GRAM * k, size - GRAM)]
-    anchor, inside = low[begin], size - GRAM + 1
+    return low[begin], _mix(content, 10), begin, size, hashes
+
+
+def anchored_twice(hashes: np.ndarray, anchor: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the anchor stands twice in a stretch, which can then repeat a string itself."""
+    if not len(begin):
+        return np.zeros(0, bool)
+    inside = size - GRAM + 1
     offsets = np.cumsum(inside) - inside
     at = np.arange(inside.sum()) + np.repeat(begin - offsets, inside)
-    twice = np.add.reduceat((hashes[at] == np.repeat(anchor, inside)).astype(np.int32), offsets) > 1
-    return anchor, _mix(content, 10), begin, size, twice
+    return np.add.reduceat((hashes[at] == np.repeat(anchor, inside)).astype(np.int32), offsets) > 1
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -123,7 +129,8 @@ def _anchored(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, data, ends in _slices(batch):
-                anchor, content, begin, size, twice = stretches(data, ends)
+                anchor, content, begin, size, hashes = stretches(data, ends)
+                twice = anchored_twice(hashes, anchor, begin, size)
                 doc, start = _located(ids, ends, begin)
                 by = np.lexsort((start, doc, content))
                 again = np.zeros(len(by), bool)
@@ -141,7 +148,7 @@ def _anchored(docs: DataFrame) -> DataFrame:
 
 def _anchor_bitmaps(anchors: DataFrame) -> np.ndarray:
     """One bit per possible anchor hash, at most ``MOST_BITMAPS`` bitmaps; extra bits only cost time."""
-    n = max(1, min(MOST_BITMAPS, anchors.count() * 32 // BITMAP_BITS + 1))
+    n = max(1, min(MOST_BITMAPS, anchors.count() * 128 // BITMAP_BITS + 1))
     bits = F.shiftrightunsigned("anchor", 1)
     found = anchors.select((F.shiftright(bits, 15) % n).alias("no"), bits.bitwiseAND(BITMAP_BITS - 1).alias("bit")).groupBy("no").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
     out = np.zeros((n, BITMAP_BITS // 8), np.uint8)
@@ -158,19 +165,21 @@ def _edge_stretches(docs: DataFrame, bitmaps: np.ndarray) -> DataFrame:
         bitmaps = shared.value
         for batch in batches:
             for ids, data, ends in _slices(batch):
-                anchor, content, begin, size, _ = stretches(data, ends)
+                anchor, content, begin, size, hashes = stretches(data, ends)
                 bit = anchor >> np.uint64(1)
                 byte = bitmaps[(bit >> np.uint64(15)) % np.uint64(len(bitmaps)), (bit & np.uint64(BITMAP_BITS - 1)) >> np.uint64(3)]
                 wanted = np.flatnonzero(byte >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                doc, start = _located(ids, ends, begin[wanted])
-                by = np.lexsort((start, doc, content[wanted]))
+                doc, start = _located(ids, ends, begin)
+                by = np.lexsort((start[wanted], doc[wanted], content[wanted]))
                 kept = by[np.concatenate([[True], content[wanted][by[1:]] != content[wanted][by[:-1]]])] if len(by) else by
+                kept = wanted[kept]
+                twice = anchored_twice(hashes, anchor[kept], begin[kept], size[kept])
                 raw = data.tobytes()
-                texts = [raw[b : b + n] for b, n in zip(begin[wanted][kept].tolist(), size[wanted][kept].tolist())]
-                columns = [anchor[wanted][kept].view(np.int64), doc[kept], start[kept], pa.array(texts, pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc", "start", "bytes"])
+                texts = [raw[b : b + n] for b, n in zip(begin[kept].tolist(), size[kept].tolist())]
+                columns = [anchor[kept].view(np.int64), doc[kept], start[kept], pa.array(texts, pa.binary()), twice]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc", "start", "bytes", "twice"])
 
-    return docs.mapInArrow(find, "anchor long, doc long, start long, bytes binary")
+    return docs.mapInArrow(find, "anchor long, doc long, start long, bytes binary, twice boolean")
 
 
 def repeated_strings(texts: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,11 +192,10 @@ def repeated_strings(texts: list[bytes], doc: np.ndarray, start: np.ndarray) ->
     joined[-1] = 0
     order = suffix_array(joined)
     shared = common_prefixes(np.where(joined == 1, 0, joined), order)[order] >= LENGTH
-    group = np.cumsum(~shared)
+    member = shared | np.append(shared[1:], False)
+    group, order = np.cumsum(~shared)[member], order[member]
     text_no = np.searchsorted(ends, order, "right")
     place = start[text_no] + order - (ends - sizes - 1)[text_no]
-    member = shared | np.append(shared[1:], False)
-    group, text_no, place = group[member], text_no[member], place[member]
     by = np.lexsort((place, doc[text_no], group))
     group, owner, place = group[by], doc[text_no[by]], place[by]
     head = np.concatenate([[True], group[1:] != group[:-1]]) if len(by) else np.zeros(0, bool)
@@ -212,6 +220,11 @@ def _sorted_shards(edges: DataFrame) -> DataFrame:
         size = 0
 
         def found(rows: pd.DataFrame) -> pd.DataFrame:
+            # Later copies of a whole stretch are covered already.
+            rows = rows.sort_values(["doc", "start"]).drop_duplicates("bytes")
+            rows = rows[rows["anchor"].duplicated(keep=False) | rows["twice"]]
+            if not len(rows):
+                return pd.DataFrame({"doc": [], "start": [], "size": []}, dtype="int64")
             doc, start, length = repeated_strings(rows["bytes"].tolist(), rows["doc"].to_numpy(), rows["start"].to_numpy())
             return pd.DataFrame({"doc": doc, "start": start, "size": length})
 

@@ -46,17 +46,39 @@ def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, sizes: np.nd
     order[(order >= 0) & small[order]] = -1
     order[0] = n - 1
     # The same sweep from the right: mirror the places and the characters.
-    _sweep(order[::-1], len(sizes) - 1 - text, small, (n - ends)[::-1].copy())
+    _sweep(order[::-1], text.dtype.type(len(sizes) - 1) - text, small, (n - ends)[::-1].copy())
+    return order
+
+
+def _break_ties(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Order the suffixes where most numbers differ: ties go by the rank of what follows, ever further on."""
+    index = np.arange(len(text))
+    rank = (np.cumsum(sizes) - sizes)[text]
+    tied, step = np.flatnonzero(sizes[text] > 1), 1
+    while len(tied):
+        after = rank[tied + step]
+        by = np.lexsort((after, rank[tied]))
+        tied, after, old = tied[by], after[by], rank[tied[by]]
+        head = np.concatenate([[True], old[1:] != old[:-1]])
+        new = head | np.concatenate([[True], after[1:] != after[:-1]])
+        at = index[: len(tied)]
+        rank[tied] = old + np.maximum.accumulate(np.where(new, at, 0)) - np.maximum.accumulate(np.where(head, at, 0))
+        tied = tied[~new | np.append(~new[1:], False)]
+        step *= 2
+    order = np.empty(len(text), np.int64)
+    order[rank] = index
     return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of the suffixes of ``text`` in order. Its last number must be 0 and the only 0."""
     n, sizes = len(text), np.bincount(text)
-    if n == len(sizes) and sizes.max() == 1:
-        return np.argsort(text)
+    # numpy sorts 16-bit numbers by counting.
+    text = text.astype(np.int16 if len(sizes) < 2**15 else np.int32 if len(sizes) < 2**31 else np.int64)
+    if len(sizes) > n // 2:
+        return _break_ties(text, sizes)
     # A suffix is smaller than the next one if its first differing neighbour is larger.
-    rises = np.sign(np.diff(text, append=-1))
+    rises = np.sign(np.diff(text, append=text.dtype.type(-1)))
     at = np.where(rises != 0, np.arange(n), n - 1)
     small = rises[np.minimum.accumulate(at[::-1])[::-1]] > 0
     small[-1] = True
