@@ -6,7 +6,7 @@
    which two sketches differ tell how many samples differ, precise to about 0.01 at high similarity.
 3. Within a band, sketches give the likely links. First only a spanning forest of the likeliest ones is compared
    on full sets, so a group of thousands of copies does not become millions of pairs. Then every
-   likely link between groups still apart is compared.
+   likely link between groups still apart is compared inside its bucket.
 4. Links join documents to components.
 
 Equal sets count as one from the start. A bucket above ``PART`` sets is split into parts, and every pair of parts is compared
@@ -86,16 +86,16 @@ def _signatures(docs: DataFrame) -> DataFrame:
                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                     "bands": [next(keys) if len(s) else None for s in sets],
                     "sketch": [odd_sketch(s) if len(s) else None for s in sets],
-                })
+                }).assign(short_bands=lambda d: [None if b is None else b.astype(np.uint32).tobytes() for b in d["bands"]])
 
-    return docs.mapInPandas(sign, "id long, n long, digest binary, bands array<long>, sketch binary")
+    return docs.mapInPandas(sign, "id long, n long, digest binary, bands array<long>, sketch binary, short_bands binary")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
     """Members of every band bucket with two sets or more, with their sketches."""
-    bands = classes.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("bucket"))
+    bands = classes.select("id", F.posexplode("bands").alias("band", "value")).select("id", "band", F.xxhash64("band", "value").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = bands.join(sizes, "bucket").join(classes.select("id", "n", "sketch"), "id")
+    members = bands.join(sizes, "bucket").join(classes.select("id", "n", "sketch", "short_bands"), "id")
     parts = F.ceil(F.col("size") / PART)
     part = F.pmod(F.xxhash64("id"), parts)
     # Split buckets: each part meets every other one under the key of both.
@@ -103,15 +103,19 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return (
         members.withColumn("part", part).withColumn("other", other)
         .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("bucket"),
-                "id", "n", "sketch", "part", (F.col("part") == F.col("other")).alias("alone"), "size")
+                "id", "band", "n", "sketch", "short_bands", "part", (F.col("part") == F.col("other")).alias("alone"), "size")
     )
 
 
-def _likely(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows in one bucket but different groups whose sketches are close, and their similarity."""
+def _likely(rows: pd.DataFrame, once: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows in one bucket but different groups whose sketches are close, and their similarity.
+
+    With ``once``, a pair counts only in the first band that it shares.
+    """
     bucket, group, part, split = (rows[c].to_numpy() for c in ("bucket", "grouped", "part", "size"))
     n, sketch = rows["n"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
     alone = rows["alone"].to_numpy()
+    band, bands = rows["band"].to_numpy(), np.frombuffer(b"".join(rows["short_bands"]), np.uint32).reshape(len(rows), BANDS)
     found = []
     for step in range(1, len(rows)):
         same = bucket[:-step] == bucket[step:]
@@ -123,6 +127,9 @@ def _likely(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         small, large = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
         near = 100 * small >= SIMILARITY * large
         a, b = a[near], b[near]
+        if once:
+            first = (bands[a] == bands[b]).argmax(axis=1) == band[a]
+            a, b = a[first], b[first]
         value = similarity(np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64), n[a], n[b])
         near = value >= SIMILARITY / 100 - MARGIN
         found.append((a[near], b[near], value[near]))
@@ -148,42 +155,84 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, value: np.ndarray, count: int)
     return np.array(chosen, np.int64)
 
 
-def _candidates(buckets: DataFrame, every: bool) -> DataFrame:
-    """Pairs to compare: all likely links between groups, or a spanning forest of them in each bucket."""
-    placed = buckets.repartition("bucket").sortWithinPartitions("bucket", "id")
+def _by_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in order of ``bucket``, in parts that hold whole buckets."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = int(np.searchsorted(rows["bucket"].to_numpy(), rows["bucket"].iloc[-1])) if len(rows) else 0
+        if last:
+            yield rows.iloc[:last]
+        rest = rows.iloc[last:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _pairs(rows: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    ids = rows["id"].to_numpy()
+    return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}).drop_duplicates()
+
+
+def _placed(buckets: DataFrame) -> DataFrame:
+    return buckets.repartition("bucket").sortWithinPartitions("bucket", "id")
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b, value = _likely(rows)
-        if not every:
-            kept = spanning_forest(a, b, value, len(rows))
-            a, b = a[kept], b[kept]
-        ids = rows["id"].to_numpy()
-        return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}).drop_duplicates()
+
+def _likely_links(buckets: DataFrame) -> DataFrame:
+    """In each bucket, a spanning forest of the likely links, the likeliest first."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = int(np.searchsorted(rows["bucket"].to_numpy(), rows["bucket"].iloc[-1])) if len(rows) else 0
-            if last:
-                yield pairs(rows.iloc[:last])
-            rest = rows.iloc[last:]
-        if rest is not None and len(rest):
-            yield pairs(rest)
+        for rows in _by_bucket(batches):
+            a, b, value = _likely(rows)
+            kept = spanning_forest(a, b, value, len(rows))
+            yield _pairs(rows, a[kept], b[kept])
 
-    return placed.mapInPandas(find, "a long, b long").distinct()
+    return _placed(buckets).mapInPandas(find, "a long, b long").distinct()
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _links_between_groups(buckets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Compare every likely link between different groups on full sets, within the buckets.
+
+    Only members with such a link get their sets sent along; confirmed links alone come back.
+    """
+
+    def with_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _by_bucket(batches):
+            a, b, _ = _likely(rows, once=True)
+            yield rows.iloc[np.union1d(a, b)]
+
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _by_bucket(batches):
+            a, b, value = _likely(rows, once=True)
+            sets = [frozenset(s.tolist()) for s in rows["shingles"]]
+            true = np.array([similar(sets[x], sets[y]) for x, y in zip(a.tolist(), b.tolist())], bool)
+            a, b, value = a[true], b[true], value[true]
+            kept = spanning_forest(a, b, value, len(rows))
+            yield _pairs(rows, a[kept], b[kept])
+
+    members = cut_lineage(_placed(buckets).mapInPandas(with_links, buckets.schema))
+    sets = _full_sets(docs, members.select("id").distinct())
+    return cut_lineage(_placed(members.join(sets, "id")).mapInPandas(confirm, "a long, b long").distinct())
+
+
+def similar(a: frozenset, b: frozenset) -> bool:
+    shared = len(a & b)
+    return 100 * shared >= SIMILARITY * (len(a) + len(b) - shared)
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the documents in ``wanted``: ``id``, ``shingles``."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in slices(batch):
                 yield pd.DataFrame({"id": rows["id"], "shingles": [s.view(np.int64) for s in shingle_sets(rows["text"].tolist())]})
 
-    sets = cut_lineage(docs.join(wanted, "id", "left_semi").mapInPandas(build, "id long, shingles array<long>"))
+    return cut_lineage(docs.join(wanted, "id", "left_semi").mapInPandas(build, "id long, shingles array<long>"))
+
+
+def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     both = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -221,12 +270,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = distinct.select("digest", F.col("first").alias("id"))
     classes = signed.join(first, ["digest", "id"]).dropDuplicates(["digest"])
     buckets = cut_lineage(_buckets(classes))
-    links = _confirm(cut_lineage(_candidates(buckets.withColumn("grouped", F.col("id")), every=False)), source)
+    links = _confirm(cut_lineage(_likely_links(buckets.withColumn("grouped", F.col("id")))), source)
     groups = connected_components(links)
     apart = buckets.join(groups, "id", "left").withColumn("grouped", F.coalesce("component", "id")).drop("component")
     mixed = Window.partitionBy("bucket")
     apart = apart.withColumn("low", F.min("grouped").over(mixed)).withColumn("high", F.max("grouped").over(mixed)).filter("low != high").drop("low", "high")
-    more = _confirm(cut_lineage(_candidates(apart, every=True)), source)
+    more = _links_between_groups(apart, source)
     if more.limit(1).count():
         groups = connected_components(links.union(more))
     members = distinct.join(groups.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("found"))
