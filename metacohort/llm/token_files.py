@@ -13,20 +13,21 @@ table makes no documents.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.llm import files
+from metacohort.llm.byte_bpe import BYTE_TO_CHAR
 from metacohort.llm.common import pick, text_or_empty
 from metacohort.session import cut_lineage
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_600_000
 SAMPLE = 512  # set bits between two sampled positions
 
 
@@ -98,9 +99,10 @@ class Words(dict):
             found = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and (lower := word.lower()) != word and "Σ" not in word:
             found = self[lower]
-        elif word.isascii() and word.isalpha():
+        elif word.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
             # One pre-token in its final form: only the merges are left to do.
-            found = np.array([token.id for token in self.tokenizer.model.tokenize(word)], self.kind).tobytes()
+            in_bytes = word if word.isascii() else "".join(map(BYTE_TO_CHAR.get, word.encode()))
+            found = np.array([token.id for token in self.tokenizer.model.tokenize(in_bytes)], self.kind).tobytes()
         else:
             found = np.asarray(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
         if len(self) < CACHED_WORDS:  # frequent words come early
@@ -108,6 +110,8 @@ class Words(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if "Σ" not in text and "İ" not in text:
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -138,31 +142,58 @@ def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 2**16 else "<u4"
 
 
-def write_token_files(encoded: DataFrame, folder: str, kind: str) -> DataFrame:
+class _TokenFile:
+    """One token file in the making; ids go straight to the file."""
+
+    def __init__(self, folder: str, kind: str):
+        self.address, self.size = files.new_file(folder, ".tokens"), np.dtype(kind).itemsize
+        self.out, self.sizes, self.ids = files.write(self.address), [], []
+
+    def add(self, rows: pd.DataFrame) -> None:
+        for data in rows["ids"]:
+            self.out.write(data)
+        self.sizes.append(rows["ids"].map(len).to_numpy() // self.size)
+        self.ids.append(rows["id"].dropna().astype("int64").to_numpy())
+
+    def close(self) -> int:
+        known = np.concatenate(self.ids)
+        first = int(known[0]) if len(known) else 0
+        ends, names = EliasFano.of(np.cumsum(np.concatenate(self.sizes))), EliasFano.of(known - first)
+        blocks, n_ids = (ends.to_bytes(), names.to_bytes()), int(sum(map(np.sum, self.sizes)))
+        footer = [n_ids, ends.count, ends.width, len(blocks[0]), names.count, names.width, len(blocks[1]), first]
+        self.out.write(b"".join(blocks) + np.array(footer, "<i8").tobytes())
+        self.out.close()
+        return n_ids
+
+
+def range_starts(docs: DataFrame, id_col: str = "doc_id") -> list[int]:
+    """Ids that cut the documents into one range per shuffle partition, of about equal size."""
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [i / ranges for i in range(1, ranges)]
+    found = pick(docs, id=id_col).agg(F.percentile_approx(F.col("id").cast("long"), cuts or [0.5], 20 * ranges)).first()[0]
+    return sorted(set(found or []))
+
+
+def write_token_files(encoded: DataFrame, folder: str, kind: str, starts: list[int]) -> DataFrame:
     """Write documents in ascending id order, one file per range of ids; one row per file comes back."""
-    ordered = encoded.repartitionByRange("id").sortWithinPartitions("id", "ids")
+
+    def number(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.where(ids.isna(), -1, np.searchsorted(starts, ids.fillna(0).astype("int64"), "right")))
+
+    placed = encoded.withColumn("file_no", F.pandas_udf(number, "long")("id"))
+    ordered = placed.repartition("file_no").sortWithinPartitions("file_no", "id", "ids")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sizes, ids, address, out = [], [], files.new_file(folder, ".tokens"), None
+        file_no, file = None, None
         for batch in batches:
-            if not len(batch):
-                continue
-            out = out or files.write(address)
-            for data in batch["ids"]:
-                out.write(data)
-            sizes.append(batch["ids"].map(len).to_numpy() // np.dtype(kind).itemsize)
-            ids.append(batch["id"])
-        if not out:
-            return
-        known = pd.concat(ids).dropna().astype("int64").to_numpy()
-        first = int(known[0]) if len(known) else 0
-        ends, names = EliasFano.of(np.cumsum(np.concatenate(sizes))), EliasFano.of(known - first)
-        blocks = ends.to_bytes(), names.to_bytes()
-        n_ids = int(sum(map(np.sum, sizes)))
-        out.write(b"".join(blocks))
-        out.write(np.array([n_ids, ends.count, ends.width, len(blocks[0]), names.count, names.width, len(blocks[1]), first], "<i8").tobytes())
-        out.close()
-        yield pd.DataFrame({"file_no": [TaskContext.get().partitionId()], "file": [address], "n_ids": [n_ids]})
+            for no, rows in batch.groupby("file_no"):
+                if no != file_no:
+                    if file:
+                        yield pd.DataFrame({"file_no": [file_no], "file": [file.address], "n_ids": [file.close()]})
+                    file_no, file = no, _TokenFile(folder, kind)
+                file.add(rows)
+        if file:
+            yield pd.DataFrame({"file_no": [file_no], "file": [file.address], "n_ids": [file.close()]})
 
     return cut_lineage(ordered.mapInPandas(write, "file_no long, file string, n_ids long"))
 
@@ -200,5 +231,6 @@ def token_file_index(
     from tokenizers import Tokenizer
 
     kind = id_type(Tokenizer.from_file(tokenizer_file).get_vocab_size())
-    encoded = cut_lineage(encode_documents(docs, tokenizer_file, end_id, id_col, text_col))
-    return read_token_files(write_token_files(encoded, files.new_folder(docs.sparkSession, "token-files"), kind), kind, id_col)
+    encoded = encode_documents(docs, tokenizer_file, end_id, id_col, text_col)
+    folder = files.new_folder(docs.sparkSession, "token-files")
+    return read_token_files(write_token_files(encoded, folder, kind, range_starts(docs, id_col)), kind, id_col)
