@@ -158,11 +158,8 @@ def write_sample_profiles(merged: DataFrame, path: str, flat_names: bool = True)
         name_partition_files(merged.sparkSession, path, lambda v: f"{v['run_accession']}_profile.txt")
 
 
-def run_values(df: DataFrame, column: str = "run_accession", limit: int = 10_000) -> list[str]:
-    """Sorted distinct run ids for use as pivot columns; refuses more columns than ``limit``."""
-    n = df.select(column).distinct().count()
-    if n > limit:
-        raise ValueError(f"{n} distinct values are too many columns for a wide table (limit {limit})")
+def run_values(df: DataFrame, column: str = "run_accession") -> list[str]:
+    """Sorted distinct run ids for use as pivot columns."""
     return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]
 
 

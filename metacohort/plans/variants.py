@@ -42,7 +42,7 @@ def ingest_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     subset = cut_lineage(variants.variant_subset(_raw(spark, data_dir)))
-    subset.coalesce(1).write.mode("overwrite").option("header", True).csv(job_path(spark, "variant_subset", data_dir, "csv"))
+    subset.drop("row_id").coalesce(1).write.mode("overwrite").option("header", True).csv(job_path(spark, "variant_subset", data_dir, "csv"))
     return subset
 
 

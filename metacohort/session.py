@@ -31,7 +31,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        # Spark reports this session's own folder inside the one that was set.
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster job needs a shared folder for checkpoints"
@@ -70,10 +71,11 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition a small input over all cores before a step that multiplies its rows.
 
     Adaptive execution sizes partitions by input bytes, so a 1 MB table of sequences would
-    otherwise be expanded into millions of k-mers or codons by a single task. An explicit
-    partition count is kept as is.
+    otherwise be expanded into millions of k-mers or codons by a single task. The count is the
+    session's number of shuffle partitions or twice the cores, whichever is larger.
     """
-    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 8)
+    spark = df.sparkSession
+    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
     return df.repartition(n, *cols)
 
 

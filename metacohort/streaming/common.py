@@ -22,11 +22,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table: ``file_glob`` selects them inside ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream one table: ``file_glob`` selects files, or folders of part files, inside ``folder``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may match a single file too.
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob[:-1]}[{file_glob[-1]}]")
 
 
 def run_to_table(stream: DataFrame, table_root: str, checkpoint: str, output_mode: str,

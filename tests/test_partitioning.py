@@ -24,9 +24,13 @@ def test_ensure_parallel_only_respreads_few_splits(spark):
     assert ensure_parallel(many) is many
 
 
-def test_spread_keeps_an_explicit_partition_count(spark):
-    df = spread(spark.range(100), "id")
-    assert df.rdd.getNumPartitions() == max(2 * spark.sparkContext.defaultParallelism, 8)
+def test_spread_keeps_at_least_the_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        assert spread(spark.range(100), "id").rdd.getNumPartitions() >= 60
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_broadcast_only_under_the_counted_limit(spark):
