@@ -121,6 +121,17 @@ def significant_species(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.significant_species(species_linear_model(spark, data_dir))
 
 
+def abundance_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additive model on abundance itself, to set beside the one on its logarithm."""
+    return stats.linear_model_terms(spark, stats.fit_additive_model(species_table(spark, data_dir), "abundance"))
+
+
+def significant_species_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and standard deviation per disease group of the significant species."""
+    found = significant_species(spark, data_dir).select("species")
+    return abundance.species_group_means(species_table(spark, data_dir).join(found, "species", "left_semi"))
+
+
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.model_summary(spark, stats.fit_additive_model(species_table(spark, data_dir)))
 
