@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,23 +93,28 @@ class Words(dict):
         super().__init__()
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), kind
+        self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), np.dtype(kind).char
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2] != "İ":  # İ lower-cases to a letter and a mark
+        if word.isascii() and word.isalpha() and word.islower():
+            found = self._merged(word)
+        elif word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2] != "İ":  # İ lower-cases to a letter and a mark
             found = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and (lower := word.lower()) != word and "Σ" not in word:
             found = self[lower]
         elif word.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
-            # One pre-token in its final form: only the merges are left to do.
-            in_bytes = word if word.isascii() else "".join(map(BYTE_TO_CHAR.get, word.encode()))
-            found = np.array([token.id for token in self.tokenizer.model.tokenize(in_bytes)], self.kind).tobytes()
+            found = self._merged("".join(map(BYTE_TO_CHAR.get, word.encode())))
         else:
-            found = np.asarray(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+            found = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) < CACHED_WORDS:  # frequent words come early
             self[word] = found
         return found
 
+    def _merged(self, word: str) -> bytes:
+        """Ids of one pre-token in its final form, where only the merges are left to do."""
+        return array(self.kind, [token.id for token in self.merge(word)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         if "Σ" not in text and "İ" not in text:
             text = text.lower()
