@@ -249,7 +249,7 @@ def read_distributions(reads: DataFrame) -> DataFrame:
 def sequence_counts(reads: DataFrame) -> DataFrame:
     """Reads per run and exact sequence, with the run's read total."""
     counts = reads.groupBy("run_accession", "seq").agg(F.count(F.lit(1)).alias("count"))
-    totals = reads.groupBy("run_accession").agg(F.count(F.lit(1)).alias("run_reads"))
+    totals = counts.groupBy("run_accession").agg(F.sum("count").alias("run_reads"))
     return counts.join(totals, "run_accession")
 
 

@@ -13,8 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metacohort.session import cut_lineage
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -69,8 +67,7 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame,
     if version is not None and version in committed_versions(spark, root):
         return spark.read.parquet(version_path(root, version))
     current = read_current(spark, root, updates.schema)
-    merged = cut_lineage(merge(current, updates))
-    v = commit(spark, root, merged, version)
+    v = commit(spark, root, merge(current, updates), version)
     return spark.read.parquet(version_path(root, v))
 
 
