@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import struct
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ _PLAIN = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *ran
 BYTE_TO_CHAR = {b: chr(b) for b in _PLAIN}
 BYTE_TO_CHAR |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in BYTE_TO_CHAR)}
 
-CACHED_PRE_TOKENS = 600_000
+CACHED_PRE_TOKENS = 300_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -73,7 +75,7 @@ def build_model(tokens: list[bytes]) -> bytes:
 class Encoder(dict):
     """Pre-token -> its ids as little-endian int32 bytes, filled on first use."""
 
-    def __init__(self, tokens: list[bytes], model: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: tuple[bytes, ...], model: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.whole = {token: rank for rank, token in enumerate(tokens)}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -92,15 +94,21 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.split(text)))
 
 
+@lru_cache(1)
+def worker_encoder(run: str, tokens: tuple[bytes, ...], model: bytes) -> Encoder:
+    """The encoder of this Python worker, which keeps its pre-tokens through all tasks of one run."""
+    return Encoder(tokens, model)
+
+
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every document: ``id``, ``ids`` (array of int). No shuffle."""
     spark = docs.sparkSession
-    tokens = read_ranks(rank_file)
-    shared = spark.sparkContext.broadcast((tokens, build_model(tokens)))
+    tokens, run = read_ranks(rank_file), uuid.uuid4().hex
+    shared = spark.sparkContext.broadcast((tuple(tokens), build_model(tokens)))
     source = pick(docs, id=id_col, text=text_col).select("id", text_or_empty().alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = worker_encoder(run, *shared.value)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)

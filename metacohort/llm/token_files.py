@@ -14,9 +14,11 @@ table makes no documents.
 from __future__ import annotations
 
 import unicodedata
+import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from metacohort.llm.byte_bpe import BYTE_TO_CHAR
 from metacohort.llm.common import pick, text_or_empty
 from metacohort.session import cut_lineage
 
-CACHED_WORDS = 1_600_000
+CACHED_WORDS = 400_000
 SAMPLE = 512  # set bits between two sampled positions
 
 
@@ -121,6 +123,12 @@ class Words(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(1)
+def worker_words(run: str, tokenizer: str, kind: str) -> Words:
+    """The words this Python worker has met in all its tasks of one run."""
+    return Words(tokenizer, kind)
+
+
 def encode_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -133,11 +141,11 @@ def encode_documents(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     kind = id_type(tokenizer.get_vocab_size())
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    end = np.array([end_id], kind).tobytes()
+    run, end = uuid.uuid4().hex, np.array([end_id], kind).tobytes()
     source = pick(docs, id=id_col, text=text_col).select("id", text_or_empty().alias("text"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Words(shared.value, kind)
+        words = worker_words(run, shared.value, kind)
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "ids": [words.encode(text) + end for text in batch["text"]]})
 
@@ -227,7 +235,8 @@ def read_token_files(written: DataFrame, kind: str, id_col: str = "doc_id") -> D
                     "start": starts + start, "n_tokens": ends - starts, "ids_crc32": crc,
                 })
 
-    return listed.repartition(F.col("file")).mapInPandas(documents, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long")
+    # A stated number keeps adaptive execution from giving this short list to one task.
+    return listed.repartition(max(1, written.count()), "file").mapInPandas(documents, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(

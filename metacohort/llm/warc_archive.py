@@ -217,5 +217,6 @@ def capture_histories(archives: DataFrame, bounds: list[tuple]) -> DataFrame:
         return merged
 
     schema = ", ".join(f"{name} {kind}" for name, kind in ENTRY.items())
-    listed = archives.repartition(F.col("archive")).mapInPandas(runs, "range_no int, entries binary")
+    # A stated number keeps adaptive execution from giving this short list to one task.
+    listed = archives.repartition(max(1, archives.count()), "archive").mapInPandas(runs, "range_no int, entries binary")
     return listed.groupBy("range_no").applyInPandas(merge, schema)
