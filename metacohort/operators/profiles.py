@@ -171,8 +171,11 @@ def pivot_wide(long: DataFrame, index: list[str], column: str, value: str, value
 
 
 def write_abundance_table(wide: DataFrame, path: str) -> None:
-    """Write the wide clade-by-run table as one tab-separated file with a header."""
-    wide.coalesce(1).write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
+    """Write the wide clade-by-run table as tab-separated files, each with the header.
+
+    A small table makes one file; a large one is written by many tasks.
+    """
+    wide.write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
 
 
 def melt_abundance(wide: DataFrame, suffix: str = "_profile") -> DataFrame:

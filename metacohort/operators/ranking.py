@@ -14,6 +14,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def rank_in_buckets(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], bucket: Column) -> DataFrame:
+    """Add ``_rank_bucket`` and ``_local_rank``, the 1-based row number within the group's bucket.
+
+    ``bucket`` must be non-decreasing in the ordering (e.g. ``read_idx div 2^20`` or the top
+    bits of a hash), so that every row of an earlier bucket sorts before every row of a later one.
+    """
+    window = Window.partitionBy(*group_cols, "_rank_bucket").orderBy(*order_cols)
+    return df.withColumn("_rank_bucket", bucket).withColumn("_local_rank", F.row_number().over(window))
+
+
+def rank_over_buckets(local: DataFrame, group_cols: Sequence[str], rank_col: str = "rank") -> DataFrame:
+    """Turn the ranks of :func:`rank_in_buckets` into ``rank_col``, the row number within the whole group.
+
+    ``local`` is read twice: once to count the buckets and once for its rows.
+    """
+    keys = [*group_cols, "_rank_bucket"]
+    before = Window.partitionBy(*group_cols).orderBy("_rank_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = local.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = local.join(offsets, keys).withColumn(rank_col, (F.col("_offset") + F.col("_local_rank")).cast("long"))
+    return ranked.drop("_rank_bucket", "_local_rank", "_offset")
+
+
 def rank_in_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -23,26 +46,10 @@ def rank_in_groups(
 ) -> DataFrame:
     """Add ``rank_col`` = 1-based row number within ``group_cols`` ordered by ``order_cols``.
 
-    ``bucket`` must be non-decreasing in the ordering (e.g. ``read_idx div 2^20`` or the top
-    bits of a hash), so that every row of an earlier bucket sorts before every row of a later one.
+    For ``bucket`` see :func:`rank_in_buckets`. The plan of ``df`` runs twice; where that is
+    costly, write the ranks within buckets before :func:`rank_over_buckets`.
     """
-    b = "_rank_bucket"
-    keyed = df.withColumn(b, bucket)
-    local = keyed.withColumn(
-        "_local_rank", F.row_number().over(Window.partitionBy(*group_cols, b).orderBy(*order_cols))
-    )
-    before = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        keyed.groupBy(*group_cols, b)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .drop("_n")
-    )
-    return (
-        local.join(offsets, on=[*group_cols, b], how="inner")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_local_rank")).cast("long"))
-        .drop(b, "_local_rank", "_offset")
-    )
+    return rank_over_buckets(rank_in_buckets(df, group_cols, order_cols, bucket), group_cols, rank_col)
 
 
 def hash_order_key(seed: int | str, *cols: str) -> Column:

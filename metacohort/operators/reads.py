@@ -14,7 +14,8 @@ from metacohort.functions.sequence import (
     ADAPTER, canonical, count_of, is_valid_bases, phred_at_least, phred_below, phred_sum,
     phred_values, strip_low_quality_tail, windows,
 )
-from metacohort.operators.ranking import rank_in_groups
+from metacohort.operators.ranking import rank_in_buckets, rank_over_buckets
+from metacohort.session import cut_lineage
 from metacohort.sources.layout import name_partition_files
 
 READ_KEY = ["run_accession", "read_idx"]
@@ -141,10 +142,12 @@ def trim_reads(reads: DataFrame, adapter: str = ADAPTER, min_q: int = 15) -> Dat
 def assign_chunks(reads: DataFrame, reads_per_chunk: int = 1_000_000) -> DataFrame:
     """``chunk_idx = (rank - 1) div reads_per_chunk`` with rank by ``read_idx`` within the run.
 
-    Ranks come from :func:`rank_in_groups` over blocks of 2^20 consecutive indices, so a run
-    holding a large share of all reads is ranked by many tasks.
+    Reads are ranked within blocks of 2^20 consecutive indices, so a run holding a large share
+    of all reads is ranked by many tasks. They are written once with these ranks, and the blocks
+    are counted from the written table. Pass only the columns that are needed.
     """
-    ranked = rank_in_groups(reads, ["run_accession"], ["read_idx"], F.shiftright(F.col("read_idx"), 20), "_rank")
+    blocks = rank_in_buckets(reads, ["run_accession"], ["read_idx"], F.shiftright(F.col("read_idx"), 20))
+    ranked = rank_over_buckets(cut_lineage(blocks), ["run_accession"], "_rank")
     return ranked.withColumn("chunk_idx", ((F.col("_rank") - 1) / reads_per_chunk).cast("int")).drop("_rank")
 
 

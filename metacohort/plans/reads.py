@@ -71,7 +71,9 @@ def trim_and_filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_000_000) -> DataFrame:
-    chunked = cut_lineage(ops.assign_chunks(ops.valid_reads(_raw(spark, data_dir), require_header=False), reads_per_chunk))
+    """Number every run's valid reads in chunks and write one FASTQ file per chunk."""
+    reads = ops.valid_reads(_raw(spark, data_dir), require_header=False)
+    chunked = ops.assign_chunks(reads.select("run_accession", "read_idx", "header", "seq", "qual"), reads_per_chunk)
     ops.write_fastq_chunks(chunked, job_path(spark, "chunk_reads", data_dir, "fastq"))
     chunked.groupBy("run_accession").agg(F.count_distinct("chunk_idx").alias("chunks")).write.mode("overwrite").parquet(
         job_path(spark, "chunk_reads", data_dir, "chunk_counts"))
@@ -112,9 +114,9 @@ def profile_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     One de-duplication serves both rules: chunks are numbered over valid records, and the
     records that also pass the ingestion header rule are profiled.
     """
-    chunked = ops.assign_chunks(ops.valid_reads(_raw(spark, data_dir), require_header=False))
-    reads = ensure_parallel(cut_lineage(
-        chunked.filter(F.col("header").startswith("@")).select("run_accession", "chunk_idx", "read_idx", "seq")))
+    valid = ops.valid_reads(_raw(spark, data_dir), require_header=False)
+    chunked = ops.assign_chunks(valid.select("run_accession", "read_idx", "seq", F.col("header").startswith("@").alias("ingested")))
+    reads = ensure_parallel(cut_lineage(chunked.filter("ingested").drop("ingested")))
     return taxa.profile_taxa(reads, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir))
 
 
@@ -129,7 +131,8 @@ def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_0
     Writes the cleaned reads, the per-chunk profiles and the per-run profiles.
     """
     trimmed = ops.trim_reads(ops.valid_reads(_raw(spark, data_dir), require_header=False))
-    kept = ensure_parallel(cut_lineage(ops.assign_chunks(trimmed.filter("keep").drop("keep"), reads_per_chunk)))
+    kept = trimmed.filter("keep").select("run_accession", "read_idx", "seq", "qual")
+    kept = ensure_parallel(cut_lineage(ops.assign_chunks(kept, reads_per_chunk)))
     kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").write.mode("overwrite").partitionBy(
         "run_accession").parquet(job_path(spark, "profile_reads", data_dir, "clean_reads"))
     per_chunk = cut_lineage(taxa.profile_taxa(kept, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir)))

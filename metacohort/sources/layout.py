@@ -3,13 +3,14 @@
 Spark writes ``<root>/k1=v1/k2=v2/part-*``. When each partition holds exactly one part file
 (the writers repartition by the partition columns), the file can be renamed to a name built
 from the partition values, e.g. ``<run>_chunk_<i>.fastq.gz``. Renames are metadata operations
-on the driver, one per output file; the emptied partition folders, made by the same write, are
+on the driver, one per output file and many at a time; the emptied partition folders, made by the same write, are
 removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -33,13 +34,17 @@ def name_partition_files(spark: SparkSession, root: str, name: Callable[[dict[st
     targets = [name(values) for _, values in moves]
     if len(set(targets)) != len(targets):
         raise ValueError("several part files map to one name; repartition by the partition columns first")
-    out = []
-    emptied = set()
-    for (path, _), target in zip(moves, targets):
-        dst = jvm.org.apache.hadoop.fs.Path(base, target)
-        fs.rename(path, dst)
-        out.append(dst.toString())
-        emptied.add(path.getParent())
+
+    def move(path, target: str) -> str:
+        named = jvm.org.apache.hadoop.fs.Path(base, target)
+        if not fs.rename(path, named):
+            raise OSError(f"{path.toString()} could not be renamed to {target}")
+        return named.toString()
+
+    # Stores that copy a file to rename it take a while for each.
+    with ThreadPoolExecutor(32) as pool:
+        out = list(pool.map(move, [path for path, _ in moves], targets))
+    emptied = {path.getParent() for path, _ in moves}
     for folder in sorted(emptied, key=lambda p: -len(p.toString())):
         while folder is not None and folder.toString().rstrip("/") != base_uri:
             if fs.listStatus(folder):
