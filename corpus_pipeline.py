@@ -27,8 +27,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of every component of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one of every component of near duplicates, linked from a similarity of 80 per cent."""
+    return near_dedup.drop_near_duplicates(docs, least=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

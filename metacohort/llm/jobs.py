@@ -73,4 +73,4 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of near-duplicate documents, and which document of each stays."""
-    return near_dedup.near_duplicates(read(spark, data_dir, "documents"))
+    return near_dedup.near_duplicates(read(spark, data_dir, "documents"), least=85)

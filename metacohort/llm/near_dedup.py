@@ -1,7 +1,7 @@
 """Near-duplicate documents: MinHash bands, odd sketches, and links confirmed on full shingle sets.
 
-1. Every distinct shingle set gets 125 MinHash values in 25 bands of 5. Sets at the threshold share
-   a band with probability 1 - 4e-7.
+1. Every distinct shingle set gets 125 MinHash values in 25 bands of 5. Sets with a similarity of 0.85 share
+   a band with probability 1 - 4e-7, sets with 0.80 with probability 1 - 5e-5.
 2. It also gets an odd sketch: up to 1024 sampled minima are folded into 2048 parity bits. The bits in
    which two sketches differ tell how many samples differ, precise to about 0.01 at high similarity.
 3. Within a band, sketches give the likely links. First only a spanning forest of the likeliest ones is compared
@@ -28,7 +28,7 @@ from metacohort.llm.common import pick
 from metacohort.llm.shingles import mix, shingle_sets
 from metacohort.session import cut_lineage
 
-SIMILARITY = 85  # per cent
+SIMILARITY = 85  # per cent, unless the caller asks for another
 BANDS, ROWS = 25, 5
 BINS, BITS = 1024, 2048
 MARGIN = 0.05  # how far below the threshold an estimate may lie
@@ -66,12 +66,12 @@ def odd_sketch(values: np.ndarray) -> bytes:
     return np.packbits(parity.astype(np.uint8)).tobytes()
 
 
-def similarity(differing: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Estimated similarity of two sets from the number of bits in which their sketches differ."""
+def similarity(differing: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, least: int) -> np.ndarray:
+    """Estimated similarity of two sets from the number of bits in which their sketches differ, most precise near ``least``."""
     samples = lambda n: BINS * -np.expm1(-n / BINS)
     changed = -BITS / 2 * np.log(np.maximum(1 - 2 * differing / BITS, 1e-3))
     shared = (samples(n_a) + samples(n_b) - changed) / 2
-    return shared / samples((n_a + n_b) / (1 + SIMILARITY / 100))
+    return shared / samples((n_a + n_b) / (1 + least / 100))
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _buckets(classes: DataFrame) -> DataFrame:
     )
 
 
-def _likely(rows: pd.DataFrame, once: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _likely(rows: pd.DataFrame, least: int, once: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows in one bucket but different groups whose sketches are close, and their similarity.
 
     With ``once``, a pair counts only in the first band that it shares.
@@ -125,13 +125,13 @@ def _likely(rows: pd.DataFrame, once: bool = False) -> tuple[np.ndarray, np.ndar
         a = np.flatnonzero(same & (group[:-step] != group[step:]) & ((split[:-step] <= PART) | (part[:-step] != part[step:]) | alone[:-step]))
         b = a + step
         small, large = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
-        near = 100 * small >= SIMILARITY * large
+        near = 100 * small >= least * large
         a, b = a[near], b[near]
         if once:
             first = (bands[a] == bands[b]).argmax(axis=1) == band[a]
             a, b = a[first], b[first]
-        value = similarity(np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64), n[a], n[b])
-        near = value >= SIMILARITY / 100 - MARGIN
+        value = similarity(np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64), n[a], n[b], least)
+        near = value >= least / 100 - MARGIN
         found.append((a[near], b[near], value[near]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
@@ -177,19 +177,19 @@ def _placed(buckets: DataFrame) -> DataFrame:
     return buckets.repartition("bucket").sortWithinPartitions("bucket", "id")
 
 
-def _likely_links(buckets: DataFrame) -> DataFrame:
+def _likely_links(buckets: DataFrame, least: int) -> DataFrame:
     """In each bucket, a spanning forest of the likely links, the likeliest first."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _by_bucket(batches):
-            a, b, value = _likely(rows)
+            a, b, value = _likely(rows, least)
             kept = spanning_forest(a, b, value, len(rows))
             yield _pairs(rows, a[kept], b[kept])
 
     return _placed(buckets).mapInPandas(find, "a long, b long").distinct()
 
 
-def _links_between_groups(buckets: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_between_groups(buckets: DataFrame, docs: DataFrame, least: int) -> DataFrame:
     """Compare every likely link between different groups on full sets, within the buckets.
 
     Only members with such a link get their sets sent along; confirmed links alone come back.
@@ -197,14 +197,14 @@ def _links_between_groups(buckets: DataFrame, docs: DataFrame) -> DataFrame:
 
     def with_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _by_bucket(batches):
-            a, b, _ = _likely(rows, once=True)
+            a, b, _ = _likely(rows, least, once=True)
             yield rows.iloc[np.union1d(a, b)]
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _by_bucket(batches):
-            a, b, value = _likely(rows, once=True)
+            a, b, value = _likely(rows, least, once=True)
             sets = [frozenset(s.tolist()) for s in rows["shingles"]]
-            true = np.array([similar(sets[x], sets[y]) for x, y in zip(a.tolist(), b.tolist())], bool)
+            true = np.array([similar(sets[x], sets[y], least) for x, y in zip(a.tolist(), b.tolist())], bool)
             a, b, value = a[true], b[true], value[true]
             kept = spanning_forest(a, b, value, len(rows))
             yield _pairs(rows, a[kept], b[kept])
@@ -214,9 +214,9 @@ def _links_between_groups(buckets: DataFrame, docs: DataFrame) -> DataFrame:
     return cut_lineage(_placed(members.join(sets, "id")).mapInPandas(confirm, "a long, b long").distinct())
 
 
-def similar(a: frozenset, b: frozenset) -> bool:
+def similar(a: frozenset, b: frozenset, least: int) -> bool:
     shared = len(a & b)
-    return 100 * shared >= SIMILARITY * (len(a) + len(b) - shared)
+    return 100 * shared >= least * (len(a) + len(b) - shared)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return cut_lineage(docs.join(wanted, "id", "left_semi").mapInPandas(build, "id long, shingles array<long>"))
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, docs: DataFrame, least: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     both = (
@@ -238,7 +238,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
     )
-    return cut_lineage(both.filter(f"100 * shared >= {SIMILARITY} * (n_a + n_b - shared)").select("a", "b").distinct())
+    return cut_lineage(both.filter(f"100 * shared >= {least} * (n_a + n_b - shared)").select("a", "b").distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -258,8 +258,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document's component of near duplicates.
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = SIMILARITY) -> DataFrame:
+    """Every document's component of near duplicates: documents linked by a similarity of ``least`` per cent or more.
 
     Columns: ``<id_col>``, ``n_shingles``, ``component_id`` (its smallest id), ``kept`` (this is that document).
     """
@@ -270,12 +270,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = distinct.select("digest", F.col("first").alias("id"))
     classes = signed.join(first, ["digest", "id"]).dropDuplicates(["digest"])
     buckets = cut_lineage(_buckets(classes))
-    links = _confirm(cut_lineage(_likely_links(buckets.withColumn("grouped", F.col("id")))), source)
+    links = _confirm(cut_lineage(_likely_links(buckets.withColumn("grouped", F.col("id")), least)), source, least)
     groups = connected_components(links)
     apart = buckets.join(groups, "id", "left").withColumn("grouped", F.coalesce("component", "id")).drop("component")
     mixed = Window.partitionBy("bucket")
     apart = apart.withColumn("low", F.min("grouped").over(mixed)).withColumn("high", F.max("grouped").over(mixed)).filter("low != high").drop("low", "high")
-    more = _links_between_groups(apart, source)
+    more = _links_between_groups(apart, source, least)
     if more.limit(1).count():
         groups = connected_components(links.union(more))
     members = distinct.join(groups.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("found"))
@@ -289,9 +289,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = SIMILARITY) -> DataFrame:
     """The documents with one left of every component, all columns unchanged."""
     names = [f"_{i}" for i in range(len(docs.columns))]
-    dropped = near_duplicates(docs, id_col, text_col).filter("not kept").select(F.col(id_col).alias("id")).distinct()
+    dropped = near_duplicates(docs, id_col, text_col, least).filter("not kept").select(F.col(id_col).alias("id")).distinct()
     rows = docs.toDF(*names)
     return rows.join(cut_lineage(dropped), rows[names[docs.columns.index(id_col)]] == F.col("id"), "left_anti").toDF(*docs.columns)

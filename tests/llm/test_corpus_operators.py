@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from metacohort.llm import (
@@ -148,6 +149,16 @@ def test_near_duplicates(spark, docs, empty):
     assert near_dedup.drop_near_duplicates(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_documents_just_above_four_fifths(spark):
+    words = prose(8, 400).split()
+    edited = [f"edit{i}" if i % 50 == 25 else word for i, word in enumerate(words)]
+    first, second = ({tuple(text[i : i + 5]) for i in range(396)} for text in (words, edited))
+    assert 0.80 < len(first & second) / len(first | second) < 0.85
+    table = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [0]
+    assert near_dedup.drop_near_duplicates(table, least=85).count() == 2
+
+
 def test_suffix_array_and_prefixes():
     random = np.random.default_rng(4)
     for _ in range(300):
