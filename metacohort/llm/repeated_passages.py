@@ -14,9 +14,10 @@ have equal anchors. Neighbouring strings with one anchor form a stretch.
    are equal strings, and all but the earliest are covered.
 3. The covered ranges are joined to the texts and cut out.
 
-A null text counts as empty. Texts under ``LENGTH`` bytes stay whole. Rows that share an id are judged
-as one position, so a repeated row is not removed for the sake of its twin. A null id sorts last. Other columns are
-ignored. Content hashes have 64 bits.
+A null text counts as empty. Texts under ``LENGTH`` bytes stay whole. Rows that share an id and the text are judged
+as one position, so a repeated row is not removed for the sake of its twin. Different texts under one id are
+documents of their own, in the order of their hashes. So is every row without an id; those come last. Other
+columns are ignored. Content hashes have 64 bits.
 """
 
 from __future__ import annotations
@@ -103,13 +104,13 @@ def anchored_twice(hashes: np.ndarray, anchor: np.ndarray, begin: np.ndarray, si
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, joined bytes and document ends of parts of a batch of (id, text as binary)."""
-    ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+    """Keys (documents and their parts), joined bytes and document ends of parts of a batch of (doc, part, text as binary)."""
+    keys, texts = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1)]), batch.column(2)
     sizes = np.array([len(text) for text in texts.to_pylist()]) if len(texts) else np.zeros(0, int)
     part = np.cumsum(sizes) // SLICE_BYTES
     for start, stop in zip(*_runs(part)):
         data = np.frombuffer(b"".join(texts.slice(start, stop - start).to_pylist()), np.uint8)
-        yield ids[start:stop], data, np.cumsum(sizes[start:stop])
+        yield keys[:, start:stop], data, np.cumsum(sizes[start:stop])
 
 
 def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
@@ -118,9 +119,19 @@ def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
     return bounds[:-1], bounds[1:]
 
 
-def _located(ids: np.ndarray, ends: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    doc = np.searchsorted(ends, begin, "right")
-    return ids[doc], begin - np.concatenate([[0], ends[:-1]])[doc]
+def _located(keys: np.ndarray, ends: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, its part and start of every place, and one number that sorts like the three."""
+    row = np.searchsorted(ends, begin, "right")
+    start = begin - np.concatenate([[0], ends[:-1]])[row]
+    return keys[0, row], keys[1, row], start, _ranks(*keys)[row] * (int(ends[-1]) + 1) + start
+
+
+def _ranks(doc: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Numbers from 0 in the order of ``doc`` and ``part``, equal for equal pairs."""
+    by = np.lexsort((part, doc))
+    ranks = np.zeros(len(by), np.int64)
+    ranks[by[1:]] = np.cumsum((doc[by[1:]] != doc[by[:-1]]) | (part[by[1:]] != part[by[:-1]]))
+    return ranks
 
 
 def _anchored(docs: DataFrame) -> DataFrame:
@@ -128,22 +139,22 @@ def _anchored(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, data, ends in _slices(batch):
+            for keys, data, ends in _slices(batch):
                 anchor, content, begin, size, hashes = stretches(data, ends)
                 twice = anchored_twice(hashes, anchor, begin, size)
-                doc, start = _located(ids, ends, begin)
-                by = np.lexsort((start, doc, content))
+                doc, part, start, place = _located(keys, ends, begin)
+                by = np.lexsort((place, content))
                 again = np.zeros(len(by), bool)
                 again[by[1:]] = content[by[1:]] == content[by[:-1]]
-                # An equal row of the same id and place is not an earlier one.
+                # An equal row of the same document and place is not an earlier one.
                 twin = np.zeros(len(by), bool)
-                twin[by[1:]] = again[by[1:]] & (doc[by[1:]] == doc[by[:-1]]) & (start[by[1:]] == start[by[:-1]])
+                twin[by[1:]] = again[by[1:]] & (place[by[1:]] == place[by[:-1]])
                 # Covered rows need no partner; their place spreads them over the tasks.
                 key = np.where(again & ~twin, _mix(begin.astype(np.uint64), 11), anchor).view(np.int64)
-                columns = [key, content.view(np.int64), doc, start, size.astype(np.int32), again & ~twin, twice]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "doc", "start", "size", "covered", "twice"])
+                columns = [key, content.view(np.int64), doc, part, start, size.astype(np.int32), again & ~twin, twice]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "doc", "part", "start", "size", "covered", "twice"])
 
-    return docs.mapInArrow(find, "anchor long, content long, doc long, start long, size int, covered boolean, twice boolean")
+    return docs.mapInArrow(find, "anchor long, content long, doc long, part long, start long, size int, covered boolean, twice boolean")
 
 
 def _anchor_bitmaps(anchors: DataFrame) -> np.ndarray:
@@ -164,22 +175,22 @@ def _edge_stretches(docs: DataFrame, bitmaps: np.ndarray) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmaps = shared.value
         for batch in batches:
-            for ids, data, ends in _slices(batch):
+            for keys, data, ends in _slices(batch):
                 anchor, content, begin, size, hashes = stretches(data, ends)
                 bit = anchor >> np.uint64(1)
                 byte = bitmaps[(bit >> np.uint64(15)) % np.uint64(len(bitmaps)), (bit & np.uint64(BITMAP_BITS - 1)) >> np.uint64(3)]
                 wanted = np.flatnonzero(byte >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                doc, start = _located(ids, ends, begin)
-                by = np.lexsort((start[wanted], doc[wanted], content[wanted]))
+                doc, part, start, place = _located(keys, ends, begin)
+                by = np.lexsort((place[wanted], content[wanted]))
                 kept = by[np.concatenate([[True], content[wanted][by[1:]] != content[wanted][by[:-1]]])] if len(by) else by
                 kept = wanted[kept]
                 twice = anchored_twice(hashes, anchor[kept], begin[kept], size[kept])
                 raw = data.tobytes()
                 texts = [raw[b : b + n] for b, n in zip(begin[kept].tolist(), size[kept].tolist())]
-                columns = [anchor[kept].view(np.int64), doc[kept], start[kept], pa.array(texts, pa.binary()), twice]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc", "start", "bytes", "twice"])
+                columns = [anchor[kept].view(np.int64), doc[kept], part[kept], start[kept], pa.array(texts, pa.binary()), twice]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc", "part", "start", "bytes", "twice"])
 
-    return docs.mapInArrow(find, "anchor long, doc long, start long, bytes binary, twice boolean")
+    return docs.mapInArrow(find, "anchor long, doc long, part long, start long, bytes binary, twice boolean")
 
 
 def repeated_strings(texts: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -221,12 +232,15 @@ def _sorted_shards(edges: DataFrame) -> DataFrame:
 
         def found(rows: pd.DataFrame) -> pd.DataFrame:
             # Later copies of a whole stretch are covered already.
-            rows = rows.sort_values(["doc", "start"]).drop_duplicates("bytes")
+            rows = rows.sort_values(["doc", "part", "start"]).drop_duplicates("bytes")
             rows = rows[rows["anchor"].duplicated(keep=False) | rows["twice"]]
             if not len(rows):
-                return pd.DataFrame({"doc": [], "start": [], "size": []}, dtype="int64")
-            doc, start, length = repeated_strings(rows["bytes"].tolist(), rows["doc"].to_numpy(), rows["start"].to_numpy())
-            return pd.DataFrame({"doc": doc, "start": start, "size": length})
+                return pd.DataFrame({"doc": [], "part": [], "start": [], "size": []}, dtype="int64")
+            doc, part = rows["doc"].to_numpy(), rows["part"].to_numpy()
+            ranks = _ranks(doc, part)
+            rank, start, length = repeated_strings(rows["bytes"].tolist(), ranks, rows["start"].to_numpy())
+            row = np.searchsorted(ranks, rank)  # the rows are in order
+            return pd.DataFrame({"doc": doc[row], "part": part[row], "start": start, "size": length})
 
         for batch in batches:
             waiting.append(batch)
@@ -242,41 +256,51 @@ def _sorted_shards(edges: DataFrame) -> DataFrame:
         if size:
             yield found(pd.concat(waiting, ignore_index=True))
 
-    return placed.mapInPandas(search, "doc long, start long, size long")
+    return placed.mapInPandas(search, "doc long, part long, start long, size long")
 
 
-def covered_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Ranges of bytes (``doc``, ``start``, ``size``) whose strings stand earlier; they may overlap."""
-    rows = pick(docs, id=id_col, text=text_col).select(
-        F.coalesce(F.col("id").cast("long"), F.lit(NO_ID)).alias("id"), text_or_empty().cast("binary").alias("text")
-    )
-    by_anchor = Window.partitionBy("anchor").orderBy("content", "doc", "start")
-    place = F.struct("content", "doc", "start")
+def placed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, ``text`` as binary, and the document's place in the corpus: ``doc``, then ``part``.
+
+    Parts of known ids are hashes of the texts, below 0. Rows without an id are numbered from 0 in the order of
+    their texts' hashes, and written, so that every later step sees the same numbers.
+    """
+    rows = pick(docs, id=id_col, text=text_col).select("id", F.col("id").cast("long").alias("doc"), text_or_empty().cast("binary").alias("text"))
+    rows = rows.withColumn("part", F.xxhash64("text").bitwiseOR(F.lit(-(2**63))))
+    number = F.monotonically_increasing_id()
+    unknown = rows.filter("doc is null").withColumn("number", number).orderBy("part", "number").drop("number")
+    return rows.filter("doc is not null").unionByName(cut_lineage(unknown.withColumn("part", number).withColumn("doc", F.lit(NO_ID))))
+
+
+def covered_ranges(placed: DataFrame) -> DataFrame:
+    """Ranges of bytes (``doc``, ``part``, ``start``, ``size``) whose strings stand earlier; they may overlap."""
+    rows = placed.select("doc", "part", "text")
+    by_anchor = Window.partitionBy("anchor").orderBy("content", "doc", "part", "start")
+    place = F.struct("content", "doc", "part", "start")
     compared = (
         _anchored(rows)
         .withColumn("before", F.lag(place).over(by_anchor))
         .filter(F.col("covered") | F.col("twice") | F.col("before").isNotNull())
         .withColumn("again", F.coalesce(F.col("before.content") == F.col("content"), F.lit(False)))
         .select(
-            "anchor", "doc", "start", "size",
-            (F.col("covered") | (F.col("again") & ((F.col("before.doc") != F.col("doc")) | (F.col("before.start") != F.col("start"))))).alias("covered"),
+            "anchor", "doc", "part", "start", "size",
+            (F.col("covered") | (F.col("again") & (F.col("before") != place))).alias("covered"),
             (~F.col("covered") & ~F.col("again") & (F.col("twice") | F.col("before").isNotNull())).alias("several"),
         )
     )
     compared = cut_lineage(compared.filter("covered or several"))
     bitmaps = _anchor_bitmaps(compared.filter("several").select("anchor"))
     sorted_ = _sorted_shards(_edge_stretches(rows, bitmaps))
-    return compared.filter("covered").select("doc", "start", F.col("size").cast("long").alias("size")).unionByName(sorted_)
+    return compared.filter("covered").select("doc", "part", "start", F.col("size").cast("long").alias("size")).unionByName(sorted_)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without its repeated passages: ``<id_col>``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary)."""
-    ranges = covered_ranges(docs, id_col, text_col)
-    packed = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("ranges")).select(
-        "doc", F.transform("ranges", lambda r: r["start"]).alias("starts"), F.transform("ranges", lambda r: r["size"]).alias("sizes")
+    placed = placed_documents(docs, id_col, text_col)
+    packed = covered_ranges(placed).groupBy("doc", "part").agg(F.collect_list(F.struct("start", "size")).alias("ranges")).select(
+        "doc", "part", F.transform("ranges", lambda r: r["start"]).alias("starts"), F.transform("ranges", lambda r: r["size"]).alias("sizes")
     )
-    rows = pick(docs, id=id_col, text=text_col).select("id", text_or_empty().cast("binary").alias("text"))
-    joined = rows.join(packed, F.coalesce(F.col("id").cast("long"), F.lit(NO_ID)) == F.col("doc"), "left").select("id", "text", "starts", "sizes")
+    joined = placed.join(packed, ["doc", "part"], "left").select("id", "text", "starts", "sizes")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -286,7 +310,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 counts = [pa.array([row[k] for row in out], pa.int64()) for k in range(3)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *counts, pa.array([row[3] for row in out], pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kind = dict(rows.dtypes)["id"]
+    kind = dict(placed.dtypes)["id"]
     return joined.mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
 
 

@@ -186,6 +186,15 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_without_an_id_or_under_one_id(spark):
+    shared, long, short = prose(20, 60), prose(21, 300), prose(22, 30)
+    texts = {None: [long, long, shared + " one", short, None, "ab"], 7: [prose(23, 90) + shared, prose(24, 40), prose(24, 40)], 3: [shared]}
+    table = spark.createDataFrame([(i, text) for i, own in texts.items() for text in own], "doc_id long, text string")
+    rows = repeated_passages.remove_repeated_passages(table.repartition(3)).collect()
+    kept = sorted((row.doc_id or 0, bytes(row.kept).decode()) for row in rows)
+    assert kept == sorted([(0, long), (0, ""), (0, " one"), (0, short), (0, ""), (0, "ab"), (7, prose(23, 90)), (7, prose(24, 40)), (7, prose(24, 40)), (3, shared)])
+
+
 def test_source_mix(docs, empty):
     rows = source_mix.taken_words(source_mix.mix_sources(docs)).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, source_mix.taken_words(source_mix.mix_sources(docs)).collect()))
