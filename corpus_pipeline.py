@@ -37,9 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document: ``doc_id``, ``n_tokens``, ``ids``."""
-    encoded = byte_bpe.encode_documents(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken")
-    return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Token ids of every document and the bytes they stand for: ``doc_id``, ``n_tokens``, ``ids``, ``decoded``."""
+    rank_file = os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken"
+    # Written first, so that the Python workers that encoded also decode; a chain would keep twice as many in memory.
+    encoded = cut_lineage(byte_bpe.encode_documents(docs, rank_file))
+    decoded = byte_bpe.decode_tokens(encoded, rank_file)
+    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

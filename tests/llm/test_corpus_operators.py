@@ -107,6 +107,11 @@ def test_byte_bpe_matches_tiktoken(docs, empty):
     assert byte_bpe.token_digests(empty, path).count() == 0
 
 
+def test_corpus_tokens_give_back_the_text(spark, docs):
+    for row in corpus_pipeline.encode_tokens(spark, docs, "").collect():
+        assert bytes(row.decoded) == (odd_texts()[row.doc_id] or "").encode() and row.n_tokens == len(row.ids)
+
+
 def test_token_files(docs, empty):
     from tokenizers import Tokenizer
 
