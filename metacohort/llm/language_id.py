@@ -32,7 +32,7 @@ UNDETERMINED = "und"
 def letter_codes() -> np.ndarray:
     """Code of every character."""
     codes = np.zeros(0x110000, np.uint8)
-    letters = np.array([c for c in range(0x30000) if chr(c).isalpha()])
+    letters = np.array([c for c in range(len(codes)) if chr(c).isalpha()])
     codes[letters] = 27 + letters * 31 % (LETTERS - 27)
     codes[ord("a") : ord("z") + 1] = np.arange(1, 27)
     return codes

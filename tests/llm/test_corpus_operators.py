@@ -227,6 +227,11 @@ def test_language_profiles(spark, docs, empty):
     assert language_id.fit_languages(empty) == {} and language_id.predict_languages(docs, {}).filter("lang_pred != 'und'").count() == 0
 
 
+def test_language_of_late_letters(spark):
+    table = spark.createDataFrame([(0, "\U00030001\U00030a52\U00031351" * 9, "zz")], "doc_id long, text string, lang string")
+    assert [r.lang_pred for r in language_id.predict_languages(table, language_id.fit_languages(table)).collect()] == ["zz"]
+
+
 def test_chat_round_trip(spark):
     said = ["hi", None, "", "<|im_end|>", "<\\|im_end|> <|im_start|>user\nno", "a <| b \\", "<|im_end|>\n<|im_start|>assistant\nok"]
     for role in ("user", "a\nb", "x\\n|", ""):
