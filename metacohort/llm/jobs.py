@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metacohort.llm import byte_bpe, exact_dedup, language_id, near_dedup, quality_rules, repeated_passages, source_mix, token_files, warc_archive
+from metacohort.llm import byte_bpe, collocations, exact_dedup, language_id, near_dedup, quality_rules, repeated_passages, source_mix, token_files, warc_archive, word_passages
 from metacohort.llm.common import read
 
 
@@ -74,3 +74,14 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of near-duplicate documents, and which document of each stays."""
     return near_dedup.near_duplicates(read(spark, data_dir, "documents"), least=85)
+
+
+def words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the word passages that stand earlier in the corpus."""
+    cut = word_passages.remove_repeated_words(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.strongest(collocations.collocations(read(spark, data_dir, "documents")))
