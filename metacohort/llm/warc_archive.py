@@ -7,7 +7,7 @@ timestamp and record. The runs are cut at common boundaries, and each range of k
 a loser tree, which yields the captures of every URL in order of time, over all archives.
 
 The capture time of a page without one is a start date plus its id in seconds. A null payload counts as empty, and a
-null URL as an empty one. Rows that share an id and a payload are written each, one of them as the response.
+null URL as an empty one. Rows that share an id and a payload are each stored whole if it is the smallest such id.
 Rows with a null id sort last. An empty table makes no archive.
 """
 
@@ -24,6 +24,8 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -109,15 +111,16 @@ def write_archives(pages: DataFrame, smallest_revisit: int = 0, id_col: str = "p
     payload may occur again are shuffled.
     """
     names = pick(pages, id=id_col, url=url_col, payload=payload_col)
+    # Ids reach pandas without nulls, which would turn the others into floats.
     rows = names.select(
-        F.col("id").cast("long").alias("id"), F.coalesce("url", F.lit("")).alias("url"),
+        F.coalesce(F.col("id").cast("long"), F.lit(NO_PAGE)).alias("id"), F.coalesce("url", F.lit("")).alias("url"),
         F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.unhex(F.sha1("payload")))
     digests = cut_lineage(rows.select("id", F.when(F.octet_length("payload") >= smallest_revisit, F.col("digest")).alias("digest")).dropna(subset=["digest"]))
     bitmaps, n_bitmaps, groups = repeated_groups(digests)
     probed = probe(rows, bitmaps, n_bitmaps)
-    alone = probed.filter("not maybe_repeated").withColumn("first_id", F.lit(None).cast("long"))
-    again = probed.filter("maybe_repeated").join(groups.select("digest", F.col("keep_id").alias("first_id")), "digest", "left")
+    alone = probed.filter("not maybe_repeated").withColumn("first_id", F.col("id"))
+    again = probed.filter("maybe_repeated").join(groups.select("digest", "keep_id"), "digest", "left").withColumn("first_id", F.coalesce("keep_id", "id"))
     folder = files.new_folder(pages.sparkSession, "warc")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,8 +128,8 @@ def write_archives(pages: DataFrame, smallest_revisit: int = 0, id_col: str = "p
         for batch in batches:
             for page, url, payload, digest, first_id in zip(*(batch[c] for c in ("id", "url", "payload", "digest", "first_id"))):
                 out = out or files.write(address)
-                page, first_id = (None if pd.isna(x) else int(x) for x in (page, first_id))
-                kind = "revisit" if first_id is not None and page != first_id else "response"
+                kind = "revisit" if page != first_id else "response"
+                page, first_id = (None if x == NO_PAGE else x for x in (page, first_id))
                 out.write(gzip.compress(_record(kind, page, url, payload, base64.b32encode(digest).decode(), first_id), 1, mtime=0))
         if out:
             out.close()
@@ -198,7 +201,8 @@ def range_bounds(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 def capture_histories(archives: DataFrame, bounds: list[tuple]) -> DataFrame:
     """Read archives and merge their index runs: the captures of each URL in order of time.
 
-    Columns: ``ENTRY``. A row of the shuffle is one run's slice of one range.
+    Columns: ``ENTRY``. A row of the shuffle is one run's slice of one range. Partitions hold ranges in order, so
+    the captures are in order over the whole result.
     """
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,13 +214,18 @@ def capture_histories(archives: DataFrame, bounds: list[tuple]) -> DataFrame:
                 slices = [run[a:b] for a, b in zip(cuts, cuts[1:])]
                 yield pd.DataFrame({"range_no": range(len(slices)), "entries": [pickle.dumps(part) for part in slices]})[[bool(part) for part in slices]]
 
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        merged = pd.DataFrame(merge_runs([pickle.loads(run) for run in part["entries"]]), columns=list(ENTRY))
+    def merged(runs: list[bytes]) -> pd.DataFrame:
+        entries = pd.DataFrame(merge_runs([pickle.loads(run) for run in runs]), columns=list(ENTRY))
         for column in ("page_id", "refers_to"):
-            merged[column] = merged[column].astype("Int64").mask(merged[column] == NO_PAGE)
-        return merged
+            entries[column] = entries[column].astype("Int64").mask(entries[column] == NO_PAGE)
+        return entries
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = ((no, run) for batch in batches for no, run in zip(batch["range_no"], batch["entries"]))
+        for _, runs in groupby(rows, key=itemgetter(0)):
+            yield merged([run for _, run in runs])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in ENTRY.items())
     # A stated number keeps adaptive execution from giving this short list to one task.
-    listed = archives.repartition(max(1, archives.count()), "archive").mapInPandas(runs, "range_no int, entries binary")
-    return listed.groupBy("range_no").applyInPandas(merge, schema)
+    listed = cut_lineage(archives.repartition(max(1, archives.count()), "archive").mapInPandas(runs, "range_no int, entries binary"))
+    return listed.repartitionByRange(len(bounds) + 1, "range_no").sortWithinPartitions("range_no").mapInPandas(merge, schema)
