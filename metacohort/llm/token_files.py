@@ -32,6 +32,9 @@ from metacohort.session import cut_lineage
 
 CACHED_WORDS = 400_000
 SAMPLE = 512  # set bits between two sampled positions
+PIECE = 1 << 16  # bytes unpacked at a time
+READ_DOCUMENTS = 64 * SAMPLE  # documents read back at a time
+FILE_BYTES = 256 << 20  # text in one file, about
 
 
 class EliasFano:
@@ -39,7 +42,7 @@ class EliasFano:
 
     def __init__(self, count: int, width: int, low: np.ndarray, high: np.ndarray):
         self.count, self.width, self.low, self.high = count, width, low, high
-        self._ones = None
+        self._samples: np.ndarray | None = None
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -65,24 +68,29 @@ class EliasFano:
         bits = (self.low[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(np.int64)
         return bits @ (1 << np.arange(self.width, dtype=np.int64))
 
-    def select(self, i: int) -> int:
-        """Value ``i``: jump to the sampled set bit before it, then count set bits by byte."""
-        if self._ones is None:
-            per_byte = np.bitwise_count(self.high).astype(np.int64)
-            before = np.cumsum(per_byte) - per_byte
-            self._ones = np.searchsorted(before, np.arange(0, self.count, SAMPLE), "right") - 1, before
-        sampled, before = self._ones
-        byte = int(sampled[i // SAMPLE])
-        left = i - int(before[byte])
-        while left >= (ones := int(self.high[byte]).bit_count()):
-            left, byte = left - ones, byte + 1
-        bit = [b for b in range(8) if self.high[byte] >> b & 1][left]
-        return (byte * 8 + bit - i << self.width) + int(self._low(np.array([i]))[0])
-
-    def values(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[: self.count]
-        index = np.arange(self.count)
-        return (ones - index << self.width) + self._low(index)
+    def _sampled(self) -> np.ndarray:
+        """Position of every ``SAMPLE``-th set bit, found in pieces; nothing else is kept."""
+        if self._samples is None:
+            found, before = [], 0
+            for at in range(0, len(self.high), PIECE):
+                ones = np.flatnonzero(np.unpackbits(self.high[at : at + PIECE], bitorder="little"))
+                found.append(at * 8 + ones[-before % SAMPLE :: SAMPLE])
+                before += len(ones)
+            self._samples = np.concatenate(found) if found else np.zeros(0, np.int64)
+        return self._samples
+
+    def select(self, first: int, last: int | None = None) -> np.ndarray:
+        """Values ``first`` to ``last`` (not included; one value without it), read between sampled set bits."""
+        last = min(first + 1 if last is None else last, self.count)
+        if first >= last:
+            return np.zeros(0, np.int64)
+        samples, block = self._sampled(), first // SAMPLE
+        begin = int(samples[block]) // 8
+        end = int(samples[-(-last // SAMPLE)]) // 8 + 1 if -(-last // SAMPLE) < len(samples) else len(self.high)
+        ones = begin * 8 + np.flatnonzero(np.unpackbits(self.high[begin:end], bitorder="little"))
+        skip = int(np.searchsorted(ones, samples[block])) + first - block * SAMPLE
+        index = np.arange(first, last)
+        return (ones[skip : skip + last - first] - index << self.width) + self._low(index)
 
 
 class Words(dict):
@@ -101,14 +109,16 @@ class Words(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and word.isalpha() and word.islower():
             found = self._merged(word)
+        elif not unicodedata.is_normalized("NFC", word):  # the tokenizer's normal form may join letters and marks anew
+            found = self._looked_up(word)
         elif word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2] != "İ":  # İ lower-cases to a letter and a mark
             found = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and (lower := word.lower()) != word and "Σ" not in word:
             found = self[lower]
-        elif word.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
+        elif word.isalpha() and "Σ" not in word:
             found = self._merged("".join(map(BYTE_TO_CHAR.get, word.encode())))
         else:
-            found = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            found = self._looked_up(word)
         if len(self) < CACHED_WORDS:  # frequent words come early
             self[word] = found
         return found
@@ -117,7 +127,12 @@ class Words(dict):
         """Ids of one pre-token in its final form, where only the merges are left to do."""
         return array(self.kind, [token.id for token in self.merge(word)]).tobytes()
 
+    def _looked_up(self, text: str) -> bytes:
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str) -> bytes:
+        if "<|" in text:  # may be a special token, whose letter case counts
+            return self._looked_up(text)
         if "Σ" not in text and "İ" not in text:
             text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
@@ -180,9 +195,10 @@ class _TokenFile:
         return n_ids
 
 
-def range_starts(docs: DataFrame, id_col: str = "doc_id") -> list[int]:
-    """Ids that cut the documents into one range per shuffle partition, of about equal size."""
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def range_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[int]:
+    """Ids that cut the documents into ranges of about equal size: one per shuffle partition, more for a large table."""
+    size = pick(docs, text=text_col).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // FILE_BYTES)
     cuts = [i / ranges for i in range(1, ranges)]
     found = pick(docs, id=id_col).agg(F.percentile_approx(F.col("id").cast("long"), cuts or [0.5], 20 * ranges)).first()[0]
     return sorted(set(found or []))
@@ -223,17 +239,21 @@ def read_token_files(written: DataFrame, kind: str, id_col: str = "doc_id") -> D
             for address, start in zip(batch["file"], batch["start"]):
                 with files.read(address) as file:
                     n_ids, n, width, length, n_names, name_width, name_length, first = np.frombuffer(file.read_at(64, file.size() - 64), "<i8").tolist()
-                    ends = EliasFano.from_bytes(file.read_at(length, n_ids * size), n, width).values()
-                    names = EliasFano.from_bytes(file.read_at(name_length, n_ids * size + length), n_names, name_width).values() + first
-                    starts = np.concatenate([[0], ends[:-1]])
-                    crc = [
-                        zlib.crc32(np.frombuffer(file.read_at((b - a) * size, a * size), kind).astype("<u4").tobytes())
-                        for a, b in zip(starts.tolist(), ends.tolist())
-                    ]
-                yield pd.DataFrame({
-                    id_col: pd.array([None] * (n - n_names) + names.tolist(), "Int64"),
-                    "start": starts + start, "n_tokens": ends - starts, "ids_crc32": crc,
-                })
+                    bounds = EliasFano.from_bytes(file.read_at(length, n_ids * size), n, width)
+                    names = EliasFano.from_bytes(file.read_at(name_length, n_ids * size + length), n_names, name_width)
+                    unnamed, end = n - n_names, 0
+                    for at in range(0, n, READ_DOCUMENTS):
+                        ends = bounds.select(at, at + READ_DOCUMENTS)
+                        starts, end = np.concatenate([[end], ends[:-1]]), int(ends[-1])
+                        crc = [
+                            zlib.crc32(np.frombuffer(file.read_at((b - a) * size, a * size), kind).astype("<u4").tobytes())
+                            for a, b in zip(starts.tolist(), ends.tolist())
+                        ]
+                        known = names.select(max(at - unnamed, 0), max(at + len(ends) - unnamed, 0)) + first
+                        yield pd.DataFrame({
+                            id_col: pd.array([None] * (len(ends) - len(known)) + known.tolist(), "Int64"),
+                            "start": starts + start, "n_tokens": ends - starts, "ids_crc32": crc,
+                        })
 
     # A stated number keeps adaptive execution from giving this short list to one task.
     return listed.repartition(max(1, written.count()), "file").mapInPandas(documents, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long")
@@ -248,4 +268,4 @@ def token_file_index(
     kind = id_type(Tokenizer.from_file(tokenizer_file).get_vocab_size())
     encoded = encode_documents(docs, tokenizer_file, end_id, id_col, text_col)
     folder = files.new_folder(docs.sparkSession, "token-files")
-    return read_token_files(write_token_files(encoded, folder, kind, range_starts(docs, id_col)), kind, id_col)
+    return read_token_files(write_token_files(encoded, folder, kind, range_starts(docs, id_col, text_col)), kind, id_col)
