@@ -12,7 +12,7 @@ weight. If all sources are at that limit, the mix is smaller.
 
 Words are runs of characters other than ASCII white space. A null or empty text has no words and is
 never taken. Rows that share an id and a source count once, as the
-largest of them. An empty table gives no rows.
+largest of them. Rows without an id are documents of their own. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from metacohort.session import cut_lineage
 BLOCK = 128  # words in a block
 SHARD_SLOTS = 65536  # slots in an output shard, more if there would be over MOST_SHARDS
 MOST_SHARDS = 10000
+DRAWN_SLOTS = 10**8  # slots that are drawn from together
 PACK_ROWS = 2000  # documents joined by one task
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -59,8 +60,8 @@ def _pack(docs: DataFrame) -> tuple[DataFrame, list]:
     Documents are joined in groups of about ``PACK_ROWS``, so the last block of a group may be short.
     """
     groups = max(1, docs.count() // PACK_ROWS)
-    packed = docs.filter("size > 0").withColumn("pack", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    order = Window.partitionBy("source", "pack").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    packed = docs.filter("size > 0").withColumn("pack", F.pmod(F.xxhash64("id", "row"), F.lit(groups)))
+    order = Window.partitionBy("source", "pack").orderBy("id", "size", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = packed.withColumn("end", F.sum("size").over(order)).withColumn("start", F.col("end") - F.col("size"))
     blocks = packed.groupBy("source", "pack").agg(F.sum("size").alias("words")).withColumn("n_blocks", F.ceil(F.col("words") / BLOCK))
     before = Window.partitionBy("source").orderBy("pack").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +71,7 @@ def _pack(docs: DataFrame) -> tuple[DataFrame, list]:
                   F.col("source").eqNullSafe(F.col("s")) & (F.col("pack") == F.col("p")))
         .withColumn("b", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))))
         .select(
-            "source", (F.col("first_block") + F.col("b")).alias("block"), "id",
+            "source", (F.col("first_block") + F.col("b")).alias("block"), "id", "row",
             (F.greatest(F.col("b") * BLOCK, "start") - F.col("start")).alias("first_word"),
             (F.least((F.col("b") + 1) * BLOCK, "end") - F.greatest(F.col("b") * BLOCK, "start")).alias("n_words"),
         )
@@ -80,13 +81,18 @@ def _pack(docs: DataFrame) -> tuple[DataFrame, list]:
 
 
 def _draw(slots: list[int], seed: int) -> Iterator[tuple[int, int, int, int]]:
-    """(shard, source number, first and last slot of the source) for every shard, drawn without replacement."""
-    random, left, done, shard = np.random.default_rng(seed), np.array(slots, np.int64), np.zeros(len(slots), np.int64), 0
-    size = max(SHARD_SLOTS, -(-int(left.sum()) // MOST_SHARDS))
-    while left.sum():
-        taken = random.multivariate_hypergeometric(left, min(size, int(left.sum())), method="marginals")
-        yield from ((shard, i, int(done[i]), int(done[i] + n - 1)) for i, n in enumerate(taken) if n)
-        left, done, shard = left - taken, done + taken, shard + 1
+    """(shard, source number, first and last slot of the source) for every shard, drawn without replacement.
+
+    The draw is defined for fewer than a billion slots, so a larger mix is first split in proportion.
+    """
+    random, done, shard, total = np.random.default_rng(seed), np.zeros(len(slots), np.int64), 0, sum(slots)
+    size, groups = max(SHARD_SLOTS, -(-total // MOST_SHARDS)), -(-total // DRAWN_SLOTS)
+    for group in range(groups):
+        left = np.array([n * (group + 1) // groups - n * group // groups for n in slots], np.int64)
+        while left.sum():
+            taken = random.multivariate_hypergeometric(left, min(size, int(left.sum())), method="marginals")
+            yield from ((shard, i, int(done[i]), int(done[i] + n - 1)) for i, n in enumerate(taken) if n)
+            left, done, shard = left - taken, done + taken, shard + 1
 
 
 def permutation(n: int, seed: int) -> tuple[int, int]:
@@ -100,18 +106,27 @@ def permutation(n: int, seed: int) -> tuple[int, int]:
 
 
 class Mix(NamedTuple):
-    documents: DataFrame  # id, source, size
+    documents: DataFrame  # id, row, source, size
     sources: DataFrame  # source, source_size, target
-    pieces: DataFrame  # id, source, shard, pass, first_word, n_words: what the mix takes
+    pieces: DataFrame  # id, row, source, shard, pass, first_word, n_words: what the mix takes
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row``: a number for every row without an ``id``, which is written so that it stays the same; null for others."""
+    unknown = docs.filter("id is null").withColumn("row", F.monotonically_increasing_id())
+    return docs.filter("id is not null").withColumn("row", F.lit(None).cast("long")).unionByName(cut_lineage(unknown))
 
 
 def mix_sources(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> Mix:
     """Decide which words of which documents the mix takes. The driver holds one row per source."""
+    return _mix(_numbered(pick(docs, id=id_col, text=text_col, source=source_col)), seed)
+
+
+def _mix(docs: DataFrame, seed: int) -> Mix:
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     documents = cut_lineage(
-        pick(docs, id=id_col, text=text_col, source=source_col).select("id", "source", size.alias("size"))
-        .groupBy("id", "source").agg(F.max("size").alias("size"))
+        docs.select("id", "row", "source", size.alias("size")).groupBy("id", "row", "source").agg(F.max("size").alias("size"))
     )
     pieces, totals = _pack(documents)
     totals.sort(key=lambda row: (row.source is None, row.source or ""))
@@ -145,10 +160,10 @@ def mix_sources(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", text_co
 
 def taken_words(mix: Mix, id_col: str = "doc_id") -> DataFrame:
     """Every document's size, its source's size and target, and the words the mix takes from it."""
-    taken = mix.pieces.groupBy(F.col("id").alias("i"), F.col("source").alias("s")).agg(F.sum("n_words").alias("taken"))
+    taken = mix.pieces.groupBy(F.col("id").alias("i"), F.col("row").alias("r"), F.col("source").alias("s")).agg(F.sum("n_words").alias("taken"))
     sources = mix.sources.withColumnRenamed("source", "name")
     return (
-        mix.documents.join(taken, F.col("id").eqNullSafe(F.col("i")) & F.col("source").eqNullSafe(F.col("s")), "left")
+        mix.documents.join(taken, F.col("id").eqNullSafe(F.col("i")) & F.col("row").eqNullSafe(F.col("r")) & F.col("source").eqNullSafe(F.col("s")), "left")
         .join(sources, F.col("source").eqNullSafe(F.col("name")))
         .select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
@@ -160,11 +175,12 @@ def mixed_documents(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", tex
     A text becomes the words taken from it, in reading order, those taken again after a line feed.
     Documents that the mix does not take are left out. Repeated rows get equal texts.
     """
-    mix = mix_sources(docs, seed, id_col, text_col, source_col)
-    parts = mix.pieces.groupBy("id", F.col("source").alias("of")).agg(F.sort_array(F.collect_list(F.struct("pass", "first_word", "n_words"))).alias("parts"))
     names = [f"_{i}" for i in range(len(docs.columns))]
     id_, text, source = (names[docs.columns.index(c)] for c in (id_col, text_col, source_col))
-    found = docs.toDF(*names).join(parts, F.col(id_).eqNullSafe(F.col("id")) & F.col(source).eqNullSafe(F.col("of")))
+    rows = _numbered(docs.toDF(*names).withColumn("id", F.col(id_)))
+    mix = _mix(rows.select("id", "row", F.col(text).alias("text"), F.col(source).alias("source")), seed)
+    parts = mix.pieces.groupBy(F.col("id").alias("i"), F.col("row").alias("r"), F.col("source").alias("of")).agg(F.sort_array(F.collect_list(F.struct("pass", "first_word", "n_words"))).alias("parts"))
+    found = rows.join(parts, F.col("id").eqNullSafe(F.col("i")) & F.col("row").eqNullSafe(F.col("r")) & F.col(source).eqNullSafe(F.col("of")))
 
     @F.pandas_udf("string")
     def take(texts: pd.Series, parts: pd.Series) -> pd.Series:
