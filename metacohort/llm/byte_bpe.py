@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,7 @@ BYTE_TO_CHAR = {b: chr(b) for b in _PLAIN}
 BYTE_TO_CHAR |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in BYTE_TO_CHAR)}
 
 CACHED_PRE_TOKENS = 300_000
+PART_ROWS = 1000  # rows encoded or decoded at a time
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -100,8 +101,16 @@ def worker_encoder(run: str, tokens: tuple[bytes, ...], model: bytes) -> Encoder
     return Encoder(tokens, model)
 
 
-def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The token ids of every document: ``id``, ``ids`` (array of int). No shuffle."""
+def _decoded(ids: pa.ListArray, tokens: Sequence[bytes]) -> pa.Array:
+    """The bytes that each row's ids stand for."""
+    return pa.array([b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) for row in ids], pa.binary())
+
+
+def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
+    """The token ids of every document: ``id``, ``ids`` (array of int). No shuffle.
+
+    With ``decode``, the ids are turned back as well, into ``decoded`` (binary), by the same workers.
+    """
     spark = docs.sparkSession
     tokens, run = read_ranks(rank_file), uuid.uuid4().hex
     shared = spark.sparkContext.broadcast((tuple(tokens), build_model(tokens)))
@@ -110,16 +119,15 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(run, *shared.value)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), PART_ROWS):
+                part = batch.slice(start, PART_ROWS)
                 ids = [encoder.encode(text.as_py()) for text in part.column(1)]
                 offsets = np.cumsum([0, *map(len, ids)]) // 4
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)], ["id", "ids"]
-                )
+                listed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                columns = {"id": part.column(0), "ids": listed} | ({"decoded": _decoded(listed, shared.value[0])} if decode else {})
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return source.mapInArrow(encode, f"id {dict(source.dtypes)['id']}, ids array<int>")
+    return source.mapInArrow(encode, f"id {dict(source.dtypes)['id']}, ids array<int>" + ", decoded binary" * decode)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -129,17 +137,17 @@ def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
     kinds = dict(encoded.dtypes)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
         for batch in batches:
-            decoded = [b"".join(map(token, ids.values.to_numpy().tolist())) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
+            for start in range(0, len(batch), PART_ROWS):
+                part = batch.slice(start, PART_ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(part.column("ids"), shared.value)], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, ", ".join(f"`{c}` {kinds[c]}" for c in encoded.columns) + ", decoded binary")
 
 
 def token_digests(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token count, digest of the ids joined by commas, and digest of the decoded bytes, per document."""
-    return decode_tokens(encode_documents(docs, rank_file, id_col, text_col), rank_file).select(
+    return encode_documents(docs, rank_file, id_col, text_col, decode=True).select(
         F.col("id").alias(id_col),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.llm.common import pick
-from metacohort.llm.shingles import mix, shingle_sets
+from metacohort.llm.shingles import shingle_sets
+from metacohort.llm.words import mix
 from metacohort.session import cut_lineage
 
 SIMILARITY = 85  # per cent, unless the caller asks for another

@@ -2,26 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
+from metacohort.llm.words import hashed_words, mix
+
 WORDS = 5
 _random = np.random.default_rng(9)
-_BYTES = _random.integers(1, 2**63, 256, np.uint64)
 _ODD = _random.integers(1, 2**62, 2 * WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BASE = 0x9E3779B97F4A7C15
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(27))
-
-
-@cache
-def _powers(bits: int, base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full((1 << bits) - 1, base, np.uint64)]))
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -30,19 +17,16 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     A-Z count as a-z; words are split at ASCII white space. A text with fewer words has its whole
     sequence as one shingle, a text without words has none.
     """
-    raw = [(text or "").encode("utf-8", "replace").lower() for text in texts]
-    data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
-    space = np.concatenate([[True], _IS_SPACE[data]])
-    starts, stops = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
-    # A word's hash is a difference of running sums, shifted back to the start of the data.
-    bits = len(data).bit_length()
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(bits, _BASE)[: len(data)])])
-    words = mix((sums[stops] - sums[starts]) * _powers(bits, pow(_BASE, -1, 2**64))[starts])
-    bounds = np.searchsorted(starts, np.cumsum([0] + [len(r) + 1 for r in raw]))
+    found = hashed_words([(text or "").encode("utf-8", "replace").lower() for text in texts])
+    words, bounds = found.hashes, found.bounds.tolist()
+    del found
     n = max(len(words) - WORDS + 1, 0)
-    windows = mix(sum((words[k : k + n] * _ODD[k] for k in range(WORDS)), np.zeros(n, np.uint64)))
+    windows = np.zeros(n, np.uint64)
+    for k in range(WORDS):
+        windows += words[k : k + n] * _ODD[k]
+    windows = mix(windows)
     out = []
-    for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+    for first, last in zip(bounds[:-1], bounds[1:]):
         if last - first >= WORDS:
             out.append(np.unique(windows[first : last - WORDS + 1]))
         else:

@@ -128,7 +128,11 @@ def test_token_files(docs, empty):
 def test_elias_fano_selects_every_value():
     for values in ([0], [5, 5, 5], np.sort(np.random.default_rng(2).integers(0, 10**6, 2000))):
         coded = token_files.EliasFano.of(values)
-        assert coded.values().tolist() == list(values) == [coded.select(i) for i in range(len(values))]
+        assert coded.select(0, len(values)).tolist() == list(values) == [int(coded.select(i)[0]) for i in range(len(values))]
+    large = np.sort(np.random.default_rng(3).integers(0, 10**7, 900_000))
+    coded = token_files.EliasFano.of(large)
+    for first, last in ((0, 1), (511, 513), (512, 70_000), (800_000, 900_000)):
+        assert np.array_equal(coded.select(first, last), large[first:last])
 
 
 def test_near_duplicates(spark, docs, empty):
@@ -253,7 +257,9 @@ def test_web_archive(spark, monkeypatch):
     rows = [(i, None if i == 5 else f"http://www.b{i % 3}.example/A\n{i}#x", text, "clash") for i, text in enumerate(html * 3)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, archive string").repartition(5)
     monkeypatch.setattr(warc_archive, "RANGE_ENTRIES", 4)
+    spark.conf.set("spark.sql.shuffle.partitions", 5)
     found = warc_archive.capture_histories(warc_archive.write_archives(pages), warc_archive.range_bounds(pages)).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
     first = {}
     for i, _, text, _ in rows:
         first.setdefault(text or "", i)
@@ -266,3 +272,56 @@ def test_web_archive(spark, monkeypatch):
         assert (row.record_type, row.refers_to) == (("response", None) if origin == row.page_id else ("revisit", origin))
     none = pages.limit(0)
     assert warc_archive.capture_histories(warc_archive.write_archives(none), warc_archive.range_bounds(none)).count() == 0
+
+
+def test_archive_keeps_payloads_of_large_ids(spark):
+    ids = [2**53 + 1, 2**53 + 3, 2**53 + 5, None, 2**60 + 1]
+    pages = spark.createDataFrame([(i, f"http://a.example/{k}", "same" if k < 2 else f"own {k}") for k, i in enumerate(ids)], "page_id long, url string, html string")
+    rows = warc_archive.capture_histories(warc_archive.write_archives(pages), []).collect()
+    found = {row.page_id: (row.record_type, row.refers_to) for row in rows}
+    assert found == {i: ("revisit", 2**53 + 1) if i == 2**53 + 3 else ("response", None) for i in ids}
+
+
+def test_word_ids_match_the_tokenizer(spark):
+    """Every letter before a comma, and random texts with marks, capitals and special tokens."""
+    from tokenizers import Tokenizer
+
+    path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    words = token_files.Words(tokenizer.to_str(), "<u4")
+    letters = [chr(c) for c in range(0x30000) if chr(c).isalpha()]
+    joined = [" ".join(f"{a}{letter}, {letter}." for letter in letters[i : i + 200] for a in ("", "x")) for i in range(0, len(letters), 200)]
+    random = np.random.default_rng(8)
+    parts = ["\u09af\u09bc", "\u09df,", "e\u0301", "\u0301", "\u0130", "\u03a3", "A", "b", ".", ",", " ", "\n", "<|ENDOFTEXT|>", "<|endoftext|>", "1", "'s", "\u05d0\u05b7", "\ufb2e,", "\u0958", "\u1e9b\u0323", "\u212b"]
+    texts = joined + ["".join(random.choice(parts, 12)) for _ in range(5000)]
+    for text, coded in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == coded.ids, text
+
+
+def test_mix_reaches_its_targets_and_keeps_rows_without_an_id(spark):
+    rows = [(i, prose(i, 40 + i % 90), f"s{i % 4}") for i in range(3000)]
+    table = spark.createDataFrame([*rows, (None, "a b c", "s0"), (None, "d e", "s0"), (None, None, None)], "doc_id long, text string, source string")
+    found = source_mix.taken_words(source_mix.mix_sources(table)).collect()
+    assert len(found) == len(rows) + 3 and sorted(r.size for r in found if r.doc_id is None) == [0, 2, 3]
+    taken = defaultdict(int)
+    for row in found:
+        taken[row.source_size, row.target] += row.taken
+    assert len(taken) >= 4 and all(abs(words - target) <= 0.02 * target + 2 * source_mix.BLOCK for (_, target), words in taken.items())
+    texts = source_mix.mixed_documents(table).collect()
+    assert {len(r.text.split()) for r in texts if r.doc_id is None} <= {2, 3, 4, 6}
+
+
+def test_mix_of_five_billion_slots():
+    slots = [3_000_000_000, 1_999_999_999, 1]
+    last = [-1] * 3
+    for _, source, first, end in source_mix._draw(slots, 1):
+        assert first == last[source] + 1
+        last[source] = end
+    assert [end + 1 for end in last] == slots
+
+
+def test_near_duplicates_of_a_very_long_text(spark):
+    long = " ".join(np.random.default_rng(9).choice(WORDS, 6_000_000).tolist())
+    assert len(long) > 25_000_000
+    table = spark.createDataFrame([(0, long + " end"), (1, long), (2, long[: len(long) // 2])], "doc_id long, text string").repartition(3)
+    assert {row.doc_id: row.component_id for row in near_dedup.near_duplicates(table).collect()} == {0: 0, 1: 0, 2: 2}
