@@ -17,32 +17,35 @@ from metacohort.session import cut_lineage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled documents know."""
+    """Keep documents in a language that the labelled documents know; null texts and texts without a letter go."""
     return language_id.keep_known_languages(docs, language_id.fit_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of every group of equal texts."""
+    """Keep one of every group of equal texts. Null and empty texts are one group."""
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of every component of near duplicates, linked from a similarity of 80 per cent."""
+    """Keep one of every component of near duplicates, linked from a similarity of 80 per cent.
+
+    Texts without words have no duplicates and stay.
+    """
     return near_dedup.drop_near_duplicates(docs, least=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take words from every source up to its target."""
+    """Take words from every source up to its target. Texts without words are never taken."""
     return source_mix.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document and the bytes they stand for: ``doc_id``, ``n_tokens``, ``ids``, ``decoded``."""
+    """Token ids of every document and the bytes they stand for: ``doc_id``, ``n_tokens``, ``ids``, ``decoded``.
+
+    A null text has no tokens.
+    """
     rank_file = os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken"
-    # Written first, so that the Python workers that encoded also decode; a chain would keep twice as many in memory.
-    encoded = cut_lineage(byte_bpe.encode_documents(docs, rank_file))
-    decoded = byte_bpe.decode_tokens(encoded, rank_file)
-    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    return byte_bpe.encode_documents(docs, rank_file, decode=True).select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
