@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import codons, count_of, revcomp
 from metacohort.session import spread
-from metacohort.sources.layout import name_partition_files
+from metacohort.sources.named_files import write_text_files
 
 # Standard genetic code (NCBI table 1): amino acids for codons in TCAG order, '*' = stop.
 _BASES = "TCAG"
@@ -154,20 +154,16 @@ def annotate_proteins(proteins: DataFrame, orthologs: DataFrame, k: int = 5,
 
 
 def write_fasta(df: DataFrame, id_col: str, seq_col: str, path: str, partition_col: str = "run_accession",
-                suffix: str | None = None) -> None:
-    """Write ``>id`` + sequence records, one file per ``partition_col`` value.
+                suffix: str = ".fa", records_per_file: int = 1_000_000) -> None:
+    """Write ``>id`` + sequence records to ``<path>/<value><suffix>`` for each value of ``partition_col``.
 
-    With ``suffix`` (e.g. ``"_proteins.faa"``) files are named ``<path>/<value><suffix>``;
-    otherwise they stay in ``<partition_col>=<value>/`` folders.
+    A value with more than ``records_per_file`` records gets several files, the further ones named
+    ``<value>_part_<i><suffix>``, so that no task has to write an unusually large one alone.
     """
-    (
-        df.select(partition_col, F.concat(F.lit(">"), F.col(id_col), F.lit("\n"), F.col(seq_col)).alias("value"), id_col)
-        .repartition(partition_col)
-        .sortWithinPartitions(partition_col, id_col)
-        .drop(id_col)
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
-        .text(path)
+    parts = df.groupBy(F.col(partition_col).alias("_value")).agg(F.ceil(F.count(F.lit(1)) / records_per_file).alias("_parts"))
+    part = F.pmod(F.xxhash64(id_col), F.col("_parts"))
+    name = F.concat(partition_col, F.when(part > 0, F.concat(F.lit("_part_"), part)).otherwise(""), F.lit(suffix))
+    records = df.join(parts, F.col(partition_col) == F.col("_value")).select(
+        name.alias("file"), F.col(id_col).alias("_id"), F.concat(F.lit(">"), F.col(id_col), F.lit("\n"), F.col(seq_col)).alias("value")
     )
-    if suffix:
-        name_partition_files(df.sparkSession, path, lambda v: f"{v[partition_col]}{suffix}")
+    write_text_files(records.repartition("file").sortWithinPartitions("file", "_id"), path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metacohort.sources.layout import name_partition_files
+from metacohort.sources.named_files import write_text_files
 
 # A decimal number, plain or scientific; anything else ("", "NA", "nan", "1.5d") is missing.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -24,11 +24,11 @@ def lineage_depth(clade: str = "clade_name"):
     return F.size(lineage_parts(clade))
 
 
-def parse_chunk_profiles(raw: DataFrame) -> DataFrame:
-    """Profile lines -> ``run_accession, chunk_idx, file_name, clade_name, ncbi_tax_id, value``.
+def profile_lines(raw: DataFrame) -> DataFrame:
+    """Profile lines -> ``run_accession, chunk_idx, file_name, clade_name, ncbi_tax_id, value, additional_species``.
 
     Comment lines (``#...``) are dropped, the run is the file name before ``_chunk_`` and the
-    chunk the integer after it. Values that are not decimals are missing and their rows dropped.
+    chunk the integer after it. Values that are not decimals are missing.
     """
     text = F.trim(F.col("relative_abundance"))
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
@@ -41,11 +41,16 @@ def parse_chunk_profiles(raw: DataFrame) -> DataFrame:
             "clade_name",
             "ncbi_tax_id",
             value.alias("value"),
+            "additional_species",
         )
-        .filter(F.col("value").isNotNull() & ~F.isnan("value"))
     )
 
 
+def parse_chunk_profiles(raw: DataFrame) -> DataFrame:
+    """The profile lines that have a value."""
+    return profile_lines(raw).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
 def merge_chunk_profiles(raw: DataFrame, missing: str = "skip") -> DataFrame:
     """Mean relative abundance of each clade over the chunks of its run.
 
@@ -110,12 +115,10 @@ def species_rows(merged: DataFrame) -> DataFrame:
     )
 
 
-def write_sample_profiles(merged: DataFrame, path: str, flat_names: bool = True) -> None:
-    """Write one text profile per run: four comment lines, then ``clade, 0, abundance`` rows.
+def write_sample_profiles(merged: DataFrame, path: str) -> None:
+    """Write one text profile ``<path>/<run>_profile.txt`` per run: four comment lines, then ``clade, 0, abundance`` rows.
 
-    Files are named ``<path>/<run>_profile.txt`` (or stay in ``run_accession=<run>/`` folders
-    with ``flat_names=False``). Each run's lines are sorted by a key so the comment lines come
-    first; the repartition on run keeps a run's lines in one file.
+    Each run's lines are sorted by a key so the comment lines come first.
     """
     header_lines = [
         "#merged taxonomic profile",
@@ -145,17 +148,8 @@ def write_sample_profiles(merged: DataFrame, path: str, flat_names: bool = True)
         F.col("clade_name").alias("_clade"),
         F.concat_ws("\t", "clade_name", F.lit("0"), F.col("relative_abundance").cast("string")).alias("value"),
     )
-    (
-        headers.unionByName(body)
-        .repartition("run_accession")
-        .sortWithinPartitions("run_accession", "_k", "_clade")
-        .select("run_accession", "value")
-        .write.mode("overwrite")
-        .partitionBy("run_accession")
-        .text(path)
-    )
-    if flat_names:
-        name_partition_files(merged.sparkSession, path, lambda v: f"{v['run_accession']}_profile.txt")
+    lines = headers.unionByName(body).withColumn("file", F.concat("run_accession", F.lit("_profile.txt")))
+    write_text_files(lines.repartition("file").sortWithinPartitions("file", "_k", "_clade"), path)
 
 
 def run_values(df: DataFrame, column: str = "run_accession") -> list[str]:

@@ -16,7 +16,7 @@ from metacohort.functions.sequence import (
 )
 from metacohort.operators.ranking import rank_in_buckets, rank_over_buckets
 from metacohort.session import cut_lineage
-from metacohort.sources.layout import name_partition_files
+from metacohort.sources.named_files import write_text_files
 
 READ_KEY = ["run_accession", "read_idx"]
 
@@ -151,28 +151,18 @@ def assign_chunks(reads: DataFrame, reads_per_chunk: int = 1_000_000) -> DataFra
     return ranked.withColumn("chunk_idx", ((F.col("_rank") - 1) / reads_per_chunk).cast("int")).drop("_rank")
 
 
-def write_fastq_chunks(chunked: DataFrame, path: str, flat_names: bool = True) -> None:
-    """One gzip FASTQ file per run and chunk, records in ``read_idx`` order.
+def write_fastq_chunks(chunked: DataFrame, path: str) -> None:
+    """One gzip FASTQ file ``<path>/<run>_chunk_<i>.fastq.gz`` per run and chunk, records in ``read_idx`` order.
 
-    Each (run, chunk) is written by one task (a chunk holds at most ``reads_per_chunk``
-    records, which bounds the task); the files are then named ``<path>/<run>_chunk_<i>.fastq.gz``
-    (with ``flat_names=False`` they stay in ``run_accession=<run>/chunk_idx=<i>/`` folders).
+    Each (run, chunk) is written by one task; a chunk holds at most ``reads_per_chunk``
+    records, which bounds the task.
     """
     header = F.when(F.col("header").startswith("@"), F.col("header")).otherwise(F.concat(F.lit("@"), F.col("header")))
-    (
-        chunked.select("run_accession", "chunk_idx", "read_idx",
-                       F.concat_ws("\n", header, F.col("seq"), F.lit("+"), F.col("qual")).alias("value"))
-        .repartition("run_accession", "chunk_idx")
-        .sortWithinPartitions("run_accession", "chunk_idx", "read_idx")
-        .drop("read_idx")
-        .write.mode("overwrite")
-        .partitionBy("run_accession", "chunk_idx")
-        .option("compression", "gzip")
-        .text(path)
+    records = chunked.select(
+        F.concat("run_accession", F.lit("_chunk_"), "chunk_idx", F.lit(".fastq.gz")).alias("file"), "read_idx",
+        F.concat_ws("\n", header, F.col("seq"), F.lit("+"), F.col("qual")).alias("value"),
     )
-    if flat_names:
-        name_partition_files(chunked.sparkSession, path,
-                             lambda v: f"{v['run_accession']}_chunk_{v['chunk_idx']}.fastq.gz")
+    write_text_files(records.repartition("file").sortWithinPartitions("file", "read_idx"), path)
 
 
 def _bases(reads: DataFrame) -> DataFrame:

@@ -125,17 +125,23 @@ def _marker_index(spark: SparkSession, data_dir: str):
     return broadcast_if_small(cut_lineage(taxa.informative_kmers(read_table(spark, data_dir, "markers"))))
 
 
+def chunk_profiles_of(raw: DataFrame, markers: DataFrame, clean_path: str, reads_per_chunk: int = 1_000_000) -> DataFrame:
+    """Trim and filter reads, write the kept ones to ``clean_path``, and profile each chunk of them."""
+    trimmed = ops.trim_reads(ops.valid_reads(raw, require_header=False))
+    kept = trimmed.filter("keep").select("run_accession", "read_idx", "seq", "qual")
+    kept = ensure_parallel(cut_lineage(ops.assign_chunks(kept, reads_per_chunk)))
+    kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").write.mode("overwrite").partitionBy("run_accession").parquet(clean_path)
+    index = broadcast_if_small(cut_lineage(taxa.informative_kmers(markers)))
+    return cut_lineage(taxa.profile_taxa(kept, markers, index=index))
+
+
 def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_000_000) -> DataFrame:
     """Trim and filter, chunk the kept reads, profile each chunk, merge chunks, normalize per run.
 
     Writes the cleaned reads, the per-chunk profiles and the per-run profiles.
     """
-    trimmed = ops.trim_reads(ops.valid_reads(_raw(spark, data_dir), require_header=False))
-    kept = trimmed.filter("keep").select("run_accession", "read_idx", "seq", "qual")
-    kept = ensure_parallel(cut_lineage(ops.assign_chunks(kept, reads_per_chunk)))
-    kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").write.mode("overwrite").partitionBy(
-        "run_accession").parquet(job_path(spark, "profile_reads", data_dir, "clean_reads"))
-    per_chunk = cut_lineage(taxa.profile_taxa(kept, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir)))
+    clean = job_path(spark, "profile_reads", data_dir, "clean_reads")
+    per_chunk = chunk_profiles_of(_raw(spark, data_dir), read_table(spark, data_dir, "markers"), clean, reads_per_chunk)
     per_chunk.write.mode("overwrite").parquet(job_path(spark, "profile_reads", data_dir, "chunk_profiles"))
     merged = per_chunk.groupBy("run_accession", "clade_name").agg(F.avg("relative_abundance").alias("relative_abundance"))
     totals = merged.groupBy("run_accession").agg(F.sum("relative_abundance").alias("_total"))

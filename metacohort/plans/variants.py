@@ -88,12 +88,12 @@ def variant_class_by_chromosome(spark: SparkSession, data_dir: str) -> DataFrame
     return variants.class_by_chromosome(features(spark, data_dir))
 
 
-def _set_rows(feats: DataFrame, feature_set: int) -> DataFrame:
+def set_rows(feats: DataFrame, feature_set: int) -> DataFrame:
     return feats if feature_set == 1 else feats.filter(F.col("chromosome_code").isNotNull())
 
 
 def split_rows(spark: SparkSession, data_dir: str, feature_set: int = 1) -> DataFrame:
-    return cut_lineage(classify.stratified_split(_set_rows(features(spark, data_dir), feature_set)))
+    return cut_lineage(classify.stratified_split(set_rows(features(spark, data_dir), feature_set)))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def score_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature row with a saved four-feature forest; write scores by chromosome."""
     _, _, path = fit_forest(spark, data_dir, feature_set=4)
     model = PipelineModel.load(path)  # the saved model, as a separate scoring job would use it
-    rows = _set_rows(features(spark, data_dir), 4)
+    rows = set_rows(features(spark, data_dir), 4)
     scored = classify.predict(model, rows, ["AlleleID", "Assembly", "label", "chromosome_code"])
     out = job_path(spark, "score_variants", data_dir, "scores")
     written = write_partitioned(scored, out, "chromosome_code")

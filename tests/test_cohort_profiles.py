@@ -84,7 +84,7 @@ def test_profile_text_round_trip(spark, sf001):
     raw = read_table(spark, sf001, "chunk_profiles").filter(~F.col("clade_name").startswith("#"))
     path = tempfile.mkdtemp(prefix="profiles-") + "/txt"
     write_profile_files(raw, path)
-    back = read_profile_files(spark, path, glob="*.txt")
+    back = read_profile_files(spark, path)
     cols = ["file_name", "clade_name", "ncbi_tax_id", "relative_abundance"]
     norm = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols]
     assert sorted(tuple(r) for r in back.select(*norm).collect()) == sorted(tuple(r) for r in raw.select(*norm).collect())

@@ -4,22 +4,34 @@ from __future__ import annotations
 
 import gzip
 
+import pytest
 from metacohort.sources import files
-from metacohort.sources.tables import RUNS
+from metacohort.sources.tables import RUNS, VARIANTS
 from metacohort.streaming.common import table_stream
 
 
 def test_manifest_columns_are_matched_by_name(spark, tmp_path):
-    (tmp_path / "runs.tsv").write_text("extra\tread_count\trun_accession\nx\t7\tERR1\n")
+    names = [name for name in reversed(RUNS.fieldNames()) if name != "fetched_at"]
+    values = {"run_accession": "ERR1", "read_count": "7", "sample_title": '"Stool" sample', "last_updated": "2024-02-01 10:00:00.000123"}
+    lines = ["\t".join(["extra", "fetched_at", *names]), "\t".join(['"', "", *(values.get(name, "") for name in names)])]
+    (tmp_path / "runs.tsv").write_text("\n".join(lines) + "\n")
     table = files.read_run_manifest(spark, str(tmp_path / "runs.tsv"))
     row = table.first()
-    assert table.columns == RUNS.fieldNames() and (row.run_accession, row.read_count, row.sample_title) == ("ERR1", 7, None)
+    assert table.columns == RUNS.fieldNames() and (row.run_accession, row.read_count, row.sample_title, row.fastq_ftp) == ("ERR1", 7, '"Stool" sample', None)
+    assert row.last_updated.microsecond == 123
+    (tmp_path / "short.tsv").write_text("run_accession\nERR1\n")
+    with pytest.raises(ValueError, match="sample_title"):
+        files.read_run_manifest(spark, str(tmp_path / "short.tsv"))
 
 
 def test_published_variant_names(spark, tmp_path):
-    (tmp_path / "v.tsv").write_text("Chromosome\t#AlleleID\tRS# (dbSNP)\nX\t15\t99\n")
-    row = files.read_variants(spark, str(tmp_path / "v.tsv")).first()
-    assert (row.AlleleID, row.RS_dbSNP, row.Chromosome) == (15, 99, "X")
+    names = {"AlleleID": "#AlleleID", "RS_dbSNP": "RS# (dbSNP)"}
+    values = {"AlleleID": 15, "RS_dbSNP": 99, "Chromosome": "01", "Name": '"a\\" b" ', "GeneSymbol": " na", "Type": "x\ty"}
+    table = spark.createDataFrame([tuple(values.get(f.name) for f in VARIANTS)] * 2, VARIANTS)
+    files.write_tab_separated(table, str(tmp_path / "v"), names)
+    rows = files.read_variants(spark, str(tmp_path / "v")).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+    assert {k: rows[0][k] for k in values} == values | {"Type": "x y"} and rows[0].Origin is None
 
 
 def test_fastq_records_are_numbered_through_all_chunks(spark, tmp_path):
@@ -32,9 +44,23 @@ def test_fastq_records_are_numbered_through_all_chunks(spark, tmp_path):
 
 
 def test_fasta_header_may_hold_the_record_sign(spark, tmp_path):
-    (tmp_path / "a.fa").write_text(">c1 a->b\nACG\nT\n>c2\nGG\n")
+    (tmp_path / "a.fa").write_text(">c1 a->b \nACG\nT\n>c2\nGG\n>c3\n>c4\n\n>c5")
     rows = files.read_fasta(spark, str(tmp_path / "a.fa")).orderBy("header").collect()
-    assert [(r.header, r.seq) for r in rows] == [("c1 a->b", "ACGT"), ("c2", "GG")]
+    assert [(r.header, r.seq) for r in rows] == [("c1 a->b ", "ACGT"), ("c2", "GG"), ("c3", ""), ("c4", ""), ("c5", "")]
+
+
+def test_fastq_record_over_the_border_of_file_parts(spark, tmp_path):
+    text = "".join(f"@r{i}\n{'ACGT' * (i % 9)}\n+\n{'@III' * (i % 9)}\n" for i in range(3000))
+    (tmp_path / "ERR7.fastq").write_text(text + "@cut\nAC\n")
+    (tmp_path / "ERR8.fastq").write_text("@one\nA\n+\nI\n\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    found = files.read_fastq(spark, str(tmp_path))
+    rows = found.orderBy("run_accession", "read_idx").collect()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [tuple(r)[1:] for r in rows[:3000]] == [(i, f"@r{i}", "ACGT" * (i % 9), "@III" * (i % 9)) for i in range(3000)]
+    assert [tuple(r) for r in rows[3000:]] == [("ERR7", 3000, "@cut", "AC", None), ("ERR8", 0, "@one", "A", "I")]
 
 
 def test_a_table_folder_can_be_streamed(spark, tmp_path):

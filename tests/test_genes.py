@@ -73,4 +73,6 @@ def test_fasta_round_trip(spark):
     genes.write_fasta(df, "contig_id", "seq", path)
     back = read_fasta(spark, path).collect()
     assert sorted((r["header"], r["seq"]) for r in back) == [("k1", "ACGT" * 30), ("k2", "TTGA"), ("k3", "GGCC")]
-    assert {r["file_name"].split("/")[0] for r in back} == {"run_accession=ERR1", "run_accession=ERR2"}
+    assert {r["file_name"] for r in back} == {"fa/ERR1.fa", "fa/ERR2.fa"}
+    genes.write_fasta(df, "contig_id", "seq", path, records_per_file=1)
+    assert sorted(r["header"] for r in read_fasta(spark, path).collect()) == ["k1", "k2", "k3"]
