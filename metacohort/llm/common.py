@@ -26,3 +26,8 @@ def pick(df: DataFrame, **columns: str) -> DataFrame:
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def send_small_batches(spark: SparkSession, megabytes: int = 4) -> None:
+    """Bound what Spark sends to a Python worker at once, so that its memory does not depend on how long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", megabytes << 20)
