@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.llm import byte_bpe, exact_dedup, language_id, near_dedup, source_mix
+from metacohort.llm.common import send_small_batches
 from metacohort.session import cut_lineage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled documents know; null texts and texts without a letter go."""
+    send_small_batches(spark)
     return language_id.keep_known_languages(docs, language_id.fit_languages(docs))
 
 
@@ -31,11 +33,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Texts without words have no duplicates and stay.
     """
+    send_small_batches(spark)
     return near_dedup.drop_near_duplicates(docs, least=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take words from every source up to its target. Texts without words are never taken."""
+    send_small_batches(spark)
     return source_mix.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -44,6 +48,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     A null text has no tokens.
     """
+    send_small_batches(spark)
     rank_file = os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken"
     return byte_bpe.encode_documents(docs, rank_file, decode=True).select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
