@@ -276,17 +276,6 @@ def explode_kmers(df: DataFrame, seq: str, k: int, keep: list[str]) -> DataFrame
     return w.select(*keep, canonical("_w").alias("kmer"))
 
 
-def kmers(reads: DataFrame, k: int = 21) -> DataFrame:
-    """One row per canonical k-mer window of every read: ``run_accession, kmer``."""
-    return explode_kmers(reads, "seq", k, ["run_accession"])
-
-
-def kmer_spectrum(reads: DataFrame, k: int = 21, min_count: int = 2) -> DataFrame:
-    return kmers(reads, k).groupBy("run_accession", "kmer").agg(F.count(F.lit(1)).alias("count")).filter(
-        F.col("count") >= min_count
-    )
-
-
 def kmer_cardinality(reads: DataFrame, k: int = 21, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct canonical k-mers per run, and the exact window count.
 

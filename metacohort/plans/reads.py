@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metacohort.operators import profiles as profile_ops
 from metacohort.operators import reads as ops
-from metacohort.operators import taxa
+from metacohort.operators import kmers, taxa
 from metacohort.operators import genes as gene_ops
 from metacohort.operators.joins import broadcast_if_small
 from metacohort.session import cut_lineage, ensure_parallel, job_path, write_partitioned
@@ -97,7 +97,7 @@ def approx_overrepresented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.kmer_spectrum(clean_reads(spark, data_dir))
+    return kmers.kmer_spectrum(clean_reads(spark, data_dir))
 
 
 def approx_kmer_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def clean(spark, sf001):
 
 def test_kmer_cardinality_within_five_percent(clean):
     est = {r["run_accession"]: r for r in ops.kmer_cardinality(clean).collect()}
-    exact = {r["run_accession"]: r for r in ops.kmers(clean).groupBy("run_accession").agg(
+    exact = {r["run_accession"]: r for r in ops.explode_kmers(clean, "seq", 21, ["run_accession"]).groupBy("run_accession").agg(
         F.count_distinct("kmer").alias("d"), F.count(F.lit(1)).alias("w")).collect()}
     for run, r in est.items():
         assert r["total_windows"] == exact[run]["w"]

@@ -5,10 +5,13 @@ from __future__ import annotations
 import gzip
 import os
 import tempfile
+from collections import Counter
+from random import Random
 
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import revcomp
+from metacohort.operators import kmers
 from metacohort.operators import reads as ops
 from metacohort.sources.files import read_fastq
 
@@ -59,8 +62,8 @@ def test_kmer_counts_invariant_under_reverse_complement(spark):
     seq = "ACGTTGCAAGGCTTACGATCGATCGGCTAAGCTTNACGTAGCTAGCTAGGATCCAT"
     df = spark.createDataFrame([("r", 0, "@x", seq, "I" * len(seq))], SCHEMA)
     rc = df.select("run_accession", "read_idx", "header", revcomp("seq").alias("seq"), "qual")
-    a = {(r["kmer"], r["count"]) for r in ops.kmer_spectrum(df, 21, 1).collect()}
-    b = {(r["kmer"], r["count"]) for r in ops.kmer_spectrum(rc, 21, 1).collect()}
+    a = {(r["kmer"], r["count"]) for r in kmers.kmer_spectrum(df, 21, 1).collect()}
+    b = {(r["kmer"], r["count"]) for r in kmers.kmer_spectrum(rc, 21, 1).collect()}
     assert a == b and len(a) > 0
     assert all("N" not in k for k, _ in a)
 
@@ -108,3 +111,19 @@ def test_qc_report_counts(spark):
     assert r["q30_share"] == 15 / 20
     assert r["passing_reads"] == 0  # 10 bases is too short
     assert ops.read_qc_report(ops.valid_reads(spark.createDataFrame(rows, SCHEMA))).filter(F.col("reads") > 0).count() == 1
+
+
+def test_kmer_counts_match_plain_counting(spark, monkeypatch):
+    random = Random(4)
+    common = "ACGTTGCAAGGCTTAACCGTAAGCTTGACCA"
+    rows = [(f"r{i % 3}", i, "@x", random.choice([common, "A" * 60, "", "ACG", "".join(random.choices("ACGTN", [9, 9, 9, 9, 1], k=90))]), "") for i in range(900)]
+    flip = str.maketrans("ACGT", "TGCA")
+    expected = Counter()
+    for run, _, _, seq, _ in rows:
+        windows = [seq[i : i + 21] for i in range(len(seq) - 20)]
+        expected.update((run, min(w, w.translate(flip)[::-1])) for w in windows if "N" not in w)
+    for waiting in (1 << 21, 10):
+        monkeypatch.setattr(kmers, "COUNTED_WINDOWS", waiting)
+        found = kmers.kmer_spectrum(spark.createDataFrame(rows, SCHEMA).repartition(3), 21, 2).collect()
+        assert {(r.run_accession, r["kmer"]): r["count"] for r in found} == {key: n for key, n in expected.items() if n > 1}
+        assert len(found) == len({(r.run_accession, r["kmer"]) for r in found})
