@@ -77,13 +77,13 @@ def _pieces_of_reads(reads: DataFrame, k: int) -> DataFrame:
             letters = LETTERS[codes & 3].tobytes().decode()
             read = np.searchsorted(begins, start, "right") - 1
             found = pa.table({
-                "run_accession": batch.column(0).take(pa.array(read)), "minimizer": minimizer.view(np.int64),
+                "run_accession": batch.column(0).take(pa.array(read)), "minimizer": (minimizer >> np.uint64(33)).astype(np.int32),  # enough to deal them out
                 "bases": pa.array([letters[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.string()), "n": np.ones(len(start), np.int64),
             })
             found = found.group_by(["run_accession", "minimizer", "bases"], use_threads=False).aggregate([("n", "sum")])
             yield from found.rename_columns(["run_accession", "minimizer", "bases", "n"]).combine_chunks().to_batches()
 
-    return reads.select("run_accession", "seq").mapInArrow(cut, "run_accession string, minimizer long, bases string, n long")
+    return reads.select("run_accession", "seq").mapInArrow(cut, "run_accession string, minimizer int, bases string, n long")
 
 
 def spelled(kmers: np.ndarray, k: int) -> pa.Array:
