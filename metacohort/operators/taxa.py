@@ -8,37 +8,63 @@ summed up every prefix of the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.operators.reads import explode_kmers
 from metacohort.session import spread
 
 
+def numbered_species(markers: DataFrame) -> DataFrame:
+    """``clade_name, species_no``: the species of a marker set, numbered in the order of their names.
+
+    Hits carry the number in place of the lineage, which is some hundred letters long.
+    """
+    return markers.select("clade_name").distinct().withColumn("species_no", F.row_number().over(Window.orderBy("clade_name")))
+
+
 def informative_kmers(markers: DataFrame, k: int = 21) -> DataFrame:
-    """``kmer, clade_name`` for k-mers found in the markers of exactly one species.
+    """``kmer, species_no`` for k-mers found in the markers of exactly one species.
 
     The marker table is spread over tasks by ``marker_id`` before its k-mers are exploded (a
     reference database often arrives as a few large files).
     """
-    upper = spread(markers, "marker_id").select("clade_name", F.upper("seq").alias("seq"))
-    km = explode_kmers(upper, "seq", k, ["clade_name"])
+    numbered = markers.join(numbered_species(markers), "clade_name")
+    km = explode_kmers(spread(numbered, "marker_id").withColumn("seq", F.upper("seq")), "seq", k, ["species_no"])
     return km.groupBy("kmer").agg(
-        F.min("clade_name").alias("clade_name"), F.max("clade_name").alias("_other")
-    ).filter(F.col("clade_name") == F.col("_other")).drop("_other")
+        F.min("species_no").alias("species_no"), F.max("species_no").alias("_other")
+    ).filter(F.col("species_no") == F.col("_other")).drop("_other")
 
 
 def marker_lengths(markers: DataFrame) -> DataFrame:
-    return markers.groupBy("clade_name").agg(F.sum(F.length("seq")).alias("marker_length"))
+    """``clade_name, marker_length, species_no`` of every species."""
+    return markers.groupBy("clade_name").agg(F.sum(F.length("seq")).alias("marker_length")).join(numbered_species(markers), "clade_name")
+
+
+def assignment_accuracy(reads: DataFrame, origins: DataFrame, markers: DataFrame, informative: DataFrame, k: int = 21) -> DataFrame:
+    """Per run, how many reads of known origin are assigned to a species, and to the right one.
+
+    ``origins`` names the marker that each read was cut from (``run_accession, read_idx, marker_id``). Reads that
+    are not assigned count as wrong in ``accuracy`` and are left out of ``assigned_accuracy``.
+    """
+    key = ["run_accession", "read_idx"]
+    species = markers.select("marker_id", "clade_name").distinct().join(numbered_species(markers), "clade_name")
+    truth = origins.select(*key, "marker_id").distinct().join(species, "marker_id").select(*key, F.col("species_no").alias("true_no"))
+    known = reads.join(truth, key)
+    found = assign_reads(known, informative, k, tuple(key))
+    per_run = known.select(*key, "true_no").join(found, key, "left").groupBy("run_accession").agg(
+        F.count(F.lit(1)).alias("reads"), F.count("species_no").alias("assigned"), F.count_if(F.col("species_no") == F.col("true_no")).alias("correct")
+    )
+    return per_run.withColumn("accuracy", F.col("correct") / F.col("reads")).withColumn("assigned_accuracy", F.try_divide("correct", "assigned"))
 
 
 def assign_reads(reads: DataFrame, informative: DataFrame, k: int = 21,
                  keys: tuple[str, ...] = ("run_accession", "chunk_idx", "read_idx")) -> DataFrame:
-    """Best species per read: most informative k-mer positions, ties to the smaller clade name."""
+    """Best ``species_no`` per read: most informative k-mer positions, ties to the smaller clade name."""
     hits = explode_kmers(reads, "seq", k, list(keys)).join(informative, "kmer")
-    per_species = hits.groupBy(*keys, "clade_name").agg(F.count(F.lit(1)).alias("hits"))
-    best = per_species.groupBy(*keys).agg(F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("clade_name").alias("clade_name"))).alias("b"))
-    return best.select(*keys, F.col("b.clade_name").alias("clade_name"))
+    per_species = hits.groupBy(*keys, "species_no").agg(F.count(F.lit(1)).alias("hits"))
+    best = per_species.groupBy(*keys).agg(F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("species_no").alias("species_no"))).alias("b"))
+    return best.select(*keys, F.col("b.species_no").alias("species_no"))
 
 
 def lineage_prefixes(clade: str = "clade_name"):
@@ -48,9 +74,9 @@ def lineage_prefixes(clade: str = "clade_name"):
 
 
 def chunk_profiles(assigned: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Relative abundance (percent) of every clade per run and chunk."""
-    counts = assigned.groupBy("run_accession", "chunk_idx", "clade_name").agg(F.count(F.lit(1)).alias("n"))
-    w = counts.join(lengths, "clade_name").withColumn("w", F.col("n") / F.col("marker_length"))
+    """Relative abundance (percent) of every clade per run and chunk. ``lengths`` come from :func:`marker_lengths`."""
+    counts = assigned.groupBy("run_accession", "chunk_idx", "species_no").agg(F.count(F.lit(1)).alias("n"))
+    w = counts.join(lengths, "species_no").withColumn("w", F.col("n") / F.col("marker_length"))
     totals = w.groupBy("run_accession", "chunk_idx").agg(F.sum("w").alias("_tot"))
     scaled = w.join(totals, ["run_accession", "chunk_idx"]).withColumn("pct", 100 * F.col("w") / F.col("_tot"))
     return (

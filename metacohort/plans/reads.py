@@ -120,6 +120,13 @@ def profile_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxa.profile_taxa(reads, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir))
 
 
+def kmer_profile_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the profiler gives simulated reads the species they come from."""
+    reads = ensure_parallel(cut_lineage(clean_reads(spark, data_dir).select("run_accession", "read_idx", "seq")))
+    origins, markers = (read_table(spark, data_dir, name) for name in ("read_origins", "markers"))
+    return taxa.assignment_accuracy(reads, origins, markers, _marker_index(spark, data_dir))
+
+
 def _marker_index(spark: SparkSession, data_dir: str):
     """Informative marker k-mers, written once per job run and broadcast when small enough."""
     return broadcast_if_small(cut_lineage(taxa.informative_kmers(read_table(spark, data_dir, "markers"))))

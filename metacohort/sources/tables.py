@@ -21,6 +21,8 @@ RUNS = _schema(
 
 READS = _schema(("run_accession", S), ("read_idx", L), ("header", S), ("seq", S), ("qual", S))
 
+READ_ORIGINS = _schema(("run_accession", S), ("read_idx", L), ("marker_id", S))
+
 CHUNK_PROFILES = _schema(
     ("file_name", S), ("clade_name", S), ("ncbi_tax_id", S), ("relative_abundance", S),
     ("additional_species", S),
@@ -52,6 +54,7 @@ VARIANTS = _schema(
 SCHEMAS = {
     "runs": RUNS,
     "reads": READS,
+    "read_origins": READ_ORIGINS,
     "chunk_profiles": CHUNK_PROFILES,
     "markers": MARKERS,
     "contigs": CONTIGS,

@@ -11,7 +11,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import revcomp
-from metacohort.operators import kmers
+from metacohort.operators import kmers, taxa
 from metacohort.operators import reads as ops
 from metacohort.sources.files import read_fastq
 
@@ -127,3 +127,16 @@ def test_kmer_counts_match_plain_counting(spark, monkeypatch):
         found = kmers.kmer_spectrum(spark.createDataFrame(rows, SCHEMA).repartition(3), 21, 2).collect()
         assert {(r.run_accession, r["kmer"]): r["count"] for r in found} == {key: n for key, n in expected.items() if n > 1}
         assert len(found) == len({(r.run_accession, r["kmer"]) for r in found})
+
+
+def test_accuracy_of_assigned_reads(spark):
+    random = Random(7)
+    genes = {name: "".join(random.choices("ACGT", k=300)) for name in ("m1", "m2", "m3")}
+    species = {"m1": "k__A|s__b", "m2": "k__A|s__a", "m3": "k__A|s__a"}
+    markers = spark.createDataFrame([(m, species[m], 1, "f", seq) for m, seq in genes.items()], "marker_id string, clade_name string, tax_id long, gene_family string, seq string")
+    reads = [("r", 0, genes["m1"][:80]), ("r", 1, genes["m2"][40:90]), ("r", 2, genes["m3"][:60]), ("r", 3, "A" * 50), ("r", 4, genes["m1"][9:70]), ("q", 0, "ACGT"), ("q", 1, genes["m1"][:50])]
+    origins = [("r", 0, "m1"), ("r", 0, "m1"), ("r", 1, "m3"), ("r", 2, "m1"), ("r", 3, "m2"), ("r", 4, "gone"), ("q", 0, "m2")]
+    found = taxa.assignment_accuracy(
+        spark.createDataFrame(reads, "run_accession string, read_idx long, seq string"), spark.createDataFrame(origins, "run_accession string, read_idx long, marker_id string"),
+        markers, taxa.informative_kmers(markers))
+    assert {tuple(row) for row in found.collect()} == {("r", 4, 3, 2, 0.5, 2 / 3), ("q", 1, 0, 0, 0.0, None)}
