@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metacohort.llm.common import pick, text_or_empty
-from metacohort.llm.words import mix, text_slices, hashed_words
+from metacohort.llm.words import hashed_words, mix, text_slices
 
 LEAST = 4  # periods in a run
 SHORTEST = 6  # words in a run

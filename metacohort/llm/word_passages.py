@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from metacohort.llm.hash_filter import HashFilter
 from metacohort.llm.repeated_passages import placed_documents
-from metacohort.llm.words import mix, text_slices, hashed_words
+from metacohort.llm.words import hashed_words, mix, text_slices
 from metacohort.session import cut_lineage
 
 WINDOW = 20
