@@ -164,24 +164,58 @@ def pivot_wide(long: DataFrame, index: list[str], column: str, value: str, value
     return wide.select(*index, *[F.col(f"`{v}`").alias(f"{v}{suffix}") for v in values])
 
 
-def write_abundance_table(wide: DataFrame, path: str) -> None:
-    """Write the wide clade-by-run table as tab-separated files, each with the header.
+def write_abundance_table(merged: DataFrame, path: str, suffix: str = "_profile", cells_per_file: int = 20_000_000) -> None:
+    """Write merged profiles as a wide table: ``clade_name``, ``NCBI_tax_id``, then one ``<run><suffix>`` column per run.
 
-    A small table makes one file; a large one is written by many tasks.
+    Tab-separated files, each with the header; the number of files follows the number of cells. A clade is one
+    line, put together from its present runs in order, with 0.0 for each run between them. So only measured cells are
+    shuffled, and no DataFrame has a column per run. Tabs and line breaks inside names become spaces.
     """
-    wide.write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
+    def field(text):
+        return F.coalesce(F.regexp_replace(text, "[\t\r\n]", " "), F.lit(""))
+
+    merged = merged.filter(F.col("run_accession").isNotNull())
+    sizes = merged.agg(F.count_distinct("run_accession").alias("runs"), F.count_distinct("clade_name").alias("clades")).first()
+    n_files = max(1, -(-sizes["runs"] * sizes["clades"] // cells_per_file))
+    runs = dense_index(merged, "run_accession")
+
+    names = F.transform(F.sort_array("_runs"), lambda run: F.concat(F.lit("\t"), field(run), F.lit(suffix)))
+    header = merged.agg(F.collect_set("run_accession").alias("_runs")).select(
+        F.explode(F.sequence(F.lit(0), F.lit(n_files - 1))).alias("_file"), F.lit(None).cast("string").alias("clade_name"),
+        F.concat(F.lit("clade_name\tNCBI_tax_id"), F.array_join(names, "")).alias("value"),
+    )
+
+    clades = merged.join(runs, "run_accession").groupBy("clade_name").agg(
+        F.max("ncbi_tax_id").alias("_tax"),
+        F.sort_array(F.collect_list(F.struct("_ci", F.coalesce("relative_abundance", F.lit(0.0)).alias("value")))).alias("_cells"),
+    )
 
+    def with_gap(cell, i):
+        before = F.coalesce(F.get("_cells", i - 1)["_ci"], F.lit(-1))
+        return F.concat(F.repeat(F.lit("\t0.0"), cell["_ci"] - before - 1), F.lit("\t"), cell["value"].cast("string"))
 
-def melt_abundance(wide: DataFrame, suffix: str = "_profile") -> DataFrame:
-    """Wide clade-by-run table -> ``clade_name, run_accession, value`` (NULL cells kept)."""
-    value_cols = [c for c in wide.columns if c.endswith(suffix)]
-    long = wide.unpivot(
-        ["clade_name"], [F.col(f"`{c}`").try_cast("double").alias(c) for c in value_cols], "run_column", "value"
+    rest = F.repeat(F.lit("\t0.0"), F.lit(sizes["runs"] - 1) - F.element_at("_cells", -1)["_ci"])
+    lines = clades.select(
+        F.pmod(F.xxhash64("clade_name"), F.lit(n_files)).cast("int").alias("_file"), "clade_name",
+        F.concat(field("clade_name"), F.lit("\t"), field("_tax"), F.array_join(F.transform("_cells", with_gap), ""), rest).alias("value"),
     )
-    return long.select(
+    table = header.unionByName(lines).withColumn("file", F.format_string("part-%05d.tsv", "_file"))
+    write_text_files(table.repartition("file").sortWithinPartitions("file", F.asc_nulls_first("clade_name")), path)
+
+
+def melt_abundance(table: DataFrame, suffix: str = "_profile") -> DataFrame:
+    """Lines of a wide table (``columns``, ``cells``) -> ``clade_name, run_accession, value``, a row per run column.
+
+    Empty cells and cells that are no numbers are NULL.
+    """
+    cell = F.explode(F.arrays_zip("columns", "cells")).alias("cell")
+    name = F.col("cell.columns")
+    return table.select(F.get("cells", F.array_position("columns", "clade_name").cast("int") - 1).alias("clade_name"), cell).filter(
+        name.endswith(suffix)
+    ).select(
         "clade_name",
-        F.regexp_replace("run_column", suffix + "$", "").alias("run_accession"),
-        "value",
+        F.expr(f"left(cell.columns, length(cell.columns) - {len(suffix)})").alias("run_accession"),
+        F.col("cell.cells").try_cast("double").alias("value"),
     )
 
 

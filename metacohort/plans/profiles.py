@@ -77,32 +77,19 @@ def split_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.split_lineage(read_table(spark, data_dir, "chunk_profiles"))
 
 
-def _merged_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_sample_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs aligned on clade with 0 for absent clades; also writes the wide table."""
     merged = cut_lineage(_merged(spark, data_dir))
+    profiles.write_abundance_table(merged, job_path(spark, "merge_sample_profiles", data_dir, "wide"))
     runs = merged.select("run_accession").distinct()
-    return merged, profiles.zero_fill(merged, runs, "run_accession", merged, "clade_name", "relative_abundance")
-
-
-def _wide_table(merged: DataFrame, dense: DataFrame) -> DataFrame:
-    run_ids = profiles.run_values(merged)
-    tax = merged.groupBy("clade_name").agg(F.max("ncbi_tax_id").alias("NCBI_tax_id"))
-    wide = profiles.pivot_wide(dense, ["clade_name"], "run_accession", "relative_abundance", run_ids, "_profile")
-    return tax.join(wide, "clade_name").select("clade_name", "NCBI_tax_id", *[f"`{r}_profile`" for r in run_ids])
-
-
-def merge_sample_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs aligned on clade with 0 for absent clades; also writes the wide TSV table."""
-    merged, dense = _merged_dense(spark, data_dir)
-    dense = cut_lineage(dense)
-    profiles.write_abundance_table(_wide_table(merged, dense), job_path(spark, "merge_sample_profiles", data_dir, "wide"))
+    dense = profiles.zero_fill(merged, runs, "run_accession", merged, "clade_name", "relative_abundance")
     return dense.select("run_accession", "clade_name", "relative_abundance")
 
 
 def melt_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table, read it back as text and melt it to long form."""
-    merged, dense = _merged_dense(spark, data_dir)
     path = job_path(spark, "melt_abundance", data_dir, "wide")
-    profiles.write_abundance_table(_wide_table(merged, dense), path)
+    profiles.write_abundance_table(cut_lineage(_merged(spark, data_dir)), path)
     return profiles.melt_abundance(read_abundance_table(spark, path))
 
 

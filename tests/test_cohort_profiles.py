@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from metacohort.functions.titles import title_condition
 from metacohort.operators import cohort, profiles
-from metacohort.sources.files import read_profile_files, write_profile_files
+from metacohort.sources.files import read_abundance_table, read_profile_files, write_profile_files
 from metacohort.sources.tables import read_table
 
 PROFILE = "file_name string, clade_name string, ncbi_tax_id string, relative_abundance string, additional_species string"
@@ -100,15 +101,43 @@ def test_reference_layout_profile_files(spark):
         ("ERR1", "k__Archaea", 10.0), ("ERR1", "k__Bacteria", 90.0)]
 
 
-def test_melt_inverts_pivot(spark, sf001):
+@pytest.mark.parametrize("cells_per_file", [20_000_000, 500])
+def test_melt_inverts_the_written_table(spark, sf001, tmp_path, cells_per_file):
     merged = profiles.merge_chunk_profiles(read_table(spark, sf001, "chunk_profiles"))
     runs = merged.select("run_accession").distinct()
     dense = profiles.zero_fill(merged, runs, "run_accession", merged, "clade_name", "relative_abundance")
-    wide = profiles.pivot_wide(dense, ["clade_name"], "run_accession", "relative_abundance", profiles.run_values(merged), "_profile")
-    long = profiles.melt_abundance(wide)
+    profiles.write_abundance_table(merged, str(tmp_path), cells_per_file=cells_per_file)
+    long = profiles.melt_abundance(read_abundance_table(spark, str(tmp_path)))
     a = sorted((r["clade_name"], r["run_accession"], r["value"]) for r in long.collect())
     b = sorted((r["clade_name"], r["run_accession"], r["relative_abundance"]) for r in dense.collect())
     assert a == b
+    assert (len(list(tmp_path.glob("*.tsv"))) > 1) == (cells_per_file == 500)
+
+
+def test_wide_table_of_many_runs(spark, tmp_path):
+    """Run i of 50,000 has clade i mod 7; the other six are absent and read back as 0."""
+    merged = spark.range(50_000).select(
+        F.format_string("R%05d", "id").alias("run_accession"), F.concat(F.lit("k__"), F.col("id") % 7).alias("clade_name"),
+        F.lit("2").alias("ncbi_tax_id"), (F.col("id") + 1.0).alias("relative_abundance"))
+    profiles.write_abundance_table(merged, str(tmp_path))
+    long = profiles.melt_abundance(read_abundance_table(spark, str(tmp_path)))
+    run = F.substring("run_accession", 2, 5).cast("int")
+    expected = F.when(F.substring("clade_name", 4, 1).cast("int") == run % 7, run + 1.0).otherwise(0.0)
+    found = long.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value") != expected).alias("wrong")).first()
+    assert tuple(found) == (350_000, 0)
+
+
+def test_wide_table_from_elsewhere(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("#comment\nclade_name\tNCBI_tax_id\tB_profile\tA_profile\nk__X\t2\t1.5\t\n")
+    (tmp_path / "b.tsv").write_text("clade_name\tA_profile\tB_profile\nk__Y\tn/a\t2e-1\n")
+    rows = profiles.melt_abundance(read_abundance_table(spark, str(tmp_path))).collect()
+    assert {tuple(r) for r in rows} == {("k__X", "B", 1.5), ("k__X", "A", None), ("k__Y", "A", None), ("k__Y", "B", 0.2)}
+
+
+def test_wide_table_without_rows(spark, tmp_path):
+    empty = spark.createDataFrame([], "run_accession string, clade_name string, ncbi_tax_id string, relative_abundance double")
+    profiles.write_abundance_table(empty, str(tmp_path))
+    assert profiles.melt_abundance(read_abundance_table(spark, str(tmp_path))).collect() == []
 
 
 def test_missing_chunks_counted_as_zero(spark):
