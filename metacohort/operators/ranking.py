@@ -63,28 +63,28 @@ def hash_bucket(key: Column, bits: int = 12) -> Column:
 
 
 def running_totals_desc(
-    df: DataFrame, order_col: str, sum_cols: Sequence[str], bucket: Column
+    df: DataFrame, order_col: str, sum_cols: Sequence[str], bucket: Column, group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``cum_<c>`` = sum of ``c`` over rows with ``order_col`` >= this row's value.
+    """Add ``cum_<c>`` = sum of ``c`` over the group's rows with ``order_col`` >= this row's value.
 
-    ``df`` must have one row per distinct ``order_col`` (group first). ``bucket`` must be
+    ``df`` must have one row per group and distinct ``order_col`` (aggregate first). ``bucket`` must be
     non-increasing as ``order_col`` grows (e.g. ``-floor(score * 4096)``). The offsets table has
-    one row per bucket; adaptive execution broadcasts it when it is small.
+    one row per group and bucket; adaptive execution broadcasts it when it is small.
     """
     b = "_run_bucket"
     keyed = df.withColumn(b, bucket)
-    within = Window.partitionBy(b).orderBy(F.col(order_col).desc()).rowsBetween(
+    within = Window.partitionBy(*group_cols, b).orderBy(F.col(order_col).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = keyed
     for c in sum_cols:
         local = local.withColumn(f"_loc_{c}", F.sum(c).over(within))
-    before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = keyed.groupBy(b).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    before = Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy(*group_cols, b).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     for c in sum_cols:
         offsets = offsets.withColumn(f"_off_{c}", F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)))
-    offsets = offsets.select(b, *[f"_off_{c}" for c in sum_cols])
-    out = local.join(offsets, on=b)
+    offsets = offsets.select(*group_cols, b, *[f"_off_{c}" for c in sum_cols])
+    out = local.join(offsets, on=[*group_cols, b])
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_loc_{c}"))
     return out.drop(b, *[f"_loc_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])

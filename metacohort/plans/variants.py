@@ -198,7 +198,7 @@ def tree_count_sweep(spark: SparkSession, data_dir: str, grid: list[int] | None
     train = _train(split_rows(spark, data_dir))
     folds = classify.stratified_folds(train)
     weighted = cut_lineage(classify.with_weights(folds, classify.class_weights(train)))
-    return classify.tree_count_sweep(spark, weighted, FEATURE_SETS[1], grid or TREE_GRID, seed=123)
+    return classify.tree_count_sweep(weighted, FEATURE_SETS[1], grid or TREE_GRID, seed=123)
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

@@ -6,7 +6,11 @@ from collections import defaultdict
 from functools import partial
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from metacohort.operators import classify
 from metacohort.operators.classify import roc_auc
 from metacohort.plans import variants
 
@@ -50,3 +54,22 @@ def test_sweep_has_a_row_per_size(spark, sf0001):
     rows = variants.tree_count_sweep(spark, sf0001, [2, 5]).collect()
     assert sorted(r.n_trees for r in rows) == [2, 5]
     assert all(0 <= r.mean_auc <= 1 and r.sd_auc >= 0 for r in rows)
+
+
+def test_first_trees_score_like_a_forest_of_their_own(spark, sf0001):
+    rows = variants.set_rows(variants.features(spark, sf0001), 4).withColumn("weight", F.lit(1.0))
+    model = classify.forest(variants.FEATURE_SETS[4], trees=7).fit(rows)
+    keys = ["AlleleID", "Assembly", "label"]
+    found = classify.score_by_size(model, rows, keys, [1, 3, 7]).cache()
+    alone = VectorAssembler(inputCols=variants.FEATURE_SETS[4], outputCol="features").transform(rows).select(*keys, "features")
+    for i, tree in enumerate(model.stages[-1].trees):
+        tree.setProbabilityCol(f"p{i}").setRawPredictionCol(f"r{i}").setPredictionCol(f"c{i}")
+        alone = tree.transform(alone)
+    for size in (1, 3, 7):
+        mean = sum(vector_to_array(f"p{i}")[1] for i in range(size)) / size
+        expected = {r[:3]: r[3] for r in alone.select(*keys, mean.alias("p")).collect()}
+        own = found.filter(F.col("n_trees") == size)
+        assert {(r.AlleleID, r.Assembly, r.label): pytest.approx(r.probability) for r in own.collect()} == expected
+        of_trees = roc_auc(alone.select("label", mean.alias("score"))).first().auc
+        by_size = roc_auc(found, "probability", groups=["n_trees"]).filter(F.col("n_trees") == size).first().auc
+        assert by_size == pytest.approx(of_trees)
