@@ -1,16 +1,17 @@
-"""Linear model, one-way ANOVA and the species report.
+"""Linear model, one-way ANOVA, comparisons between stages and the species report.
 
-The model is ``log_abundance ~ sample_title + species`` with treatment coding and the
-alphabetically first level of each factor as baseline. The species table is complete (every
-run has every species), so group and species effects are orthogonal and least squares reduces
-to group and species means: the fit is a pair of ``groupBy`` aggregations, never a design
-matrix. With ``n`` runs, ``S`` species, ``G`` groups, grand mean ``m``:
+The model is ``response ~ sample_title + species`` with treatment coding and the first level of each factor as baseline.
+There are few groups and many species, so the species effects are eliminated: each species' rows are centred on its own
+mean, which leaves one small system for the group effects, and the species effects follow from those. The fit is one
+aggregation per species and one over all species, never a design matrix, and cells may be missing. With ``n_sg`` rows of
+species ``s`` in group ``g`` and ``w_s = n_sg / n_s``:
 
-* Intercept ``m_g0 + m_s0 - m``, variance ``s2 (1/(S n_g0) + 1/n - 1/(nS))``
-* Group ``g`` ``m_g - m_g0``, variance ``s2 (1/n_g + 1/n_g0) / S``
-* Species ``s`` ``m_s - m_s0``, variance ``s2 2/n``
+* Groups: ``A a = r``, ``A = diag(sum_s n_sg) - sum_s n_s w_s w_s'``, ``r_g = sum_s n_sg (m_sg - m_s)``, covariance ``s2 C``,
+  ``C = A^-1``
+* Species ``s``: ``b_s = m_s - w_s a``; the intercept is that of the baseline species, the other terms are differences to it,
+  with variance ``s2 (1/n_s + 1/n_0 + d' C d)``, ``d = w_s - w_0``
 
-with ``RSS = sum_s n var_s - S sum_g n_g (m_g - m)^2``, ``df = nS - S - G + 1``, ``s2 = RSS/df``.
+``RSS = sum_s n_s var_s - r a``, ``df = rows - species - groups + 1`` and ``s2 = RSS / df``.
 """
 
 from __future__ import annotations
@@ -18,67 +19,65 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.stats import f_upper_p, t_two_sided_p
+from metacohort.session import cut_lineage
 
 TERM_COLUMNS = ["term", "factor", "level", "estimate", "std_err", "t_value", "p_value"]
 
 
 @dataclass
 class ModelFit:
-    """Scalars of the additive fit, plus the per-species means kept as a DataFrame."""
+    """The additive fit: scalars, the group effects, and one row per species kept as a DataFrame."""
 
-    n_runs: int
-    n_species: int
     n_obs: int
-    grand_mean: float
     tss: float
     rss: float
     df_resid: int
     n_params: int
-    groups: list[tuple[str, int, float]]  # (title, runs, mean)
-    base_species: str
-    base_species_mean: float
-    species_means: DataFrame
+    groups: list[str]
+    group_effects: np.ndarray  # the baseline group's is 0
+    group_covariance: np.ndarray  # up to the residual variance; zeros for the baseline group
+    species: DataFrame  # species, n, m (mean), v (variance), w (share of each group)
 
 
 def fit_additive_model(table: DataFrame, response: str = "log_abundance") -> ModelFit:
+    """Least squares over the rows of ``sample_title, species`` and a response; rows without a response are left out.
+
+    Raises ValueError when there are no rows, or when groups share too few species to tell their effects apart.
+    """
     y = F.col(response)
-    groups = (
-        table.groupBy("sample_title")
-        .agg(F.count_distinct("run_accession").alias("n_g"), F.avg(y).alias("m_g"))
-        .orderBy("sample_title")
-        .collect()
-    )
-    species = table.groupBy("species").agg(
-        F.avg(y).alias("m_s"), F.var_pop(y).alias("v_s"), F.count(F.lit(1)).alias("c_s")
-    ).cache()
+    table = table.filter(y.isNotNull())
+    groups = [r[0] for r in table.select("sample_title").distinct().orderBy("sample_title").collect()]
+    if not groups:
+        raise ValueError("the species table has no rows to fit")
+    own = [F.when(F.col("sample_title") == g, y) for g in groups]
+    species = cut_lineage(table.groupBy("species").agg(
+        F.count(y).alias("n"), F.avg(y).alias("m"), F.var_pop(y).alias("v"),
+        F.array(*[F.count(c) / F.count(y) for c in own]).alias("w"),
+        F.array(*[F.coalesce(F.avg(c) - F.avg(y), F.lit(0.0)) for c in own]).alias("d"),
+    ))
+    n, (w, d), k = F.col("n"), (F.col("w"), F.col("d")), range(len(groups))
     s = species.agg(
-        F.count(F.lit(1)).alias("S"),
-        F.sum(F.col("c_s")).alias("N"),
-        F.sum(F.col("c_s") * F.col("v_s")).alias("ssw"),
-        (F.sum(F.col("c_s") * F.col("m_s")) / F.sum("c_s")).alias("m"),
-        F.min("species").alias("s0"),
-        F.min_by("m_s", "species").alias("m_s0"),
+        F.count(F.lit(1)).alias("species"), F.sum(n).alias("rows"), (F.sum(n * F.col("m")) / F.sum(n)).alias("mean"),
+        F.sum(n * F.col("v")).alias("within"),
+        F.array(*[F.sum(n * w[g]) for g in k]).alias("sizes"),
+        F.array(*[F.sum(n * w[g] * w[h]) for g in k for h in k]).alias("products"),
+        F.array(*[F.sum(n * w[g] * d[g]) for g in k]).alias("right"),
     ).first()
-    n = sum(r["n_g"] for r in groups)
-    S, N = int(s["S"] or 0), int(s["N"] or 0)
-    if N != n * S:
-        raise ValueError("the species table is not complete (every run needs every species)")
-    m = float(s["m"])
-    between_species = species.agg(F.sum((F.col("m_s") - F.lit(m)) ** 2)).first()[0] or 0.0
-    species.unpersist()
-    ssg = S * sum(r["n_g"] * (r["m_g"] - m) ** 2 for r in groups)
-    ssw = float(s["ssw"] or 0.0)
-    tss = ssw + n * between_species
-    rss = max(ssw - ssg, 0.0)
-    p = 1 + (len(groups) - 1) + (S - 1)
-    m_s0 = s["m_s0"]
-    return ModelFit(n, S, N, m, tss, rss, N - p, p,
-                    [(r["sample_title"], int(r["n_g"]), float(r["m_g"])) for r in groups],
-                    s["s0"], float(m_s0), species)
+    between = species.agg(F.sum(n * (F.col("m") - s["mean"]) ** 2)).first()[0]
+    system = (np.diag(s["sizes"]) - np.reshape(s["products"], (len(groups), -1)))[1:, 1:]
+    if np.linalg.matrix_rank(system, tol=1e-9 * s["rows"]) < len(groups) - 1:
+        raise ValueError("groups share too few species to tell group effects from species effects")
+    right, covariance = np.array(s["right"]), np.zeros((len(groups), len(groups)))
+    covariance[1:, 1:] = np.linalg.inv(system)
+    effects = covariance @ right
+    params = len(groups) + s["species"] - 1
+    rss = max(s["within"] - float(right[1:] @ effects[1:]), 0.0)
+    return ModelFit(s["rows"], s["within"] + between, rss, s["rows"] - params, params, groups, effects, covariance, species)
 
 
 def _term_rows(df: DataFrame, df_resid: int) -> DataFrame:
@@ -87,25 +86,35 @@ def _term_rows(df: DataFrame, df_resid: int) -> DataFrame:
 
 
 def linear_model_terms(spark: SparkSession, fit: ModelFit) -> DataFrame:
-    """One row per model term: estimate, standard error, t and two-sided p."""
-    s2 = fit.rss / fit.df_resid if fit.df_resid > 0 else float("nan")
-    n, S = fit.n_runs, fit.n_species
-    title0, n_g0, m_g0 = fit.groups[0]
-    intercept = [("Intercept", None, None, m_g0 + fit.base_species_mean - fit.grand_mean,
-                  math.sqrt(s2 * (1.0 / (S * n_g0) + 1.0 / n - 1.0 / (n * S))))]
-    group_terms = [
-        (f"sample_title[T.{t}]", "sample_title", t, m_g - m_g0, math.sqrt(s2 * (1.0 / n_g + 1.0 / n_g0) / S))
-        for t, n_g, m_g in fit.groups[1:]
+    """One row per model term: estimate, standard error, t and two-sided p (the last three NULL without residual freedom)."""
+    s2 = fit.rss / fit.df_resid if fit.df_resid > 0 else None
+    base = fit.species.orderBy("species").first()
+    share = np.array(base["w"])
+
+    def error(variance: float) -> float | None:
+        return None if s2 is None else math.sqrt(s2 * variance)
+
+    intercept = base["m"] - float(share @ fit.group_effects)
+    rows = [("Intercept", None, None, intercept, error(1 / base["n"] + float(share @ fit.group_covariance @ share)))]
+    rows += [
+        (f"sample_title[T.{g}]", "sample_title", g, float(fit.group_effects[i]), error(float(fit.group_covariance[i, i])))
+        for i, g in enumerate(fit.groups) if i
     ]
-    schema = "term string, factor string, level string, estimate double, std_err double"
-    small = spark.createDataFrame(intercept + group_terms, schema)
-    se_species = math.sqrt(s2 * 2.0 / n)
-    species_terms = fit.species_means.filter(F.col("species") != fit.base_species).select(
+    small = spark.createDataFrame(rows, "term string, factor string, level string, estimate double, std_err double")
+
+    def total(terms: list[Column]) -> Column:
+        return sum(terms, F.lit(0.0))
+
+    k = range(1, len(fit.groups))
+    w = F.col("w")
+    effect = F.col("m") - total([w[g] * float(fit.group_effects[g]) for g in k])
+    spread = total([(w[g] - float(share[g])) * (w[h] - float(share[h])) * float(fit.group_covariance[g, h]) for g in k for h in k])
+    species_terms = fit.species.filter(F.col("species") != base["species"]).select(
         F.concat(F.lit("Species[T."), F.col("species"), F.lit("]")).alias("term"),
         F.lit("species").alias("factor"),
         F.col("species").alias("level"),
-        (F.col("m_s") - F.lit(fit.base_species_mean)).alias("estimate"),
-        F.lit(se_species).alias("std_err"),
+        (effect - intercept).alias("estimate"),
+        F.sqrt(F.lit(s2).cast("double") * (1 / F.col("n") + 1 / base["n"] + spread)).alias("std_err"),
     )
     return _term_rows(small.unionByName(species_terms), fit.df_resid)
 
