@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import codons, count_of, revcomp
-from metacohort.session import spread
+from metacohort.operators.profiles import zero_fill
+from metacohort.operators.stats import benjamini_hochberg, species_anova
+from metacohort.session import cut_lineage, spread
 from metacohort.sources.named_files import write_text_files
 
 # Standard genetic code (NCBI table 1): amino acids for codons in TCAG order, '*' = stop.
@@ -167,3 +169,40 @@ def write_fasta(df: DataFrame, id_col: str, seq_col: str, path: str, partition_c
         name.alias("file"), F.col(id_col).alias("_id"), F.concat(F.lit(">"), F.col(id_col), F.lit("\n"), F.col(seq_col)).alias("value")
     )
     write_text_files(records.repartition("file").sortWithinPartitions("file", "_id"), path)
+
+
+def function_links(annotations: DataFrame) -> DataFrame:
+    """Ortholog groups that lie together on contigs: ``ortholog_a < ortholog_b``, the contigs and runs where they do.
+
+    Several proteins of one group on a contig count once. Pairs are formed within a contig only and counted per run first.
+    """
+    found = annotations.filter(F.col("ortholog_group").isNotNull()).groupBy("run_accession", "contig_id").agg(
+        F.sort_array(F.collect_set("ortholog_group")).alias("groups"))
+    first = found.select("run_accession", "groups", F.posexplode("groups").alias("i", "ortholog_a"))
+    pairs = first.select("run_accession", "ortholog_a", F.explode(F.slice("groups", F.col("i") + 2, F.size("groups"))).alias("ortholog_b"))
+    per_run = pairs.groupBy("ortholog_a", "ortholog_b", "run_accession").agg(F.count(F.lit(1)).alias("contigs"))
+    return per_run.groupBy("ortholog_a", "ortholog_b").agg(F.sum("contigs").alias("contigs"), F.count(F.lit(1)).alias("runs"))
+
+
+def function_shares(annotations: DataFrame, runs_in: DataFrame) -> DataFrame:
+    """``run_accession, sample_title, ortholog_group, share``: each group's share of a run's annotated proteins, 0 where absent.
+
+    Runs without an annotated protein are left out. ``annotations`` is read several times; pass a written table.
+    """
+    counts = annotations.filter(F.col("ortholog_group").isNotNull()).groupBy("run_accession", "ortholog_group").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(counts.join(runs_in, "run_accession"))
+    totals = counts.groupBy("run_accession", "sample_title").agg(F.sum("n").alias("total"))
+    shares = counts.join(totals.drop("sample_title"), "run_accession").select(
+        "run_accession", "ortholog_group", (F.col("n") / F.col("total")).alias("share"))
+    return zero_fill(shares, totals.drop("total"), "run_accession", shares, "ortholog_group", "share")
+
+
+def function_differences(shares: DataFrame, titles: dict[str, str]) -> DataFrame:
+    """Analysis of variance of each ortholog group's shares across the disease groups, adjusted for the number of tests.
+
+    ``titles`` maps ``sample_title`` to the name of the column with that group's mean share, NULL if it has no run.
+    """
+    means = shares.groupBy("ortholog_group").agg(
+        *[F.avg(F.when(F.col("sample_title") == title, F.col("share"))).alias(name) for title, name in titles.items()])
+    tests = species_anova(shares, "share", item="ortholog_group", least_within=1e-12).select("ortholog_group", "f_value", "p_value")
+    return benjamini_hochberg(cut_lineage(means.join(tests, "ortholog_group")))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.stats import f_upper_p, t_two_sided_p
+from metacohort.operators.ranking import running_totals_desc
 from metacohort.session import cut_lineage
 
 TERM_COLUMNS = ["term", "factor", "level", "estimate", "std_err", "t_value", "p_value"]
@@ -148,16 +149,19 @@ def model_summary(spark: SparkSession, fit: ModelFit) -> DataFrame:
     )
 
 
-def species_anova(table: DataFrame, value: str = "abundance") -> DataFrame:
-    """One-way ANOVA of each species' values across disease groups."""
-    cells = table.groupBy("species", "sample_title").agg(
+def species_anova(table: DataFrame, value: str = "abundance", item: str = "species", least_within: float = 0.0) -> DataFrame:
+    """One-way ANOVA of each item's values across disease groups.
+
+    A within-group sum of squares of at most ``least_within`` times the total counts as none, which leaves F undefined.
+    """
+    cells = table.groupBy(item, "sample_title").agg(
         F.count(F.lit(1)).alias("n_g"), F.avg(value).alias("m_g"), F.var_samp(value).alias("v_g")
     )
-    per_species = Window.partitionBy("species")
+    per_item = Window.partitionBy(item)
     cells = cells.withColumn(
-        "m", F.sum(F.col("n_g") * F.col("m_g")).over(per_species) / F.sum("n_g").over(per_species)
+        "m", F.sum(F.col("n_g") * F.col("m_g")).over(per_item) / F.sum("n_g").over(per_item)
     )
-    out = cells.groupBy("species").agg(
+    out = cells.groupBy(item).agg(
         F.count(F.lit(1)).alias("G"),
         F.sum("n_g").alias("n"),
         F.sum(F.col("n_g") * (F.col("m_g") - F.col("m")) ** 2).alias("ssb"),
@@ -165,13 +169,59 @@ def species_anova(table: DataFrame, value: str = "abundance") -> DataFrame:
     )
     dfb = (F.col("G") - 1).cast("int")
     dfw = (F.col("n") - F.col("G")).cast("int")
-    ok = (dfb > 0) & (dfw > 0) & (F.col("ssw") > 0)
+    ok = (dfb > 0) & (dfw > 0) & (F.col("ssw") > least_within * (F.col("ssw") + F.col("ssb")))
     f = F.when(ok, (F.col("ssb") / dfb) / (F.col("ssw") / dfw))
     return out.select(
-        "species", dfb.alias("df_between"), dfw.alias("df_within"), f.alias("f_value"),
+        item, dfb.alias("df_between"), dfw.alias("df_within"), f.alias("f_value"),
     ).withColumn("p_value", f_upper_p(F.col("f_value"), F.col("df_between"), F.col("df_within")))
 
 
+def benjamini_hochberg(tests: DataFrame, p: str = "p_value", q: str = "q_value") -> DataFrame:
+    """Add ``q``, the p-values adjusted for the false discovery rate over all rows that have one; NULL without.
+
+    The adjusted value is the least ``rows * p' / rank(p')`` over all ``p' >= p``. Ranks and minima are taken in buckets of
+    the distinct p-values, so no task sorts them all. ``tests`` is read twice.
+    """
+    bucket = F.floor(F.log2(F.greatest(F.col(p), F.lit(1e-300))) * 64)
+    distinct = tests.filter(F.col(p).isNotNull()).groupBy(p).agg(F.count(F.lit(1)).alias("_n")).withColumn("_order", -F.col(p))
+    ranked = cut_lineage(running_totals_desc(distinct, "_order", ["_n"], bucket).withColumn("_bucket", bucket))
+    rows = ranked.agg(F.sum("_n")).first()[0] or 0
+    ranked = ranked.withColumn("_raw", F.col(p) * (F.lit(rows) / F.col("cum__n")))
+    from_above = Window.partitionBy("_bucket").orderBy(F.desc(p)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = ranked.groupBy("_bucket").agg(F.min("_raw").alias("_low")).select("_bucket", F.min("_low").over(later).alias("_later"))
+    adjusted = ranked.withColumn("_own", F.min("_raw").over(from_above)).join(lowest, "_bucket").select(
+        p, F.least(F.lit(1.0), "_own", "_later").alias(q))
+    return tests.join(adjusted, p, "left").select(*tests.columns, q)
+
+
+def stage_changes(table: DataFrame, stages: dict[str, str]) -> DataFrame:
+    """Change of each species between every two disease stages, with Welch's t-test on ``log_abundance``.
+
+    ``stages`` maps ``sample_title`` to the stage's name, in order of the disease. t and p are NULL when a stage has fewer than
+    two runs or neither varies. ``q_value`` is adjusted over all species and pairs of stages.
+    """
+    order = F.create_map(*[F.lit(v) for i, title in enumerate(stages) for v in (title, i)])
+    names = F.array(*map(F.lit, stages.values()))
+    cells = cut_lineage(table.groupBy("species", order[F.col("sample_title")].alias("stage")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("abundance").alias("mean"),
+        F.avg("log_abundance").alias("log_mean"), F.var_samp("log_abundance").alias("var"),
+    ).filter(F.col("stage").isNotNull()))
+    pairs = cells.alias("a").join(cells.alias("b"), (F.col("a.species") == F.col("b.species")) & (F.col("a.stage") < F.col("b.stage")))
+    # Squared standard errors of the two means.
+    one, two = (F.when(F.col(f"{side}.n") > 1, F.col(f"{side}.var") / F.col(f"{side}.n")) for side in "ab")
+    varies = one + two > 0
+    freedom = (one + two) ** 2 / (one**2 / (F.col("a.n") - 1) + two**2 / (F.col("b.n") - 1))
+    tests = pairs.select(
+        "a.species", F.get(names, F.col("a.stage")).alias("stage_from"), F.get(names, F.col("b.stage")).alias("stage_to"),
+        F.col("a.mean").alias("mean_from"), F.col("b.mean").alias("mean_to"), (F.col("b.mean") - F.col("a.mean")).alias("change"),
+        F.when(varies, (F.col("b.log_mean") - F.col("a.log_mean")) / F.sqrt(one + two)).alias("t_value"),
+        F.when(varies, freedom).alias("_freedom"),
+    )
+    tested = tests.withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("_freedom"))).drop("_freedom")
+    return benjamini_hochberg(cut_lineage(tested))
+
+
 def species_group_report(means: DataFrame, anova: DataFrame, terms: DataFrame, alpha: float = 0.05) -> DataFrame:
     """One row per species: group means, ANOVA p-value and the model's species term."""
     def mean_of(title: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +35,10 @@ def classify_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def modelling_rows(raw: DataFrame) -> DataFrame:
-    """Benign or Pathogenic germline single-nucleotide variants, allele placeholders dropped."""
+def modelling_rows(raw: DataFrame, classes: list[str] = CLASSES) -> DataFrame:
+    """Germline single-nucleotide variants, Benign or Pathogenic unless other classes are named, allele placeholders dropped."""
     return raw.filter(
-        F.col("ClinicalSignificance").isin(CLASSES)
+        F.col("ClinicalSignificance").isin(classes)
         & F.col("OriginSimple").isin(ORIGINS)
         & (F.col("Type") == SNV)
     ).drop("ReferenceAllele", "AlternateAllele")
@@ -108,15 +110,15 @@ def chromosome_code(c):
     )
 
 
-def encode_features(rows: DataFrame) -> DataFrame:
-    """Label and model features per (AlleleID, Assembly)."""
+def encode_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Label and model features per (AlleleID, Assembly), with the columns in ``keep`` as they are."""
     alt, ref = F.col("AlternateAlleleVCF"), F.col("ReferenceAlleleVCF")
     flags = [(alt == b).cast("int").alias(f"alt_{b.lower()}") for b in "ATGC"] + [
         (ref == b).cast("int").alias(f"ref_{b.lower()}") for b in "ATGC"
     ]
     onc = F.col("Oncogenicity")
     return rows.dropDuplicates(VARIANT_KEY).select(
-        *VARIANT_KEY,
+        *VARIANT_KEY, *keep,
         (F.col("ClinicalSignificance") == "Pathogenic").cast("int").alias("label"),
         *flags,
         F.coalesce(F.col("PhenotypeList").eqNullSafe("Kabuki syndrome").cast("int"), F.lit(0)).alias("phenotype_flag"),
@@ -134,3 +136,18 @@ def class_by_chromosome(features: DataFrame) -> DataFrame:
     return features.groupBy("chromosome_code").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("pathogenic")
     ).withColumn("share", F.col("pathogenic") / F.col("rows"))
+
+
+def phenotype_enrichment(rows: DataFrame) -> DataFrame:
+    """How much more often than all rows those with a phenotype are pathogenic.
+
+    ``rows`` holds ``label`` and ``PhenotypeList``, names separated by '|'. A name counts once per row; empty names are
+    skipped. ``enrichment`` is the phenotype's pathogenic share over that of all rows, those without a list included.
+    """
+    share = rows.agg(F.avg("label")).scalar()
+    names = F.transform(F.split("PhenotypeList", "[|]"), lambda name: F.regexp_replace(name, r"^\s+|\s+$", ""))
+    listed = rows.select("label", F.explode(F.array_distinct(names)).alias("phenotype")).filter(F.col("phenotype") != "")
+    return listed.groupBy("phenotype").agg(
+        F.count_if(F.col("label") == 1).alias("pathogenic"), F.count_if(F.col("label") == 0).alias("benign"),
+        F.avg("label").alias("pathogenic_share"),
+    ).withColumn("enrichment", F.try_divide(F.col("pathogenic_share"), share))

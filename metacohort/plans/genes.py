@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metacohort.functions.titles import CONDITIONS, TITLE_PREFIX
 from metacohort.functions.titles import group_title as _group_title
 from metacohort.operators import cohort, genes
 from metacohort.operators import reads as read_ops
@@ -74,6 +75,20 @@ def annotate_assemblies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _annotations(spark, data_dir, write=True)
 
 
+def function_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ortholog groups linked by lying on the same contig, written as a table of edges."""
+    path = job_path(spark, "function_network", data_dir, "edges")
+    genes.function_links(_annotations(spark, data_dir, write=False)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def differential_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gene functions differ between the disease groups, by their share of a run's annotated proteins."""
+    runs = cohort.included_runs(read_table(spark, data_dir, "runs"), _contigs(spark, data_dir))
+    shares = cut_lineage(genes.function_shares(_annotations(spark, data_dir, write=False), runs))
+    return genes.function_differences(shares, {TITLE_PREFIX + c: "mean_" + c.replace(" ", "_") for c in CONDITIONS})
+
+
 def function_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each ortholog group is annotated in the runs of each disease group."""
     annotations = _annotations(spark, data_dir, write=False).filter(F.col("ortholog_group").isNotNull())

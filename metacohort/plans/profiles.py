@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metacohort.functions.titles import CONDITIONS, TITLE_PREFIX
 from metacohort.operators import abundance, profiles, stats
 from metacohort.operators.cohort import included_runs
 from metacohort.session import cut_lineage, job_path
@@ -127,6 +128,11 @@ def species_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.species_anova(species_table(spark, data_dir))
 
 
+def species_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which species change between disease stages, in which direction, and how surely after correction for many tests."""
+    return stats.stage_changes(species_table(spark, data_dir), {TITLE_PREFIX + stage: stage for stage in CONDITIONS})
+
+
 def species_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = species_table(spark, data_dir)
     terms = stats.linear_model_terms(spark, stats.fit_additive_model(table))

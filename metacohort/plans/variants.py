@@ -148,6 +148,23 @@ def score_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("AlleleID", "Assembly", "label", "probability", "prediction")
 
 
+def classify_uncertain_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score variants of uncertain significance with the saved four-feature forest, and write the scores."""
+    _, _, path = fit_forest(spark, data_dir, feature_set=4)
+    uncertain = variants.modelling_rows(_raw(spark, data_dir), ["Uncertain significance"])
+    rows = set_rows(variants.encode_features(uncertain, ["GeneSymbol"]), 4)
+    scored = classify.predict(PipelineModel.load(path), rows, ["AlleleID", "Assembly", "GeneSymbol"])
+    out = job_path(spark, "classify_uncertain_variants", data_dir, "scores")
+    scored.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def phenotype_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which phenotypes go with pathogenic variants, to choose phenotype features."""
+    rows = variants.encode_features(variants.modelling_rows(_raw(spark, data_dir)), ["PhenotypeList"])
+    return variants.phenotype_enrichment(cut_lineage(rows.select("label", "PhenotypeList")))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for fs in (1, 4):
@@ -294,6 +311,16 @@ VARIANT_CLASS_BY_CHROMOSOME_SQL = "WITH" + FEATURES_CTE + """
 SELECT chromosome_code, count(*) AS rows, CAST(sum(label) AS BIGINT) AS pathogenic, sum(label) / count(*) AS share
 FROM features GROUP BY chromosome_code"""
 
+PHENOTYPE_ENRICHMENT_SQL = "WITH" + MODELLING_ROWS_CTE + r""",
+once AS (SELECT DISTINCT * FROM modelling),
+labelled AS (SELECT AlleleID, Assembly, CAST(ClinicalSignificance = 'Pathogenic' AS INTEGER) AS label, PhenotypeList FROM once),
+names AS (
+  SELECT DISTINCT AlleleID, Assembly, label, regexp_replace(name, '^\s+|\s+$', '', 'g') AS phenotype
+  FROM (SELECT *, unnest(string_split(PhenotypeList, '|')) AS name FROM labelled))
+SELECT phenotype, CAST(count_if(label = 1) AS BIGINT) AS pathogenic, CAST(count_if(label = 0) AS BIGINT) AS benign,
+       avg(label) AS pathogenic_share, avg(label) / NULLIF((SELECT avg(label) FROM labelled), 0) AS enrichment
+FROM names WHERE phenotype <> '' GROUP BY phenotype"""
+
 CLASSIFICATION_REPORT_SQL = "WITH" + STAND_IN_CTE + """,
 c AS (
   SELECT CAST(count_if(label = 1 AND score >= 0.5) AS BIGINT) AS tp, CAST(count_if(label = 0 AND score >= 0.5) AS BIGINT) AS fp,

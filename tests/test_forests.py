@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from metacohort.operators import classify
 from metacohort.operators.classify import roc_auc
 from metacohort.plans import variants
+from metacohort.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -28,6 +29,20 @@ def test_scores_repeat_and_cover_placed_variants(spark, sf0001):
     assert all(0 <= p <= 1 and prediction == (p > 0.5) for *_, p, prediction in first)
 
 
+def test_uncertain_variants_are_scored_by_their_features(spark, sf0001):
+    rows = variants.classify_uncertain_variants(spark, sf0001).collect()
+    raw = read_table(spark, sf0001, "variants").dropDuplicates(["AlleleID", "Assembly"]).collect()
+    uncertain = {(r.AlleleID, r.Assembly): r for r in raw if r.ClinicalSignificance == "Uncertain significance"
+                 and r.Type == "single nucleotide variant" and r.OriginSimple in ("germline", "germline/somatic", "not applicable") and r.Chromosome != "na"}
+    assert {(r.AlleleID, r.Assembly) for r in rows} == set(uncertain) and len(rows) == len(uncertain) > 0
+    by_features = defaultdict(set)
+    for r in rows:
+        v = uncertain[r.AlleleID, r.Assembly]
+        assert r.GeneSymbol == v.GeneSymbol and r.prediction == (r.probability > 0.5)
+        by_features[v.Chromosome, v.PositionVCF, v.PhenotypeList, v.Oncogenicity].add(r.probability)
+    assert all(len(p) == 1 for p in by_features.values())
+
+
 def test_importances_sum_to_one(spark, sf0001):
     totals = defaultdict(float)
     for r in variants.forest_feature_importance(spark, sf0001).collect():
