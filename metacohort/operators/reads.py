@@ -7,6 +7,8 @@ as long as its sequence and, for ingestion, a header starting with ``@``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from metacohort.functions.sequence import (
     ADAPTER, canonical, count_of, is_valid_bases, phred_at_least, phred_below, phred_sum,
     phred_values, strip_low_quality_tail, windows,
 )
+from metacohort.operators.joins import broadcast_if_small
 from metacohort.operators.ranking import rank_in_buckets, rank_over_buckets
 from metacohort.session import cut_lineage
 from metacohort.sources.named_files import write_text_files
@@ -239,33 +242,31 @@ def read_distributions(reads: DataFrame) -> DataFrame:
     )
 
 
-def sequence_counts(reads: DataFrame) -> DataFrame:
-    """Reads per run and exact sequence, with the run's read total."""
-    counts = reads.groupBy("run_accession", "seq").agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.groupBy("run_accession").agg(F.sum("count").alias("run_reads"))
-    return counts.join(totals, "run_accession")
+def frequent_sequences(reads: DataFrame, min_share: float = 0.001, bins_per_limit: int = 4) -> DataFrame:
+    """``run_accession, seq, count, run_reads`` of the sequences above ``min_share`` of their run's reads, counted exactly.
+
+    Reads are first counted in hashed bins, ``bins_per_limit / min_share`` of them for a run of any size. No sequence is more
+    frequent than its bin, so only sequences of bins above the limit are counted themselves; all others are
+    dropped where they are read. ``reads`` is read twice; pass a written table.
+    """
+    in_bins = reads.select("run_accession", "seq", F.pmod(F.xxhash64("seq"), F.lit(math.ceil(bins_per_limit / min_share))).alias("_bin"))
+    bins = cut_lineage(in_bins.groupBy("run_accession", "_bin").agg(F.count(F.lit(1)).alias("_n")))
+    totals = bins.groupBy("run_accession").agg(F.sum("_n").alias("run_reads"))
+    # The margin keeps rounding from losing a sequence right at the limit.
+    full = bins.join(totals, "run_accession").filter(F.col("_n") > F.col("run_reads") * (min_share * (1 - 1e-9))).drop("_n")
+    candidates = in_bins.join(broadcast_if_small(cut_lineage(full)), ["run_accession", "_bin"])
+    counts = candidates.groupBy("run_accession", "seq", "run_reads").agg(F.count(F.lit(1)).alias("count"))
+    return counts.filter(F.col("count") / F.col("run_reads") > min_share).select("run_accession", "seq", "count", "run_reads")
 
 
 def overrepresented_sequences(reads: DataFrame, min_share: float = 0.001, adapter: str = ADAPTER) -> DataFrame:
-    c = sequence_counts(reads)
-    return c.filter((F.col("count") >= 2) & (F.col("count") / F.col("run_reads") > min_share)).select(
+    """Frequent sequences with at least two reads, their share, and whether they hold the adapter."""
+    return frequent_sequences(reads, min_share).filter(F.col("count") >= 2).select(
         "run_accession", "seq", "count", (F.col("count") / F.col("run_reads")).alias("share"),
         (F.instr("seq", adapter) > 0).alias("has_adapter"),
     )
 
 
-def frequent_sequences(reads: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Sequences above ``min_share`` of their run's reads.
-
-    The per-(run, sequence) count is a hash aggregation with map-side combining and spill, so
-    memory per task stays bounded; the counts reported are exact.
-    """
-    c = sequence_counts(reads)
-    return c.filter(F.col("count") > F.col("run_reads") * min_share).select(
-        "run_accession", "seq", F.col("count").alias("count_estimate")
-    )
-
-
 def explode_kmers(df: DataFrame, seq: str, k: int, keep: list[str]) -> DataFrame:
     """One row per canonical k-mer window (windows holding N skipped): ``keep`` columns + ``kmer``.
 

@@ -151,3 +151,22 @@ def phenotype_enrichment(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("pathogenic"), F.count_if(F.col("label") == 0).alias("benign"),
         F.avg("label").alias("pathogenic_share"),
     ).withColumn("enrichment", F.try_divide(F.col("pathogenic_share"), share))
+
+
+def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Variants 'added', 'withdrawn' or 'reclassified' from one release to the next, one row per (AlleleID, Assembly) that differs.
+
+    Repeated rows count once. A significance is NULL where the release lacks the variant.
+    """
+    def known(release: DataFrame, side: str) -> DataFrame:
+        return release.dropDuplicates(VARIANT_KEY).select(
+            *VARIANT_KEY, F.col("GeneSymbol").alias(f"{side}_gene"), F.col("ClinicalSignificance").alias(f"{side}_significance"), F.lit(True).alias(f"in_{side}"))
+
+    change = (
+        F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "withdrawn")
+        .when(~F.col("old_significance").eqNullSafe(F.col("new_significance")), "reclassified")
+    )
+    both = known(old, "old").join(known(new, "new"), VARIANT_KEY, "full")
+    return both.select(
+        *VARIANT_KEY, F.coalesce("new_gene", "old_gene").alias("GeneSymbol"), change.alias("change"), "old_significance", "new_significance",
+    ).filter(F.col("change").isNotNull())

@@ -88,12 +88,17 @@ def read_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.read_distributions(clean_reads(spark, data_dir))
 
 
+def _clean_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(clean_reads(spark, data_dir).select("run_accession", "seq"))
+
+
 def overrepresented_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.overrepresented_sequences(clean_reads(spark, data_dir))
+    return ops.overrepresented_sequences(_clean_sequences(spark, data_dir))
 
 
 def approx_overrepresented(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.frequent_sequences(clean_reads(spark, data_dir))
+    frequent = ops.frequent_sequences(_clean_sequences(spark, data_dir))
+    return frequent.select("run_accession", "seq", F.col("count").alias("count_estimate"))
 
 
 def kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,19 @@ def ingest_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*INGEST_COLUMNS)
 
 
+def apply_release(spark: SparkSession, table: str, release: DataFrame) -> DataFrame:
+    """Bring the stored variant table at ``table`` to ``release`` and return what changed.
+
+    The release becomes the table's new version as a whole, so withdrawn variants go and readers of the version before are not
+    disturbed. Applying it again reports nothing. Without a stored table every variant is added.
+    """
+    before = versioned.committed_versions(spark, table)
+    written = versioned.commit(spark, table, release.dropDuplicates(variants.VARIANT_KEY))
+    new = spark.read.parquet(versioned.version_path(table, written))
+    old = spark.read.parquet(versioned.version_path(table, before[-1])) if before else new.limit(0)
+    return variants.release_changes(old, new)
+
+
 def variant_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     subset = cut_lineage(variants.variant_subset(_raw(spark, data_dir)))
     subset.drop("row_id").coalesce(1).write.mode("overwrite").option("header", True).csv(job_path(spark, "variant_subset", data_dir, "csv"))

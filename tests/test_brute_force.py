@@ -135,7 +135,7 @@ def test_quality_quantiles_ranks(clean):
 def test_frequent_sequences_bounds(clean):
     counts = Counter((r[0], r[1]) for r in clean.select("run_accession", "seq").collect())
     totals = Counter(r[0] for r in clean.select("run_accession").collect())
-    got = {(r["run_accession"], r["seq"]): r["count_estimate"] for r in ops.frequent_sequences(clean).collect()}
+    got = {(r["run_accession"], r["seq"]): r["count"] for r in ops.frequent_sequences(clean).collect()}
     for (run, seq), c in counts.items():
         if c > 0.001 * totals[run]:
             assert abs(got[(run, seq)] - c) <= 0.0005 * totals[run]

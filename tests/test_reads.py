@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import revcomp
@@ -140,3 +141,15 @@ def test_accuracy_of_assigned_reads(spark):
         spark.createDataFrame(reads, "run_accession string, read_idx long, seq string"), spark.createDataFrame(origins, "run_accession string, read_idx long, marker_id string"),
         markers, taxa.informative_kmers(markers))
     assert {tuple(row) for row in found.collect()} == {("r", 4, 3, 2, 0.5, 2 / 3), ("q", 1, 0, 0, 0.0, None)}
+
+
+@pytest.mark.parametrize("bins_per_limit", [0.01, 4])
+def test_frequent_sequences_are_counted_exactly(spark, bins_per_limit):
+    """2,000 reads of a run, some sequences right at and above the limit of 1%; with few bins, nearly all are full."""
+    copies = {"AA": 20, "AC": 21, "AG": 300, "AT": 1}
+    rows = [("r1", seq) for seq, n in copies.items() for _ in range(n)]
+    rows += [("r1", f"C{i}") for i in range(2000 - len(rows))] + [("r2", "AA")] * 3 + [("r2", "GG")]
+    reads = spark.createDataFrame(rows, "run_accession string, seq string")
+    found = ops.frequent_sequences(reads, 0.01, bins_per_limit).collect()
+    assert {tuple(r) for r in found} == {("r1", "AC", 21, 2000), ("r1", "AG", 300, 2000), ("r2", "AA", 3, 4), ("r2", "GG", 1, 4)}
+    assert ops.overrepresented_sequences(reads, 0.01).count() == 3

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from metacohort.operators import classify, variants
+from metacohort.plans import variants as jobs
 from metacohort.sources.tables import read_table
 
 
@@ -100,3 +101,14 @@ def test_forest_separates_planted_signal(spark):
     model = classify.forest(["signal", "noise"], trees=20).fit(classify.with_weights(train, classify.class_weights(train)))
     scored = classify.predict(model, split.filter("split = 'test'"), ["label"])
     assert classify.roc_auc(scored, "probability").first()["auc"] > 0.95
+
+
+def test_release_is_applied_once(spark, tmp_path):
+    columns = "AlleleID long, Assembly string, GeneSymbol string, ClinicalSignificance string"
+    old = spark.createDataFrame([(1, "A", "G1", "Benign"), (2, "A", "G1", "Benign"), (3, "A", "G2", "Benign"), (3, "A", "G2", "Benign")], columns)
+    new = spark.createDataFrame([(2, "A", "G1", "Pathogenic"), (3, "A", "G2", "Benign"), (4, "B", None, "Benign"), (4, "B", None, "Benign")], columns)
+    table = str(tmp_path / "variants")
+    assert {r.change for r in jobs.apply_release(spark, table, old).collect()} == {"added"}
+    assert {tuple(r) for r in jobs.apply_release(spark, table, new).collect()} == {
+        (1, "A", "G1", "withdrawn", "Benign", None), (2, "A", "G1", "reclassified", "Benign", "Pathogenic"), (4, "B", None, "added", None, "Benign")}
+    assert jobs.apply_release(spark, table, new).count() == 0
