@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import codons, count_of, revcomp
+from metacohort.operators.joins import broadcast_if_small
 from metacohort.operators.profiles import zero_fill
 from metacohort.operators.stats import benjamini_hochberg, species_anova
 from metacohort.session import cut_lineage, spread
 from metacohort.sources.named_files import write_text_files
 
+PROTEIN = ["run_accession", "protein_id"]
 # Standard genetic code (NCBI table 1): amino acids for codons in TCAG order, '*' = stop.
 _BASES = "TCAG"
 _AMINO_ACIDS = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
@@ -132,26 +135,63 @@ def reference_kmers(orthologs: DataFrame, k: int = 5) -> DataFrame:
     return spread(orthologs, "seed_id").select("seed_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
 
 
-def annotate_proteins(proteins: DataFrame, orthologs: DataFrame, k: int = 5,
-                      index: DataFrame | None = None) -> DataFrame:
+def shared_kmers(kmers: DataFrame, index: DataFrame, on: Sequence[str] = ("kmer",)) -> DataFrame:
+    """``score`` of every protein and reference that share a k-mer: the number they share."""
+    return kmers.join(index, list(on)).groupBy(*PROTEIN, "seed_id").agg(F.count(F.lit(1)).alias("score"))
+
+
+def leading_scores(kmers: DataFrame, index: DataFrame, probes: int = 16, list_part: int = 1000) -> DataFrame:
+    """As :func:`shared_kmers`, but only for references that may be a protein's best, without reading its most common k-mers.
+
+    The references of a protein's ``probes`` rarest k-mers give one with a known score s. A better one shares at least
+    s - s // 2 k-mers outside the protein's s // 2 most common, so those are looked up only in the references found without
+    them. A k-mer's list of references is joined in parts of about ``list_part``, so no common k-mer is one large key.
+    """
+    # At most (letters of the alphabet) ** k rows.
+    sizes = broadcast_if_small(cut_lineage(index.groupBy("kmer").agg(F.count(F.lit(1)).alias("references"))), 5_000_000)
+    parts = F.ceil(F.col("references") / list_part)
+    lists = cut_lineage(index.join(sizes, "kmer").select("kmer", "seed_id", F.pmod(F.xxhash64("seed_id"), parts).alias("part")))
+    references = cut_lineage(index.groupBy("seed_id").agg(F.collect_list("kmer").alias("seed_kmers")))
+    rare_first = F.sort_array(F.collect_list(F.struct("references", "kmer", parts.alias("parts"))))
+    known = cut_lineage(kmers.join(sizes, "kmer").groupBy(*PROTEIN).agg(rare_first.alias("kmers")))
+
+    def found(proteins: DataFrame, read: Column) -> DataFrame:
+        rows = proteins.select(*PROTEIN, F.explode(read).alias("k")).select(
+            *PROTEIN, "k.kmer", F.explode(F.sequence(F.lit(0).cast("long"), F.col("k.parts") - 1)).alias("part"))
+        return shared_kmers(rows, lists, ["kmer", "part"])
+
+    first = best_reference(found(known, F.slice("kmers", 1, probes))).drop("score")
+    score = F.size(F.array_intersect(F.col("kmers.kmer"), F.col("seed_kmers")))
+    bounded = cut_lineage(first.join(known, PROTEIN).join(references, "seed_id").select(*PROTEIN, "kmers", score.alias("least")))
+    skipped = F.floor(F.col("least") / 2).cast("int")
+    read = F.size("kmers") - skipped
+    candidates = found(bounded, F.slice("kmers", F.lit(1), read)).join(
+        bounded.select(*PROTEIN, (F.col("least") - skipped).alias("enough"), F.slice(F.col("kmers.kmer"), read + 1, skipped).alias("common")), PROTEIN)
+    return candidates.filter(F.col("score") >= F.col("enough")).join(references, "seed_id").select(
+        *PROTEIN, "seed_id", (F.col("score") + F.size(F.array_intersect("common", "seed_kmers"))).alias("score"))
+
+
+def best_reference(scores: DataFrame) -> DataFrame:
+    """The reference with the highest ``score`` for each protein, ties to the smaller ``seed_id``."""
+    best = scores.groupBy(*PROTEIN).agg(F.min(F.struct((-F.col("score")).alias("neg_score"), "seed_id")).alias("b"))
+    return best.select(*PROTEIN, "b.seed_id", (-F.col("b.neg_score")).alias("score"))
+
+
+def annotate_proteins(proteins: DataFrame, orthologs: DataFrame, k: int = 5, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Best reference protein per predicted protein by shared distinct peptide k-mers.
 
     Score = distinct shared k-mers; best = highest score, ties to the smaller ``seed_id``.
-    Proteins without any shared k-mer keep NULL annotation. ``index`` is a prebuilt
-    :func:`reference_kmers` table (possibly marked for broadcast) if given.
+    Proteins without any shared k-mer keep NULL annotation. References with more than ``broadcast_rows`` k-mers
+    together are searched by :func:`leading_scores`. ``proteins`` is read twice; pass a written table.
     """
-    pk = spread(proteins, "run_accession", "protein_id").select("run_accession", "protein_id", F.explode(peptide_kmers("protein", k)).alias("kmer"))
-    sk = index if index is not None else reference_kmers(orthologs, k)
-    scores = pk.join(sk, "kmer").groupBy("run_accession", "protein_id", "seed_id").agg(F.count(F.lit(1)).alias("score"))
-    best = scores.groupBy("run_accession", "protein_id").agg(
-        F.min(F.struct((-F.col("score")).alias("neg_score"), F.col("seed_id").alias("seed_id"))).alias("b")
-    ).select("run_accession", "protein_id", F.col("b.seed_id").alias("seed_id"), (-F.col("b.neg_score")).alias("score"))
-    annotated = best.join(
+    kmers = spread(proteins, *PROTEIN).select(*PROTEIN, F.explode(peptide_kmers("protein", k)).alias("kmer"))
+    index = cut_lineage(reference_kmers(orthologs, k))
+    scores = shared_kmers(kmers, F.broadcast(index)) if index.count() <= broadcast_rows else leading_scores(kmers, index)
+    annotated = best_reference(scores).join(
         orthologs.select("seed_id", "ortholog_group", "description", "cog_category", "preferred_name"), "seed_id", "left"
     )
-    return proteins.select("run_accession", "protein_id").join(annotated, ["run_accession", "protein_id"], "left").select(
-        "run_accession", "protein_id", "seed_id", F.col("score").cast("long"), "ortholog_group", "description",
-        "cog_category", "preferred_name",
+    return proteins.select(*PROTEIN).join(annotated, PROTEIN, "left").select(
+        *PROTEIN, "seed_id", F.col("score").cast("long"), "ortholog_group", "description", "cog_category", "preferred_name",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import revcomp
 from metacohort.operators import genes
@@ -60,6 +61,23 @@ def test_annotation_best_seed_and_unmatched(spark):
     assert out["p2"]["seed_id"] is None and out["p2"]["score"] is None
 
 
+def test_bounded_search_finds_the_same_references(spark):
+    """Few letters, so that many k-mers are common to most references, and references made of pieces of the proteins."""
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(list("ACDE"), size)) for size in random.integers(6, 150, 60)]
+    pieces = [t[random.integers(0, len(t) // 2):] + "".join(random.choice(list("ACDEF"), 20)) for t in texts for _ in range(3)]
+    proteins = spark.createDataFrame([("r", f"p{i}", t) for i, t in enumerate([*texts, "WWWWWW", "ACDX", ""])], "run_accession string, protein_id string, protein string")
+    references = spark.createDataFrame(
+        [(f"s{i:03}", t, f"OG{i % 9}", "", "C", None) for i, t in enumerate([*pieces, *pieces[:20]])],
+        "seed_id string, protein string, ortholog_group string, description string, cog_category string, preferred_name string")
+    whole, bounded = (sorted(map(tuple, genes.annotate_proteins(proteins, references, 4, rows).collect())) for rows in (10**6, 0))
+    assert bounded == whole and len(whole) == 63
+    kmers = proteins.select("run_accession", "protein_id", F.explode(genes.peptide_kmers("protein", 4)).alias("kmer"))
+    index = genes.reference_kmers(references, 4)
+    assert sorted(genes.best_reference(genes.leading_scores(kmers, index, probes=1, list_part=7)).collect()) == sorted(
+        genes.best_reference(genes.shared_kmers(kmers, index)).collect())
+
+
 def test_assembly_stats_n50(spark):
     rows = [("S/final.contigs.fa", f"k141_{i} flag=0 multi=1.5 len=0", "A" * n) for i, n in enumerate((100, 200, 300, 400, 1000))]
     r = genes.assembly_stats(spark.createDataFrame(rows, "file_name string, header string, seq string")).first()
