@@ -20,6 +20,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -222,6 +223,46 @@ def stage_changes(table: DataFrame, stages: dict[str, str]) -> DataFrame:
     return benjamini_hochberg(cut_lineage(tested))
 
 
+def centred_ranks(table: DataFrame, item: str, value: str, by: str = "run_accession") -> DataFrame:
+    """``item, ranks``: each item's ranks over the runs less their mean, in order of run; ties share their mean rank.
+
+    ``table`` has a row for every item and run. Items with a single value are left out.
+    """
+    of_item = Window.partitionBy(item)
+    rank = F.rank().over(of_item.orderBy(value)) + (F.count(F.lit(1)).over(Window.partitionBy(item, value)) - 1) / 2
+    ranked = table.select(item, by, (rank - (F.count(F.lit(1)).over(of_item) + 1) / 2).alias("rank"))
+    lists = ranked.groupBy(item).agg(F.sort_array(F.collect_list(F.struct(by, "rank"))).getField("rank").alias("ranks"))
+    return lists.filter(F.exists("ranks", lambda r: r != 0))
+
+
+def rank_correlations(left: DataFrame, right: DataFrame, items: tuple[str, str], block_size: int = 256) -> DataFrame:
+    """Spearman's correlation of every item of ``left`` with every item of ``right``, both from :func:`centred_ranks`.
+
+    Gives both items, the number of ``runs``, ``rho``, its two-sided ``p_value`` (NULL under three runs) and ``q_value``. Items are
+    hashed into blocks of about ``block_size``, and one task multiplies one block of each side.
+    """
+    a, b = items
+    blocks = {name: max(1, math.ceil(side.count() / block_size)) for name, side in ((a, left), (b, right))}
+
+    def spread_over(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.withColumn(f"block_{own}", F.pmod(F.xxhash64(own), F.lit(blocks[own])).cast("int")).withColumn(
+            f"block_{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(f"block_{a}", f"block_{b}")
+
+    def multiply(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
+        if one.empty or two.empty:
+            return pd.DataFrame(columns=[a, b, "runs", "rho"])
+        x, y = np.stack(one["ranks"]), np.stack(two["ranks"])
+        rho = x @ y.T / np.sqrt(np.outer((x**2).sum(axis=1), (y**2).sum(axis=1)))
+        return pd.DataFrame({a: np.repeat(one[a].to_numpy(), len(two)), b: np.tile(two[b].to_numpy(), len(one)), "runs": x.shape[1], "rho": rho.ravel()})
+
+    pairs = spread_over(left, a, b).cogroup(spread_over(right, b, a)).applyInPandas(multiply, f"{a} string, {b} string, runs long, rho double")
+    # Rounding leaves exact values of -1, 0 and 1 slightly off.
+    rho = F.when(F.abs(F.col("rho") - F.round("rho")) <= 1e-12, F.round("rho") + 0.0).otherwise(F.col("rho"))
+    freedom = F.col("runs") - 2
+    p_value = F.when(F.abs("rho") == 1, 0.0).otherwise(t_two_sided_p(F.col("rho") * F.sqrt(F.try_divide(freedom, 1 - F.col("rho") ** 2)), freedom))
+    return benjamini_hochberg(cut_lineage(pairs.withColumn("rho", rho).withColumn("p_value", F.when(freedom > 0, p_value))))
+
+
 def species_group_report(means: DataFrame, anova: DataFrame, terms: DataFrame, alpha: float = 0.05) -> DataFrame:
     """One row per species: group means, ANOVA p-value and the model's species term."""
     def mean_of(title: str):

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from metacohort.functions.titles import CONDITIONS, TITLE_PREFIX
 from metacohort.functions.titles import group_title as _group_title
-from metacohort.operators import cohort, genes
+from metacohort.operators import cohort, genes, stats
 from metacohort.operators import reads as read_ops
-from metacohort.operators.joins import broadcast_if_small
 from metacohort.operators.profiles import profile_chunk_counts
+from metacohort.plans.profiles import species_table
 from metacohort.session import cut_lineage, job_path, write_partitioned
 from metacohort.sources.tables import read_table
 
@@ -49,15 +49,13 @@ def translate_orfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genes.annotate_proteins(_proteins(spark, data_dir), read_table(spark, data_dir, "orthologs"))
+    return genes.annotate_proteins(cut_lineage(_proteins(spark, data_dir)), read_table(spark, data_dir, "orthologs"))
 
 
 def _annotations(spark: SparkSession, data_dir: str, write: bool) -> DataFrame:
     contigs = cut_lineage(_contigs(spark, data_dir))
     proteins = cut_lineage(genes.translate_orfs(genes.find_orfs(contigs)))
-    orthologs = read_table(spark, data_dir, "orthologs")
-    index = broadcast_if_small(cut_lineage(genes.reference_kmers(orthologs)))
-    annotated = genes.annotate_proteins(proteins, orthologs, index=index)
+    annotated = genes.annotate_proteins(proteins, read_table(spark, data_dir, "orthologs"))
     out = proteins.join(annotated, ["run_accession", "protein_id"]).select(*ANNOTATION_COLUMNS)
     if write:
         contigs.write.mode("overwrite").partitionBy("run_accession").parquet(job_path(spark, "annotate_assemblies", data_dir, "contigs"))
@@ -82,13 +80,26 @@ def function_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _function_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = cohort.included_runs(read_table(spark, data_dir, "runs"), _contigs(spark, data_dir))
+    return cut_lineage(genes.function_shares(cut_lineage(_annotations(spark, data_dir, write=False)), runs))
+
+
 def differential_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gene functions differ between the disease groups, by their share of a run's annotated proteins."""
-    runs = cohort.included_runs(read_table(spark, data_dir, "runs"), _contigs(spark, data_dir))
-    shares = cut_lineage(genes.function_shares(_annotations(spark, data_dir, write=False), runs))
+    shares = _function_shares(spark, data_dir)
     return genes.function_differences(shares, {TITLE_PREFIX + c: "mean_" + c.replace(" ", "_") for c in CONDITIONS})
 
 
+def species_function_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gene functions rise and fall with which species over the runs that have both profiles and annotated proteins."""
+    shares, species = _function_shares(spark, data_dir), species_table(spark, data_dir)
+    both = cut_lineage(shares.select("run_accession").distinct().join(species.select("run_accession").distinct(), "run_accession"))
+    one = cut_lineage(stats.centred_ranks(species.join(both, "run_accession"), "species", "abundance"))
+    two = cut_lineage(stats.centred_ranks(shares.join(both, "run_accession"), "ortholog_group", "share"))
+    return stats.rank_correlations(one, two, ("species", "ortholog_group"))
+
+
 def function_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each ortholog group is annotated in the runs of each disease group."""
     annotations = _annotations(spark, data_dir, write=False).filter(F.col("ortholog_group").isNotNull())

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.functions.titles import CONDITIONS, TITLE_PREFIX
-from metacohort.operators import abundance, profiles, stats
+from metacohort.operators import abundance, classify, profiles, stats
 from metacohort.operators.cohort import included_runs
 from metacohort.session import cut_lineage, job_path
 from metacohort.sources.files import read_abundance_table
@@ -133,6 +134,23 @@ def species_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.stage_changes(species_table(spark, data_dir), {TITLE_PREFIX + stage: stage for stage in CONDITIONS})
 
 
+def predict_disease_group(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
+    """Each run's disease group as predicted from its species by a forest fitted on the runs of the other four folds."""
+    table = species_table(spark, data_dir)
+    titles = sorted(TITLE_PREFIX + c for c in CONDITIONS)
+    # Every run has a row for every species, so the lists agree in length and order.
+    values = F.sort_array(F.collect_list(F.struct("species", "abundance"))).getField("abundance")
+    runs = table.groupBy("run_accession", "sample_title").agg(array_to_vector(values).alias("species_values")).withColumn(
+        "label", F.array_position(F.array(*map(F.lit, titles)), F.col("sample_title")).cast("int") - 1)
+    folded = cut_lineage(classify.stratified_folds(cut_lineage(runs), keys=["run_accession"]))
+    p = F.col("probabilities")
+    return classify.held_out_probabilities(folded, titles, ["species_values"], trees).select(
+        "run_accession", "sample_title", "fold",
+        *[p[titles.index(TITLE_PREFIX + c)].alias("p_" + c.replace(" ", "_")) for c in CONDITIONS],
+        F.get(F.array(*map(F.lit, titles)), (F.array_position(p, F.array_max(p)) - 1).cast("int")).alias("prediction"),
+    )
+
+
 def species_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = species_table(spark, data_dir)
     terms = stats.linear_model_terms(spark, stats.fit_additive_model(table))

@@ -224,6 +224,26 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def validate_on_new_genes(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
+    """Area under the ROC curve on genes the forest has never seen, beside that on a random test set, per feature set.
+
+    All variants of a gene are in one of five folds, and each fold is scored by a forest fitted on the others.
+    """
+    known = cut_lineage(variants.encode_features(variants.modelling_rows(_raw(spark, data_dir)), ["GeneSymbol"]).fillna("", ["GeneSymbol"]))
+    results = []
+    for feature_set, columns in FEATURE_SETS.items():
+        rows = set_rows(known, feature_set)
+        symbols = rows.groupBy("GeneSymbol").agg(F.count(F.lit(1)).alias("rows"), F.lit(0).alias("label"))
+        genes = cut_lineage(classify.stratified_folds(symbols, keys=["GeneSymbol"]).drop("label"))
+        scored = classify.held_out_probabilities(
+            cut_lineage(rows.join(genes.drop("rows"), "GeneSymbol").select("label", "fold", *columns)), variants.CLASSES, columns, trees)
+        new = classify.roc_auc(cut_lineage(scored.select("label", scored["probabilities"][1].alias("score")).filter("score IS NOT NULL")))
+        mixed = classify.roc_auc(train_variant_forest(spark, data_dir, feature_set), "probability")
+        sizes = genes.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("genes"))
+        results.append((feature_set, *sizes.first(), new.first()["auc"], mixed.first()["auc"]))
+    return spark.createDataFrame(results, "feature_set int, rows long, genes long, auc_new_genes double, auc_mixed_genes double")
+
+
 def tree_count_sweep(spark: SparkSession, data_dir: str, grid: list[int] | None = None) -> DataFrame:
     train = _train(split_rows(spark, data_dir))
     folds = classify.stratified_folds(train)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metacohort.operators import classify
 from metacohort.operators.classify import roc_auc
-from metacohort.plans import variants
+from metacohort.plans import profiles, variants
 from metacohort.sources.tables import read_table
 
 
@@ -88,3 +88,32 @@ def test_first_trees_score_like_a_forest_of_their_own(spark, sf0001):
         of_trees = roc_auc(alone.select("label", mean.alias("score"))).first().auc
         by_size = roc_auc(found, "probability", groups=["n_trees"]).filter(F.col("n_trees") == size).first().auc
         assert by_size == pytest.approx(of_trees)
+
+
+def test_groups_are_predicted_by_the_other_folds(spark, sf001):
+    rows = profiles.predict_disease_group(spark, sf001, trees=15).collect()
+    runs = {(r.run_accession, r.sample_title) for r in profiles.species_abundance_table(spark, sf001).collect()}
+    assert {(r.run_accession, r.sample_title) for r in rows} == runs and len(rows) == len(runs)
+    sizes = defaultdict(lambda: [0] * 5)
+    for r in rows:
+        sizes[r.sample_title][r.fold] += 1
+        chances = {"Stool sample from advanced adenoma": r.p_advanced_adenoma, "Stool sample from carcinoma": r.p_carcinoma, "Stool sample from controls": r.p_controls}
+        assert sum(chances.values()) == pytest.approx(1) and r.prediction == max(chances, key=chances.get)
+    assert all(s == sorted(s, reverse=True) and s[0] - s[-1] <= 1 for s in sizes.values())
+
+
+def test_classes_missing_from_the_other_folds(spark):
+    rows = spark.createDataFrame([(0, 0, 1.0), (0, 0, 2.0), (1, 2, 3.0), (1, 2, 4.0)], "fold int, label int, x double")
+    found = classify.held_out_probabilities(rows, ["a", "b", "c"], ["x"], trees=3).collect()
+    assert {(r.fold, *r.probabilities) for r in found} == {(0, 0, 0, 1), (1, 1, 0, 0)}
+    alone = classify.held_out_probabilities(rows.filter("fold = 0"), ["a", "b", "c"], ["x"], trees=3).collect()
+    assert len(alone) == 2 and all(r.probabilities is None for r in alone)
+    assert classify.held_out_probabilities(rows.limit(0), ["a"], ["x"]).count() == 0
+
+
+def test_validation_on_new_genes(spark, sf0001):
+    rows = variants.validate_on_new_genes(spark, sf0001, trees=15).collect()
+    genes = {r.GeneSymbol for r in variants.variants.modelling_rows(read_table(spark, sf0001, "variants")).collect()}
+    assert [r.feature_set for r in rows] == [1, 2, 3, 4] and rows[0].genes == len(genes)
+    assert rows[0].rows == variants.variant_features(spark, sf0001).count()
+    assert all(0 <= a <= 1 for r in rows for a in (r.auc_new_genes, r.auc_mixed_genes))

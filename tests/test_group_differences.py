@@ -99,3 +99,35 @@ def test_function_jobs_follow_the_annotations(spark, sf0001):
         for r in found:
             shares = [counts[run][r.ortholog_group] / sum(counts[run].values()) for run in runs]
             assert r[column] == (pytest.approx(np.mean(shares)) if runs else None)
+
+
+def mean_ranks(values: list[float]) -> np.ndarray:
+    return np.array([sum(w < v for w in values) + (sum(w == v for w in values) + 1) / 2 for v in values])
+
+
+def test_rank_correlations(spark):
+    random = np.random.default_rng(8)
+    runs = [f"r{i:02}" for i in range(12)]
+    left = {f"a{i}": random.integers(0, 5, 12).astype(float).tolist() for i in range(9)} | {"flat": [1.0] * 12, "up": list(map(float, range(12)))}
+    right = {f"b{i}": random.random(12).tolist() for i in range(7)} | {"down": [-v**3 for v in left["up"]], "even": [abs(v - 5.5) for v in left["up"]]}
+
+    def ranked(side):
+        rows = [(item, run, v) for item, values in side.items() for run, v in zip(runs, values)]
+        return stats.centred_ranks(spark.createDataFrame(rows, "item string, run_accession string, v double"), "item", "v")
+
+    one, two = ranked(left).withColumnRenamed("item", "a"), ranked(right).withColumnRenamed("item", "b")
+    found = {(r.a, r.b): r for r in stats.rank_correlations(one, two, ("a", "b"), block_size=4).collect()}
+    assert set(found) == {(a, b) for a in left if a != "flat" for b in right}
+    for (a, b), r in found.items():
+        rho = np.corrcoef(mean_ranks(left[a]), mean_ranks(right[b]))[0, 1]
+        assert r.runs == 12 and r.rho == pytest.approx(rho, abs=1e-12) and r.p_value <= r.q_value <= 1
+        if abs(rho) < 0.99:
+            assert r.p_value == pytest.approx(two_sided(rho * (10 / (1 - rho**2)) ** 0.5, 10), abs=1e-4)
+    assert (found["up", "down"].rho, found["up", "down"].p_value) == (-1, 0) and (found["up", "even"].rho, found["up", "even"].p_value) == (0, 1)
+    assert stats.rank_correlations(one, two.limit(0), ("a", "b")).count() == 0
+
+
+def test_species_are_linked_with_functions(spark, sf0001):
+    found = gene_jobs.species_function_links(spark, sf0001).collect()
+    assert len({(r.species, r.ortholog_group) for r in found}) == len(found)
+    assert all(-1 <= r.rho <= 1 and (r.p_value is None if r.runs < 3 else 0 <= r.p_value <= r.q_value <= 1) for r in found)
