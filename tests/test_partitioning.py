@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from metacohort.operators.joins import broadcast_if_small
+from metacohort.operators.profiles import zero_fill
 from metacohort.session import cut_lineage, ensure_parallel, spread
 
 
@@ -38,3 +40,10 @@ def test_broadcast_only_under_the_counted_limit(spark):
     small = spark.range(10).withColumnRenamed("id", "k")
     assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, 100), "k"))
     assert broadcast_if_small(big, 100) is big
+
+
+def test_zero_fill_broadcasts_neither_the_grid_nor_the_values(spark):
+    values = cut_lineage(spark.createDataFrame([("r1", "a", 1.0), ("r2", "b", 2.0)], "run string, item string, share double"))
+    dense = zero_fill(values, values.select("run").distinct(), "run", values, "item", "share")
+    assert "Broadcast" not in _plan(dense)
+    assert sorted(map(tuple, dense.collect())) == [("r1", "a", 1.0), ("r1", "b", 0.0), ("r2", "a", 0.0), ("r2", "b", 2.0)]
