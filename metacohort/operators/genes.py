@@ -230,7 +230,7 @@ def function_shares(annotations: DataFrame, runs_in: DataFrame) -> DataFrame:
     Runs without an annotated protein are left out. ``annotations`` is read several times; pass a written table.
     """
     counts = annotations.filter(F.col("ortholog_group").isNotNull()).groupBy("run_accession", "ortholog_group").agg(F.count(F.lit(1)).alias("n"))
-    counts = cut_lineage(counts.join(runs_in, "run_accession"))
+    counts = cut_lineage(counts.hint("merge").join(runs_in, "run_accession"))
     totals = counts.groupBy("run_accession", "sample_title").agg(F.sum("n").alias("total"))
     shares = counts.join(totals.drop("sample_title"), "run_accession").select(
         "run_accession", "ortholog_group", (F.col("n") / F.col("total")).alias("share"))

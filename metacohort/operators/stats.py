@@ -193,7 +193,8 @@ def benjamini_hochberg(tests: DataFrame, p: str = "p_value", q: str = "q_value")
     lowest = ranked.groupBy("_bucket").agg(F.min("_raw").alias("_low")).select("_bucket", F.min("_low").over(later).alias("_later"))
     adjusted = ranked.withColumn("_own", F.min("_raw").over(from_above)).join(lowest, "_bucket").select(
         p, F.least(F.lit(1.0), "_own", "_later").alias(q))
-    return tests.join(adjusted, p, "left").select(*tests.columns, q)
+    # Distinct p-values may be as many as the tests, whatever the size of their files: never broadcast them.
+    return tests.join(adjusted.hint("merge"), p, "left").select(*tests.columns, q)
 
 
 def stage_changes(table: DataFrame, stages: dict[str, str]) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 from metacohort.operators.joins import broadcast_if_small
 from metacohort.operators.profiles import zero_fill
+from metacohort.operators.stats import benjamini_hochberg
 from metacohort.session import cut_lineage, ensure_parallel, spread
 
 
@@ -47,3 +48,10 @@ def test_zero_fill_broadcasts_neither_the_grid_nor_the_values(spark):
     dense = zero_fill(values, values.select("run").distinct(), "run", values, "item", "share")
     assert "Broadcast" not in _plan(dense)
     assert sorted(map(tuple, dense.collect())) == [("r1", "a", 1.0), ("r1", "b", 0.0), ("r2", "a", 0.0), ("r2", "b", 2.0)]
+
+
+def test_adjusted_p_values_are_joined_by_sorting(spark):
+    tests = cut_lineage(spark.createDataFrame([("a", 0.01), ("b", 0.04), ("c", None)], "item string, p_value double"))
+    adjusted = benjamini_hochberg(tests)
+    assert re.search(r"\w+Join", _plan(adjusted)).group() == "SortMergeJoin"
+    assert dict(adjusted.select("item", "q_value").collect()) == {"a": 0.02, "b": 0.04, "c": None}
