@@ -142,7 +142,9 @@ def chunk_profiles_of(raw: DataFrame, markers: DataFrame, clean_path: str, reads
     trimmed = ops.trim_reads(ops.valid_reads(raw, require_header=False))
     kept = trimmed.filter("keep").select("run_accession", "read_idx", "seq", "qual")
     kept = ensure_parallel(cut_lineage(ops.assign_chunks(kept, reads_per_chunk)))
-    kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").write.mode("overwrite").partitionBy("run_accession").parquet(clean_path)
+    # Each run's folder gets the files of few tasks.
+    by_run = kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").repartitionByRange("run_accession", "read_idx")
+    by_run.write.mode("overwrite").partitionBy("run_accession").parquet(clean_path)
     index = broadcast_if_small(cut_lineage(taxa.informative_kmers(markers)))
     return cut_lineage(taxa.profile_taxa(kept, markers, index=index))
 
@@ -157,8 +159,8 @@ def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_0
     per_chunk.write.mode("overwrite").parquet(job_path(spark, "profile_reads", data_dir, "chunk_profiles"))
     merged = per_chunk.groupBy("run_accession", "clade_name").agg(F.avg("relative_abundance").alias("relative_abundance"))
     totals = merged.groupBy("run_accession").agg(F.sum("relative_abundance").alias("_total"))
-    normalized = merged.join(totals, "run_accession").withColumn("abundance", F.col("relative_abundance") / F.col("_total"))
-    normalized.select("run_accession", "clade_name", "abundance").write.mode("overwrite").partitionBy(
+    normalized = cut_lineage(merged.join(totals, "run_accession").withColumn("abundance", F.col("relative_abundance") / F.col("_total")))
+    normalized.select("run_accession", "clade_name", "abundance").repartitionByRange("run_accession", "clade_name").write.mode("overwrite").partitionBy(
         "run_accession").parquet(job_path(spark, "profile_reads", data_dir, "run_profiles"))
     return profile_ops.species_rows(normalized).filter(F.col("abundance") > 0).select("run_accession", "species", "abundance")
 

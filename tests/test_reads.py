@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from metacohort.functions.sequence import revcomp
 from metacohort.operators import kmers, taxa
 from metacohort.operators import reads as ops
+from metacohort.plans import reads as jobs
 from metacohort.sources.files import read_fastq
 
 SCHEMA = "run_accession string, read_idx long, header string, seq string, qual string"
@@ -153,3 +154,22 @@ def test_frequent_sequences_are_counted_exactly(spark, bins_per_limit):
     found = ops.frequent_sequences(reads, 0.01, bins_per_limit).collect()
     assert {tuple(r) for r in found} == {("r1", "AC", 21, 2000), ("r1", "AG", 300, 2000), ("r2", "AA", 3, 4), ("r2", "GG", 1, 4)}
     assert ops.overrepresented_sequences(reads, 0.01).count() == 3
+
+
+def _made_up_reads(spark, runs: int = 6, each: int = 40):
+    random = Random(11)
+    genes = {f"k__A|p__B|c__C|o__D|f__E|g__F|s__{name}": "".join(random.choices("ACGT", k=400)) for name in "xyz"}
+    markers = spark.createDataFrame([(f"m{i}", clade, i, "f", seq) for i, (clade, seq) in enumerate(genes.items())],
+                                    "marker_id string, clade_name string, tax_id long, gene_family string, seq string")
+    cut = lambda seq, start: seq[start : start + 70] + "N" + seq[start + 90 : start + 120]
+    rows = [(f"r{run}", i, "@x", cut(random.choice([*genes.values(), "ACGGT" * 80]), random.randrange(250)), "I" * 101) for run in range(runs) for i in range(each)]
+    return spark.createDataFrame(rows, SCHEMA), markers
+
+
+
+
+def test_each_run_is_written_by_few_tasks(spark, tmp_path):
+    reads, markers = _made_up_reads(spark)
+    jobs.chunk_profiles_of(reads, markers, str(tmp_path / "clean"))
+    files = [len([f for f in os.listdir(tmp_path / "clean" / run) if f.endswith(".parquet")]) for run in os.listdir(tmp_path / "clean") if run.startswith("run_")]
+    assert len(files) == 6 and max(files) <= 2
