@@ -81,7 +81,8 @@ def chunk_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_000
 
 
 def position_qc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.position_qc(clean_reads(spark, data_dir))
+    """Quality and composition per run and position; each task counts the reads of few runs, so little is left to shuffle."""
+    return ops.position_qc(ops.valid_reads(ops.clustered_by_run(_raw(spark, data_dir))))
 
 
 def read_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,3 +173,10 @@ def test_each_run_is_written_by_few_tasks(spark, tmp_path):
     jobs.chunk_profiles_of(reads, markers, str(tmp_path / "clean"))
     files = [len([f for f in os.listdir(tmp_path / "clean" / run) if f.endswith(".parquet")]) for run in os.listdir(tmp_path / "clean") if run.startswith("run_")]
     assert len(files) == 6 and max(files) <= 2
+
+
+def test_position_quality_counts_each_run_in_few_tasks(spark, tmp_path):
+    _made_up_reads(spark)[0].write.parquet(str(tmp_path / "reads.parquet"))
+    report = jobs.position_qc(spark, str(tmp_path))
+    assert "rangepartitioning(run_accession" in report._jdf.queryExecution().toString()
+    assert report.filter("n_bases = 40").count() == 6 * 101
