@@ -37,14 +37,14 @@ def packed(codes: np.ndarray, k: int) -> np.ndarray:
     return np.minimum(forward, back)
 
 
-def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def joined_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all texts with a mark after each, and where each begins."""
     raw = [text.encode() for text in texts.to_pylist()]
     data = np.frombuffer(b"\n".join([*raw, b""]), np.uint8)
     return CODES[data], np.cumsum([0, *(len(r) + 1 for r in raw[:-1])])
 
 
-def _whole(codes: np.ndarray, k: int) -> np.ndarray:
+def whole_windows(codes: np.ndarray, k: int) -> np.ndarray:
     """Whether each window of ``k`` letters has only A, C, G and T."""
     others = np.concatenate([[0], np.cumsum(codes == 4)])
     return others[k:] == others[:-k]
@@ -60,7 +60,7 @@ def pieces(codes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     while have < words:
         step = min(have, words - have)
         low, have = np.minimum(low[:-step], low[step:]), have + step
-    whole = _whole(codes, k)
+    whole = whole_windows(codes, k)
     first = whole & np.concatenate([[True], (low[1:] != low[:-1]) | ~whole[:-1]])
     last = whole & np.concatenate([first[1:] | ~whole[1:], [True]])
     start = np.flatnonzero(first)
@@ -72,7 +72,7 @@ def _pieces_of_reads(reads: DataFrame, k: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, begins = _joined(batch.column(1))
+            codes, begins = joined_codes(batch.column(1))
             start, end, minimizer = pieces(codes, k)
             letters = LETTERS[codes & 3].tobytes().decode()
             read = np.searchsorted(begins, start, "right") - 1
@@ -125,8 +125,8 @@ def kmer_spectrum(reads: DataFrame, k: int = 21, min_count: int = 2) -> DataFram
             new[0] = not names or names[-1] != run[0]
             code = len(names) - 1 + np.cumsum(new)
             names += [run[i] for i in np.flatnonzero(new)]
-            codes, begins = _joined(batch.column(2))
-            window = np.flatnonzero(_whole(codes, k))
+            codes, begins = joined_codes(batch.column(2))
+            window = np.flatnonzero(whole_windows(codes, k))
             row = np.searchsorted(begins, window, "right") - 1
             counted = code[row], packed(codes, k)[window], batch.column(3).to_numpy()[row]
             # Rows are in order, so all before the last run and minimizer are complete.

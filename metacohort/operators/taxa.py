@@ -8,9 +8,15 @@ summed up every prefix of the lineage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+from metacohort.operators.kmers import joined_codes, packed, whole_windows
 from metacohort.operators.reads import explode_kmers
 from metacohort.session import spread
 
@@ -51,20 +57,74 @@ def assignment_accuracy(reads: DataFrame, origins: DataFrame, markers: DataFrame
     species = markers.select("marker_id", "clade_name").distinct().join(numbered_species(markers), "clade_name")
     truth = origins.select(*key, "marker_id").distinct().join(species, "marker_id").select(*key, F.col("species_no").alias("true_no"))
     known = reads.join(truth, key)
-    found = assign_reads(known, informative, k, tuple(key))
+    found = assign_reads(known, informative, k, tuple(key)).distinct()
     per_run = known.select(*key, "true_no").join(found, key, "left").groupBy("run_accession").agg(
         F.count(F.lit(1)).alias("reads"), F.count("species_no").alias("assigned"), F.count_if(F.col("species_no") == F.col("true_no")).alias("correct")
     )
     return per_run.withColumn("accuracy", F.col("correct") / F.col("reads")).withColumn("assigned_accuracy", F.try_divide("correct", "assigned"))
 
 
-def assign_reads(reads: DataFrame, informative: DataFrame, k: int = 21,
-                 keys: tuple[str, ...] = ("run_accession", "chunk_idx", "read_idx")) -> DataFrame:
-    """Best ``species_no`` per read: most informative k-mer positions, ties to the smaller clade name."""
+def assign_reads(reads: DataFrame, informative: DataFrame, k: int = 21, keys: tuple[str, ...] = ("run_accession", "chunk_idx", "read_idx"),
+                 unassigned: bool = False, lookup_rows: int = 2_000_000) -> DataFrame:
+    """Best ``species_no`` per read: most informative k-mer positions, ties to the smaller clade name.
+
+    ``keys`` name a read, whose ``seq`` is upper case. With ``unassigned``, reads without an informative k-mer have NULL. Up to
+    ``lookup_rows`` informative k-mers go to every task as sorted numbers, and reads are not shuffled; more are joined.
+    """
+    if k <= 31:
+        table = _packed_index(informative, k).limit(lookup_rows + 1).toPandas()
+        if len(table) <= lookup_rows:
+            found = _look_up(reads, table["kmer"].to_numpy(np.uint64), table["species_no"].to_numpy(np.int32), k, keys)
+            return found if unassigned else found.filter("species_no IS NOT NULL")
     hits = explode_kmers(reads, "seq", k, list(keys)).join(informative, "kmer")
     per_species = hits.groupBy(*keys, "species_no").agg(F.count(F.lit(1)).alias("hits"))
     best = per_species.groupBy(*keys).agg(F.min(F.struct((-F.col("hits")).alias("neg_hits"), F.col("species_no").alias("species_no"))).alias("b"))
-    return best.select(*keys, F.col("b.species_no").alias("species_no"))
+    best = best.select(*keys, F.col("b.species_no").alias("species_no"))
+    return reads.select(*keys).join(best, list(keys), "left") if unassigned else best
+
+
+def _packed_index(informative: DataFrame, k: int) -> DataFrame:
+    """``kmer, species_no`` with k-mers as packed numbers; those with other letters than A, C, G and T are left out."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, begins = joined_codes(batch.column(0))
+            if len(begins) and len(codes) >= k:
+                known = whole_windows(codes, k)[begins]
+                kmers = packed(codes, k)[begins[known]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(kmers), batch.column(1).filter(pa.array(known))], ["kmer", "species_no"])
+
+    return informative.select("kmer", "species_no").mapInArrow(pack, "kmer long, species_no int")
+
+
+def _look_up(reads: DataFrame, kmers: np.ndarray, species: np.ndarray, k: int, keys: tuple[str, ...], at_once: int = 2000) -> DataFrame:
+    """``keys`` and the best ``species_no`` of every read, NULL without a hit."""
+    order = np.argsort(kmers)
+    shared = reads.sparkSession.sparkContext.broadcast((kmers[order], species[order]))
+
+    def best(texts: pa.Array) -> pa.Array:
+        kmers, species = shared.value
+        codes, begins = joined_codes(texts)
+        found = np.full(len(texts), -1, np.int32)
+        window = np.flatnonzero(whole_windows(codes, k)) if len(codes) >= k else np.zeros(0, int)
+        if len(window) and len(kmers):
+            wanted = packed(codes, k)[window]
+            at = np.minimum(np.searchsorted(kmers, wanted), len(kmers) - 1)
+            hit = kmers[at] == wanted
+            read = np.searchsorted(begins, window[hit], "right") - 1
+            pairs, n = np.unique(read << 32 | species[at[hit]], return_counts=True)
+            # The last entry of a read wins: most hits, then the smallest number.
+            rank = np.lexsort((-pairs, n, pairs >> 32))
+            found[pairs[rank] >> 32] = pairs[rank] & 0xFFFFFFFF
+        return pa.array(found, mask=found < 0)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                part = batch.slice(start, at_once)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], best(part.column(len(keys)))], [*keys, "species_no"])
+
+    chosen = reads.select(*keys, F.coalesce("seq", F.lit("")).alias("seq"))
+    return chosen.mapInArrow(assign, StructType(chosen.schema.fields[:-1]).add("species_no", IntegerType()))
 
 
 def lineage_prefixes(clade: str = "clade_name"):

@@ -9,7 +9,6 @@ from metacohort.operators import profiles as profile_ops
 from metacohort.operators import reads as ops
 from metacohort.operators import kmers, taxa
 from metacohort.operators import genes as gene_ops
-from metacohort.operators.joins import broadcast_if_small
 from metacohort.session import cut_lineage, ensure_parallel, job_path, write_partitioned
 from metacohort.sources.tables import read_table
 
@@ -133,9 +132,9 @@ def kmer_profile_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxa.assignment_accuracy(reads, origins, markers, _marker_index(spark, data_dir))
 
 
-def _marker_index(spark: SparkSession, data_dir: str):
-    """Informative marker k-mers, written once per job run and broadcast when small enough."""
-    return broadcast_if_small(cut_lineage(taxa.informative_kmers(read_table(spark, data_dir, "markers"))))
+def _marker_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Informative marker k-mers, written once per job run."""
+    return cut_lineage(taxa.informative_kmers(read_table(spark, data_dir, "markers")))
 
 
 def chunk_profiles_of(raw: DataFrame, markers: DataFrame, clean_path: str, reads_per_chunk: int = 1_000_000) -> DataFrame:
@@ -146,8 +145,7 @@ def chunk_profiles_of(raw: DataFrame, markers: DataFrame, clean_path: str, reads
     # Each run's folder gets the files of few tasks.
     by_run = kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").repartitionByRange("run_accession", "read_idx")
     by_run.write.mode("overwrite").partitionBy("run_accession").parquet(clean_path)
-    index = broadcast_if_small(cut_lineage(taxa.informative_kmers(markers)))
-    return cut_lineage(taxa.profile_taxa(kept, markers, index=index))
+    return cut_lineage(taxa.profile_taxa(kept, markers, index=cut_lineage(taxa.informative_kmers(markers))))
 
 
 def profile_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_000_000) -> DataFrame:

@@ -166,6 +166,14 @@ def _made_up_reads(spark, runs: int = 6, each: int = 40):
     return spark.createDataFrame(rows, SCHEMA), markers
 
 
+def test_reads_are_assigned_where_they_lie(spark):
+    reads, markers = _made_up_reads(spark)
+    index, keys = taxa.informative_kmers(markers), ("run_accession", "read_idx")
+    looked_up, joined = (taxa.assign_reads(reads, index, 21, keys, lookup_rows=most) for most in (2_000_000, 0))
+    assert "Exchange" not in looked_up._jdf.queryExecution().toString()
+    assert 0 < looked_up.count() < reads.count()
+    assert sorted(map(tuple, looked_up.collect())) == sorted(map(tuple, joined.collect()))
+
 
 
 def test_each_run_is_written_by_few_tasks(spark, tmp_path):
