@@ -56,9 +56,8 @@ def assignment_accuracy(reads: DataFrame, origins: DataFrame, markers: DataFrame
     key = ["run_accession", "read_idx"]
     species = markers.select("marker_id", "clade_name").distinct().join(numbered_species(markers), "clade_name")
     truth = origins.select(*key, "marker_id").distinct().join(species, "marker_id").select(*key, F.col("species_no").alias("true_no"))
-    known = reads.join(truth, key)
-    found = assign_reads(known, informative, k, tuple(key)).distinct()
-    per_run = known.select(*key, "true_no").join(found, key, "left").groupBy("run_accession").agg(
+    found = assign_reads(reads.join(truth, key), informative, k, (*key, "true_no"), unassigned=True)
+    per_run = found.groupBy("run_accession").agg(
         F.count(F.lit(1)).alias("reads"), F.count("species_no").alias("assigned"), F.count_if(F.col("species_no") == F.col("true_no")).alias("correct")
     )
     return per_run.withColumn("accuracy", F.col("correct") / F.col("reads")).withColumn("assigned_accuracy", F.try_divide("correct", "assigned"))

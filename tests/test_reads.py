@@ -175,6 +175,14 @@ def test_reads_are_assigned_where_they_lie(spark):
     assert sorted(map(tuple, looked_up.collect())) == sorted(map(tuple, joined.collect()))
 
 
+def test_accuracy_needs_no_second_join_of_the_reads(spark):
+    reads, markers = _made_up_reads(spark)
+    origins = reads.select("run_accession", "read_idx", F.lit("m1").alias("marker_id"))
+    index = taxa.informative_kmers(markers)
+    found = taxa.assignment_accuracy(reads, origins, markers, index)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 3
+    assert found.agg(F.sum("reads")).first()[0] == reads.count()
+
 
 def test_each_run_is_written_by_few_tasks(spark, tmp_path):
     reads, markers = _made_up_reads(spark)
