@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metacohort.operators import classify, variants
+from metacohort.operators.binned_forest import held_out_scores
 from metacohort.session import cut_lineage, job_path, write_partitioned
 from metacohort.sources import versioned
 from metacohort.sources.tables import VARIANTS, read_table, table_path
@@ -230,17 +233,22 @@ def validate_on_new_genes(spark: SparkSession, data_dir: str, trees: int = 500)
     All variants of a gene are in one of five folds, and each fold is scored by a forest fitted on the others.
     """
     known = cut_lineage(variants.encode_features(variants.modelling_rows(_raw(spark, data_dir)), ["GeneSymbol"]).fillna("", ["GeneSymbol"]))
-    results = []
-    for feature_set, columns in FEATURE_SETS.items():
-        rows = set_rows(known, feature_set)
+
+    def on_new_genes(feature_set: int) -> tuple[int, int, float | None]:
+        columns, rows = FEATURE_SETS[feature_set], set_rows(known, feature_set)
         symbols = rows.groupBy("GeneSymbol").agg(F.count(F.lit(1)).alias("rows"), F.lit(0).alias("label"))
         genes = cut_lineage(classify.stratified_folds(symbols, keys=["GeneSymbol"]).drop("label"))
-        scored = classify.held_out_probabilities(
-            cut_lineage(rows.join(genes.drop("rows"), "GeneSymbol").select("label", "fold", *columns)), variants.CLASSES, columns, trees)
-        new = classify.roc_auc(cut_lineage(scored.select("label", scored["probabilities"][1].alias("score")).filter("score IS NOT NULL")))
-        mixed = classify.roc_auc(train_variant_forest(spark, data_dir, feature_set), "probability")
+        dealt = rows.join(genes.drop("rows"), "GeneSymbol").select("label", "fold", *columns)
+        scored = cut_lineage(held_out_scores(dealt, columns, trees=trees).filter("score IS NOT NULL"))
         sizes = genes.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("genes"))
-        results.append((feature_set, *sizes.first(), new.first()["auc"], mixed.first()["auc"]))
+        return *sizes.first(), classify.roc_auc(scored).first()["auc"]
+
+    def on_mixed_genes(feature_set: int) -> float | None:
+        return classify.roc_auc(cut_lineage(train_variant_forest(spark, data_dir, feature_set)), "probability").first()["auc"]
+
+    with ThreadPoolExecutor(max_workers=2 * len(FEATURE_SETS)) as pool:  # a fit alone leaves most cores idle
+        mixed, new = pool.map(on_mixed_genes, FEATURE_SETS), pool.map(on_new_genes, FEATURE_SETS)
+        results = [(feature_set, *found, auc) for feature_set, found, auc in zip(FEATURE_SETS, new, mixed)]
     return spark.createDataFrame(results, "feature_set int, rows long, genes long, auc_new_genes double, auc_mixed_genes double")
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from metacohort.operators import classify
+from metacohort.operators import binned_forest, classify
 from metacohort.operators.classify import roc_auc
 from metacohort.plans import profiles, variants
 from metacohort.sources.tables import read_table
@@ -117,3 +117,30 @@ def test_validation_on_new_genes(spark, sf0001):
     assert [r.feature_set for r in rows] == [1, 2, 3, 4] and rows[0].genes == len(genes)
     assert rows[0].rows == variants.variant_features(spark, sf0001).count()
     assert all(0 <= a <= 1 for r in rows for a in (r.auc_new_genes, r.auc_mixed_genes))
+
+
+def test_counted_combinations_score_like_single_rows(spark):
+    code, place, group = F.col("id") % 7, (F.col("id") * 37) % 1000, F.floor(F.col("id") / 7) % 5
+    chance = F.when((code > 3) == (place > 400), 90).otherwise(20)
+    rows = spark.range(1500).select(
+        F.col("id"), group.cast("int").alias("fold"), (F.abs(F.hash("id")) % 100 < chance).cast("int").alias("label"), code.alias("code"), place.alias("place"))
+    rows = rows.select("fold", "label", "code", "place").cache()
+    found = classify.roc_auc(binned_forest.held_out_scores(rows, ["code", "place"], trees=20)).first()
+    single = classify.held_out_probabilities(rows, ["a", "b"], ["code", "place"], trees=20)
+    expected = classify.roc_auc(single.select("label", F.col("probabilities")[1].alias("score"))).first()
+    assert found.positives == expected.positives and found.negatives == expected.negatives
+    assert found.auc == pytest.approx(expected.auc, abs=0.03) and found.auc > 0.75
+
+
+def test_more_rows_add_no_combinations(spark):
+    rows = spark.range(600).select(
+        (F.col("id") % 5).cast("int").alias("fold"), (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 3).alias("code"), F.col("id").alias("place"))
+    many = rows.crossJoin(spark.range(20).withColumnRenamed("id", "copy")).withColumn("place", F.col("place") + F.col("copy") / 20).drop("copy")
+    counted = binned_forest.count_combinations(binned_forest.bin_features(many, ["code", "place"], 5, 64), ["code", "place"]).collect()
+    assert sum(r.n0 + r.n1 for r in counted) == 4 * many.count() and len(counted) <= 5 * 3 * 64
+
+
+def test_scores_without_other_folds_are_null(spark):
+    rows = spark.createDataFrame([(0, 0, 1.0), (0, 1, 2.0)], "fold int, label int, x double")
+    assert [tuple(r) for r in binned_forest.held_out_scores(rows, ["x"], trees=3).orderBy("label").collect()] == [(0, None), (1, None)]
+    assert binned_forest.held_out_scores(rows.limit(0), ["x"], trees=3).count() == 0
