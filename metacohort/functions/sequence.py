@@ -24,7 +24,8 @@ def revcomp(seq: str | Column) -> Column:
 def count_of(s: str | Column, chars: str) -> Column:
     """Number of characters of ``s`` that are in ``chars``."""
     c = col(s)
-    return F.length(c) - F.length(F.translate(c, chars, ""))
+    # Looking for one letter is faster than translating each.
+    return F.length(c) - F.length(F.replace(c, F.lit(chars), F.lit("")) if len(chars) == 1 else F.translate(c, chars, ""))
 
 
 def _char_class(lo: int, hi: int) -> str:

@@ -19,6 +19,7 @@ LETTERS = np.frombuffer(b"ACGT", np.uint8)
 CODES = np.full(256, 4, np.uint8)
 CODES[LETTERS] = np.arange(4)
 COUNTED_WINDOWS = 1 << 21  # k-mers that wait for being added up
+FREE = np.uint64(2**64 - 1)  # no packed k-mer
 
 
 def packed(codes: np.ndarray, k: int) -> np.ndarray:
@@ -50,6 +51,38 @@ def whole_windows(codes: np.ndarray, k: int) -> np.ndarray:
     return others[k:] == others[:-k]
 
 
+def _slot(kmers: np.ndarray, size: int) -> np.ndarray:
+    return (kmers * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def lookup_table(kmers: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct packed k-mers and their values, each in the first free slot from its hash on. At least half of the slots stay free."""
+    size = 1 << (2 * len(kmers) + 1).bit_length()
+    slots, held, at = np.full(size, FREE), np.zeros(size, values.dtype), _slot(kmers, size)
+    while len(kmers):
+        free = slots[at] == FREE
+        slots[at[free]] = kmers[free]
+        placed = slots[at] == kmers
+        held[at[placed]] = values[placed]
+        kmers, values, at = kmers[~placed], values[~placed], (at[~placed] + 1) % size
+    return slots, held
+
+
+def look_up(kmers: np.ndarray, slots: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``kmers`` are in a :func:`lookup_table`, as positions, and their values."""
+    at = _slot(kmers, len(slots))
+    found = slots[at]
+    hit = found == kmers
+    left = np.flatnonzero(~hit & (found != FREE))
+    while len(left):
+        at[left] = (at[left] + 1) % len(slots)
+        found = slots[at[left]]
+        hit[left] = found == kmers[left]
+        left = left[~hit[left] & (found != FREE)]
+    where = np.flatnonzero(hit)
+    return where, held[at[where]]
+
+
 def pieces(codes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and minimizer of every stretch of windows that share it."""
     word = min(WORD, k)

@@ -22,11 +22,25 @@ from metacohort.session import cut_lineage
 from metacohort.sources.named_files import write_text_files
 
 READ_KEY = ["run_accession", "read_idx"]
+BLOCK = "_rank_bucket"  # 2^20 consecutive indices of a run
+
+
+def _block(reads: DataFrame) -> list[str]:
+    return [BLOCK] if BLOCK in reads.columns else []
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
     """Repeated records count once (records sharing run and index are exact copies)."""
-    return raw.dropDuplicates(READ_KEY)
+    return raw.dropDuplicates(["run_accession", *_block(raw), "read_idx"])
+
+
+def clustered_in_blocks(raw: DataFrame) -> DataFrame:
+    """Bring each run's blocks of 2^20 consecutive indices together, before records are de-duplicated and numbered.
+
+    Both steps then work on the same sorted rows, so the records are shuffled once. The block stays a column up
+    to :func:`assign_chunks`. A run of any size is spread over as many tasks as it has blocks.
+    """
+    return raw.withColumn(BLOCK, F.shiftright("read_idx", 20)).repartition("run_accession", BLOCK)
 
 
 def clustered_by_run(raw: DataFrame) -> DataFrame:
@@ -63,6 +77,7 @@ def clean_reads(classified: DataFrame) -> DataFrame:
         F.upper("seq").alias("seq"),
         "qual",
         F.length("seq").alias("length"),
+        *_block(classified),
     )
 
 
@@ -132,14 +147,18 @@ def trim_reads(reads: DataFrame, adapter: str = ADAPTER, min_q: int = 15) -> Dat
 
     Adds ``keep`` (at least 15 bases, at most 5 N, at most 40% of bases below Phred 15).
     """
-    s = F.upper("seq")
-    pos = F.instr(s, adapter)
-    cut = F.when(pos > 0, pos - 1).otherwise(F.length(s))
-    q1 = F.substring("qual", 1, cut)
-    trimmed = reads.withColumn("_s1", F.substring(s, 1, cut)).withColumn("qual", strip_low_quality_tail(q1, min_q))
-    trimmed = trimmed.withColumn("length", F.length("qual")).withColumn("seq", F.substring("_s1", 1, F.col("length")))
+    columns = list(dict.fromkeys([*reads.columns, "length"]))
+    others = [name for name in columns if name not in ("seq", "qual", "length")]
+
+    def once(rows: DataFrame, *cols) -> DataFrame:
+        # A generator's columns are computed a single time; the filter on ``keep`` would repeat a projection's for each of its terms.
+        return rows.select(*others, F.inline(F.array(F.struct(*cols))))
+
+    cut = once(reads, F.substring_index(F.upper("seq"), adapter, 1).alias("_cut"), "qual")
+    trimmed = once(cut, "_cut", strip_low_quality_tail(F.substring("qual", F.lit(1), F.length("_cut")), min_q).alias("qual"))
+    trimmed = trimmed.withColumn("length", F.length("qual")).withColumn("seq", F.substring("_cut", F.lit(1), F.col("length")))
     keep = _passing(F.col("length"), count_of("seq", "N"), phred_below("qual", 15))
-    return trimmed.drop("_s1").withColumn("keep", keep)
+    return trimmed.select(*columns, keep.alias("keep"))
 
 
 def assign_chunks(reads: DataFrame, reads_per_chunk: int = 1_000_000) -> DataFrame:
@@ -147,10 +166,12 @@ def assign_chunks(reads: DataFrame, reads_per_chunk: int = 1_000_000) -> DataFra
 
     Reads are ranked within blocks of 2^20 consecutive indices, so a run holding a large share
     of all reads is ranked by many tasks. They are written once with these ranks, and the blocks
-    are counted from the written table. Pass only the columns that are needed.
+    are counted from the written table. Pass only the columns that are needed, and the block of
+    :func:`clustered_in_blocks` if there is one.
     """
-    blocks = rank_in_buckets(reads, ["run_accession"], ["read_idx"], F.shiftright(F.col("read_idx"), 20))
-    ranked = rank_over_buckets(cut_lineage(blocks), ["run_accession"], "_rank")
+    block = F.col(BLOCK) if _block(reads) else F.shiftright("read_idx", 20)
+    blocks = rank_in_buckets(reads, ["run_accession"], ["read_idx"], block)
+    ranked = rank_over_buckets(cut_lineage(blocks), ["run_accession"], "_rank", written=True)
     return ranked.withColumn("chunk_idx", ((F.col("_rank") - 1) / reads_per_chunk).cast("int")).drop("_rank")
 
 

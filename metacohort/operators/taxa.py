@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from metacohort.operators.kmers import joined_codes, packed, whole_windows
+from metacohort.operators.kmers import joined_codes, look_up, lookup_table, packed, whole_windows
 from metacohort.operators.reads import explode_kmers
 from metacohort.session import spread
 
@@ -68,7 +68,7 @@ def assign_reads(reads: DataFrame, informative: DataFrame, k: int = 21, keys: tu
     """Best ``species_no`` per read: most informative k-mer positions, ties to the smaller clade name.
 
     ``keys`` name a read, whose ``seq`` is upper case. With ``unassigned``, reads without an informative k-mer have NULL. Up to
-    ``lookup_rows`` informative k-mers go to every task as sorted numbers, and reads are not shuffled; more are joined.
+    ``lookup_rows`` informative k-mers go to every task as a hash table of numbers, and reads are not shuffled; more are joined.
     """
     if k <= 31:
         table = _packed_index(informative, k).limit(lookup_rows + 1).toPandas()
@@ -97,20 +97,16 @@ def _packed_index(informative: DataFrame, k: int) -> DataFrame:
 
 def _look_up(reads: DataFrame, kmers: np.ndarray, species: np.ndarray, k: int, keys: tuple[str, ...], at_once: int = 2000) -> DataFrame:
     """``keys`` and the best ``species_no`` of every read, NULL without a hit."""
-    order = np.argsort(kmers)
-    shared = reads.sparkSession.sparkContext.broadcast((kmers[order], species[order]))
+    shared = reads.sparkSession.sparkContext.broadcast(lookup_table(kmers, species))
 
     def best(texts: pa.Array) -> pa.Array:
-        kmers, species = shared.value
         codes, begins = joined_codes(texts)
         found = np.full(len(texts), -1, np.int32)
         window = np.flatnonzero(whole_windows(codes, k)) if len(codes) >= k else np.zeros(0, int)
-        if len(window) and len(kmers):
-            wanted = packed(codes, k)[window]
-            at = np.minimum(np.searchsorted(kmers, wanted), len(kmers) - 1)
-            hit = kmers[at] == wanted
+        if len(window):
+            hit, species = look_up(packed(codes, k)[window], *shared.value)
             read = np.searchsorted(begins, window[hit], "right") - 1
-            pairs, n = np.unique(read << 32 | species[at[hit]], return_counts=True)
+            pairs, n = np.unique(read << 32 | species, return_counts=True)
             # The last entry of a read wins: most hits, then the smallest number.
             rank = np.lexsort((-pairs, n, pairs >> 32))
             found[pairs[rank] >> 32] = pairs[rank] & 0xFFFFFFFF

@@ -71,8 +71,8 @@ def trim_and_filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_reads(spark: SparkSession, data_dir: str, reads_per_chunk: int = 1_000_000) -> DataFrame:
     """Number every run's valid reads in chunks and write one FASTQ file per chunk."""
-    reads = ops.valid_reads(_raw(spark, data_dir), require_header=False)
-    chunked = ops.assign_chunks(reads.select("run_accession", "read_idx", "header", "seq", "qual"), reads_per_chunk)
+    reads = ops.valid_reads(ops.clustered_in_blocks(_raw(spark, data_dir)), require_header=False)
+    chunked = ops.assign_chunks(reads.select("run_accession", "read_idx", "header", "seq", "qual", ops.BLOCK), reads_per_chunk)
     ops.write_fastq_chunks(chunked, job_path(spark, "chunk_reads", data_dir, "fastq"))
     chunked.groupBy("run_accession").agg(F.count_distinct("chunk_idx").alias("chunks")).write.mode("overwrite").parquet(
         job_path(spark, "chunk_reads", data_dir, "chunk_counts"))
@@ -119,8 +119,8 @@ def profile_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     One de-duplication serves both rules: chunks are numbered over valid records, and the
     records that also pass the ingestion header rule are profiled.
     """
-    valid = ops.valid_reads(_raw(spark, data_dir), require_header=False)
-    chunked = ops.assign_chunks(valid.select("run_accession", "read_idx", "seq", F.col("header").startswith("@").alias("ingested")))
+    valid = ops.valid_reads(ops.clustered_in_blocks(_raw(spark, data_dir)), require_header=False)
+    chunked = ops.assign_chunks(valid.select("run_accession", "read_idx", "seq", F.col("header").startswith("@").alias("ingested"), ops.BLOCK))
     reads = ensure_parallel(cut_lineage(chunked.filter("ingested").drop("ingested")))
     return taxa.profile_taxa(reads, read_table(spark, data_dir, "markers"), index=_marker_index(spark, data_dir))
 
@@ -139,12 +139,12 @@ def _marker_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_profiles_of(raw: DataFrame, markers: DataFrame, clean_path: str, reads_per_chunk: int = 1_000_000) -> DataFrame:
     """Trim and filter reads, write the kept ones to ``clean_path``, and profile each chunk of them."""
-    trimmed = ops.trim_reads(ops.valid_reads(raw, require_header=False))
-    kept = trimmed.filter("keep").select("run_accession", "read_idx", "seq", "qual")
-    kept = ensure_parallel(cut_lineage(ops.assign_chunks(kept, reads_per_chunk)))
-    # Each run's folder gets the files of few tasks.
-    by_run = kept.select("run_accession", "read_idx", "chunk_idx", "seq", "qual").repartitionByRange("run_accession", "read_idx")
+    trimmed = ops.trim_reads(ops.valid_reads(ops.clustered_in_blocks(raw), require_header=False))
+    chunked = cut_lineage(ops.assign_chunks(trimmed.filter("keep").select("run_accession", "read_idx", "seq", "qual", ops.BLOCK), reads_per_chunk))
+    # Each block of a run still lies together, so a run's folder gets the files of few tasks.
+    by_run = chunked.select("run_accession", "read_idx", "chunk_idx", "seq", "qual")
     by_run.write.mode("overwrite").partitionBy("run_accession").parquet(clean_path)
+    kept = ensure_parallel(chunked)
     return cut_lineage(taxa.profile_taxa(kept, markers, index=cut_lineage(taxa.informative_kmers(markers))))
 
 

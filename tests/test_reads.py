@@ -8,12 +8,14 @@ import tempfile
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from metacohort.functions.sequence import revcomp
 from metacohort.operators import kmers, taxa
 from metacohort.operators import reads as ops
+from metacohort.operators.ranking import rank_in_buckets
 from metacohort.plans import reads as jobs
 from metacohort.sources.files import read_fastq
 
@@ -51,6 +53,30 @@ def test_trim_adapter_and_low_quality_tail(spark):
     assert out[1]["keep"] is False  # only 10 bases
 
 
+def test_trimming_cuts_each_quality_string_once(spark):
+    kept = ops.trim_reads(spark.createDataFrame([], SCHEMA)).filter("keep").select("seq", "qual")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
+
+
+def test_records_are_shuffled_once_for_copies_and_ranks(spark, tmp_path):
+    # Records made up for the test; each is there twice.
+    rows = [(run, i, "@h", "ACGT", "IIII") for run in "ab" for i in (5, 0, 1 << 20, 3 << 20)] * 2
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "reads"))
+    valid = ops.valid_reads(ops.clustered_in_blocks(spark.read.parquet(str(tmp_path / "reads"))))
+    ranked = rank_in_buckets(valid, ["run_accession"], ["read_idx"], F.col(ops.BLOCK))
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = ops.assign_chunks(valid.select("run_accession", "read_idx", ops.BLOCK), 3)
+    assert sorted(map(tuple, found.collect())) == [(run, i, n) for run in "ab" for i, n in ((0, 0), (5, 0), (1 << 20, 0), (3 << 20, 1))]
+
+
+def test_packed_kmers_are_looked_up():
+    held = np.array(Random(5).sample(range(1 << 42), 3000), np.uint64)
+    table = kmers.lookup_table(held[:2000], np.arange(2000, dtype=np.int32))
+    where, values = kmers.look_up(held[1000:], *table)
+    assert where.tolist() == list(range(1000)) and values.tolist() == list(range(1000, 2000))
+    assert not len(kmers.look_up(held, *kmers.lookup_table(held[:0], np.zeros(0, np.int32)))[0])
+
+
 def test_chunks_are_consecutive_ranks(spark):
     five = [("a", i, "@h", "A", "I") for i in (0, 3, 1 << 20, (1 << 21) + 7, 5 << 20)]
     four = [("b", i, "@h", "A", "I") for i in range(4)]
